@@ -1,0 +1,58 @@
+"""Compare a Spark result with DuckDB running reference SQL over the same tables."""
+
+from __future__ import annotations
+
+import datetime as dt
+import math
+import os
+from collections import Counter
+
+import duckdb
+
+TABLES = ("chat_sessions", "gold_sessions", "landed_files", "client_directory")
+
+
+def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for name in TABLES:
+        path = os.path.join(tables_dir, f"{name}.parquet")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    return con
+
+
+def norm(v):
+    """Make Spark and DuckDB values comparable: naive UTC datetimes, lists, rounded floats."""
+    if isinstance(v, dt.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return v
+    if isinstance(v, float):
+        return None if math.isnan(v) else round(v, 6)
+    if hasattr(v, "asDict"):
+        return tuple(norm(x) for x in v)
+    if isinstance(v, dict):
+        return tuple(norm(x) for x in v.values())
+    if isinstance(v, (list, tuple)):
+        return tuple(norm(x) for x in v)
+    return v
+
+
+def spark_rows(df) -> list[tuple]:
+    return [tuple(norm(x) for x in r) for r in df.collect()]
+
+
+def duck_rows(con, sql: str) -> list[tuple]:
+    return [tuple(norm(x) for x in r) for r in con.execute(sql).fetchall()]
+
+
+def assert_same(df, con, sql: str, ordered: bool = False):
+    got, want = spark_rows(df), duck_rows(con, sql)
+    if ordered:
+        assert got == want
+    else:
+        missing = Counter(want) - Counter(got)
+        extra = Counter(got) - Counter(want)
+        assert not missing and not extra, (
+            f"missing {list(missing.items())[:5]} extra {list(extra.items())[:5]}")
