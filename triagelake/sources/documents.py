@@ -9,7 +9,8 @@ from pyspark.sql import types as T
 from triagelake.operators.refine import created_instant
 from triagelake.schemas import DOCUMENT_COLUMNS, DOCUMENT_SCHEMA
 
-_DOCS = "__docs"
+# Column holding the parsed documents of a landed file; null when its body is not a JSON array.
+PARSED_DOCS = "__docs"
 
 
 def document_scan(spark: SparkSession, path: str, schema: T.StructType = DOCUMENT_SCHEMA) -> DataFrame:
@@ -42,11 +43,12 @@ def distinct_landed_files(landed: DataFrame) -> DataFrame:
     return landed.dropDuplicates(["file_name"])
 
 
-def _parsed(landed: DataFrame) -> DataFrame:
+def with_parsed_bodies(landed: DataFrame) -> DataFrame:
+    """Add the parsed documents of each body (declared schema, one parse per body)."""
     body = F.col("body")
     docs = F.from_json(body, T.ArrayType(DOCUMENT_SCHEMA, True))
     is_array = F.ltrim(body).startswith("[") & docs.isNotNull()
-    return landed.withColumn(_DOCS, F.when(is_array, docs))
+    return landed.withColumn(PARSED_DOCS, F.when(is_array, docs))
 
 
 def parse_landed_files(landed: DataFrame) -> DataFrame:
@@ -57,8 +59,8 @@ def parse_landed_files(landed: DataFrame) -> DataFrame:
     while the document's other fields keep their values; unknown fields are
     dropped.  Registration copies of one file name count once.
     """
-    parsed = _parsed(distinct_landed_files(landed).select("file_name", "body"))
-    return (parsed.select("file_name", F.explode(F.col(_DOCS)).alias("d"))
+    parsed = with_parsed_bodies(distinct_landed_files(landed).select("file_name", "body"))
+    return (parsed.select("file_name", F.explode(F.col(PARSED_DOCS)).alias("d"))
                   .select("file_name", *[F.col("d").getField(c).alias(c) for c in DOCUMENT_COLUMNS]))
 
 
@@ -69,8 +71,8 @@ def landed_documents(landed: DataFrame) -> DataFrame:
 
 def invalid_landed_files(landed: DataFrame) -> DataFrame:
     """Names (and landing times) of files whose body is not a JSON array."""
-    parsed = _parsed(distinct_landed_files(landed).select("file_name", "landed_at", "body"))
-    return parsed.where(F.col(_DOCS).isNull()).select("file_name", "landed_at")
+    parsed = with_parsed_bodies(distinct_landed_files(landed).select("file_name", "landed_at", "body"))
+    return parsed.where(F.col(PARSED_DOCS).isNull()).select("file_name", "landed_at")
 
 
 def landed_file_inventory(landed: DataFrame) -> DataFrame:
