@@ -12,9 +12,16 @@ from pyspark.sql import functions as F
 from triagelake.functions.conditional import flag_count
 from triagelake.functions.time import month_bucket, utc_date, utc_hour
 
-CONTACT = F.col("Teve_contato_com_alguem_de_covid")
-HANDOFF = F.col("atendimento_humano")
-ONE = F.lit(1)
+def _contact() -> Column:
+    return F.col("Teve_contato_com_alguem_de_covid")
+
+
+def _handoff() -> Column:
+    return F.col("atendimento_humano")
+
+
+def _one() -> Column:
+    return F.lit(1)
 
 
 def _rate(num: Column, den: Column) -> Column:
@@ -29,19 +36,19 @@ def _symptom_elements(df: DataFrame, *keep: str | Column) -> DataFrame:
 
 def client_scorecard(gold: DataFrame) -> DataFrame:
     return gold.groupBy("client_id").agg(
-        F.count(ONE).alias("sessions"),
+        F.count(_one()).alias("sessions"),
         F.countDistinct("user_ID").alias("users"),
         F.avg("nota_usuario").cast("double").alias("nota_media"),
-        flag_count(CONTACT, True).alias("contact_yes"),
-        flag_count(CONTACT, False).alias("contact_no"),
-        flag_count(HANDOFF, True).alias("handoff_yes"),
-        flag_count(HANDOFF, False).alias("handoff_no"),
+        flag_count(_contact(), True).alias("contact_yes"),
+        flag_count(_contact(), False).alias("contact_no"),
+        flag_count(_handoff(), True).alias("handoff_yes"),
+        flag_count(_handoff(), False).alias("handoff_no"),
     )
 
 
 def symptom_mentions_per_client(gold: DataFrame) -> DataFrame:
     return (_symptom_elements(gold, "client_id")
-            .groupBy("client_id", "symptom").agg(F.count(ONE).alias("mentions")))
+            .groupBy("client_id", "symptom").agg(F.count(_one()).alias("mentions")))
 
 
 def symptom_cooccurrence(gold: DataFrame) -> DataFrame:
@@ -57,36 +64,36 @@ def symptom_cooccurrence(gold: DataFrame) -> DataFrame:
                                  lambda b: F.struct(a.alias("symptom_a"), b.alias("symptom_b")))))
     return (gold.select(F.explode(pairs).alias("p"))
                 .groupBy(F.col("p.symptom_a").alias("symptom_a"), F.col("p.symptom_b").alias("symptom_b"))
-                .agg(F.count(ONE).alias("sessions")))
+                .agg(F.count(_one()).alias("sessions")))
 
 
 def diagnostic_mix_per_service(gold: DataFrame) -> DataFrame:
-    counts = gold.groupBy("services", "diagnostic").agg(F.count(ONE).alias("qtd"))
+    counts = gold.groupBy("services", "diagnostic").agg(F.count(_one()).alias("qtd"))
     per_service = Window.partitionBy("services")
     return counts.withColumn("share", F.col("qtd") / F.sum("qtd").over(per_service))
 
 
 def rating_histogram(gold: DataFrame) -> DataFrame:
-    return gold.groupBy("client_id", "nota_usuario").agg(F.count(ONE).alias("qtd"))
+    return gold.groupBy("client_id", "nota_usuario").agg(F.count(_one()).alias("qtd"))
 
 
 def handoff_rate_by_channel(gold: DataFrame) -> DataFrame:
     return (gold.groupBy("channel")
-                .agg(F.count(ONE).alias("sessions"),
-                     flag_count(HANDOFF, True).alias("handed"),
-                     flag_count(HANDOFF, False).alias("kept"))
+                .agg(F.count(_one()).alias("sessions"),
+                     flag_count(_handoff(), True).alias("handed"),
+                     flag_count(_handoff(), False).alias("kept"))
                 .withColumn("handoff_rate", _rate(F.col("handed"), F.col("handed") + F.col("kept"))))
 
 
 def monthly_client_volume(gold: DataFrame) -> DataFrame:
     return (gold.groupBy("client_id", month_bucket("created_at_utc").alias("period"))
-                .agg(F.count(ONE).alias("qtd_atendimentos")))
+                .agg(F.count(_one()).alias("qtd_atendimentos")))
 
 
 def hourly_load_profile(gold: DataFrame) -> DataFrame:
     return (gold.where(F.col("created_at_utc").isNotNull())
                 .groupBy(utc_hour("created_at_utc").cast("int").alias("hour"), "channel")
-                .agg(F.count(ONE).alias("qtd"), flag_count(HANDOFF, True).alias("handed")))
+                .agg(F.count(_one()).alias("qtd"), flag_count(_handoff(), True).alias("handed")))
 
 
 def returning_users(gold: DataFrame) -> DataFrame:
@@ -136,7 +143,7 @@ def latest_session_per_client(gold: DataFrame) -> DataFrame:
 def days_suspected_by_diagnostic(gold: DataFrame) -> DataFrame:
     days = F.col("Quantos_dias_suspeitando_covid")
     return gold.groupBy("diagnostic").agg(
-        F.count(ONE).alias("sessions"),
+        F.count(_one()).alias("sessions"),
         F.count(days).alias("answered"),
         F.avg(days).cast("double").alias("mean_days"))
 
@@ -144,8 +151,8 @@ def days_suspected_by_diagnostic(gold: DataFrame) -> DataFrame:
 def daily_volume(gold: DataFrame) -> DataFrame:
     return (gold.where(F.col("created_at_utc").isNotNull())
                 .groupBy(utc_date("created_at_utc").alias("day"))
-                .agg(F.count(ONE).alias("sessions"),
-                     flag_count(HANDOFF, True).alias("handed"),
+                .agg(F.count(_one()).alias("sessions"),
+                     flag_count(_handoff(), True).alias("handed"),
                      F.avg("nota_usuario").cast("double").alias("nota_media")))
 
 
@@ -153,7 +160,7 @@ def monthly_growth_rate(gold: DataFrame) -> DataFrame:
     """Month-over-month growth; the previous calendar month is joined, so gaps give null."""
     months = (gold.where(F.col("created_at_utc").isNotNull())
                   .groupBy(month_bucket("created_at_utc").alias("period"))
-                  .agg(F.count(ONE).alias("qtd_atendimentos")))
+                  .agg(F.count(_one()).alias("qtd_atendimentos")))
     prev_of = F.date_format(F.add_months(F.to_date(F.concat(F.col("period"), F.lit("-01"))), -1), "yyyy-MM")
     previous = months.select(F.col("period").alias("prev_period"), F.col("qtd_atendimentos").alias("prev_qtd"))
     # One row per month present: tiny on both sides, so the join is broadcast.
@@ -182,7 +189,7 @@ def user_return_intervals(gold: DataFrame, bucket_hours: int = 24) -> DataFrame:
     inner_order = Window.partitionBy("user_ID", "bucket").orderBy("t")
     buckets = (triples.withColumn("gap", F.col("t") - F.lag("t").over(inner_order))
                       .groupBy("user_ID", "bucket")
-                      .agg(F.count(ONE).alias("n"), F.min("t").alias("t0"),
+                      .agg(F.count(_one()).alias("n"), F.min("t").alias("t0"),
                            F.max("t").alias("t1"), F.max("gap").alias("inner_gap")))
     outer_order = Window.partitionBy("user_ID").orderBy("bucket")
     hours = F.lit(3_600_000_000.0)
@@ -200,14 +207,14 @@ def user_return_intervals(gold: DataFrame, bucket_hours: int = 24) -> DataFrame:
 
 def contact_rate_by_diagnostic(gold: DataFrame) -> DataFrame:
     return (gold.groupBy("diagnostic")
-                .agg(flag_count(CONTACT, True).alias("yes"), flag_count(CONTACT, False).alias("no"))
+                .agg(flag_count(_contact(), True).alias("yes"), flag_count(_contact(), False).alias("no"))
                 .withColumn("contact_rate", _rate(F.col("yes"), F.col("yes") + F.col("no"))))
 
 
 def symptom_trend_monthly(gold: DataFrame) -> DataFrame:
     dated = gold.where(F.col("created_at_utc").isNotNull())
     return (_symptom_elements(dated, month_bucket("created_at_utc").alias("period"))
-            .groupBy("period", "symptom").agg(F.count(ONE).alias("mentions")))
+            .groupBy("period", "symptom").agg(F.count(_one()).alias("mentions")))
 
 
 def sessions_with_directory(gold: DataFrame, directory: DataFrame) -> DataFrame:
@@ -226,7 +233,7 @@ def sessions_per_segment_month(gold: DataFrame, directory: DataFrame) -> DataFra
     """
     from triagelake.operators.joins import sized_broadcast
     per_client = (gold.groupBy("client_id", month_bucket("created_at_utc").alias("period"))
-                      .agg(F.count(ONE).alias("n")))
+                      .agg(F.count(_one()).alias("n")))
     dim = directory.select("client_id", "segment")
     return (per_client.join(sized_broadcast(dim), "client_id", "left")
                       .groupBy("segment", "period")

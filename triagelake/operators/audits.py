@@ -13,7 +13,9 @@ from triagelake.operators.joins import sized_broadcast
 from triagelake.operators.refine import CONTACT, DAYS, created_instant, object_id, refine_documents
 from triagelake.schemas import GOLD_COLUMNS, KNOWN_VALUES
 
-ONE = F.lit(1)
+
+def _one():
+    return F.lit(1)
 CATEGORICAL = ("channel", "services", "diagnostic")
 
 
@@ -31,7 +33,7 @@ def normalized_category_counts(docs: DataFrame) -> DataFrame:
                            lambda s: pair("symptoms", s))
     return (docs.select(F.explode(F.concat(scalars, symptoms)).alias("p"))
                 .groupBy(F.col("p.column").alias("column"), F.col("p.value").alias("value"))
-                .agg(F.count(ONE).alias("qtd")))
+                .agg(F.count(_one()).alias("qtd")))
 
 
 def value_domain_check(docs: DataFrame) -> DataFrame:
@@ -61,7 +63,7 @@ def answer_layout_audit(docs: DataFrame) -> DataFrame:
     """Rows where reading answers by position disagrees with reading them by field name."""
     def differs(field: str, position: int):
         return ~answer_by_position("questions", field, position).eqNullSafe(answer_by_name("questions", field))
-    return docs.agg(F.count(ONE).alias("rows"),
+    return docs.agg(F.count(_one()).alias("rows"),
                      F.count_if(differs(DAYS, 1)).alias("days_disagree"),
                      F.count_if(differs(CONTACT, 0)).alias("contact_disagree"))
 
@@ -75,7 +77,7 @@ def user_name_variants(docs: DataFrame) -> DataFrame:
     pairs = (docs.where(F.col("user_ID").isNotNull() & F.col("name").isNotNull())
                  .select("user_ID", "name").distinct())
     multi = (pairs.groupBy("user_ID")
-                  .agg(F.count(ONE).alias("raw_variants"), F.collect_list("name").alias("names"))
+                  .agg(F.count(_one()).alias("raw_variants"), F.collect_list("name").alias("names"))
                   .where(F.col("raw_variants") >= 2))
     return (multi.select("user_ID", "raw_variants", F.explode("names").alias("name"))
                  .withColumn("normalized", normalize_name(F.col("name")))
@@ -87,7 +89,7 @@ def client_name_consistency(docs: DataFrame, directory: DataFrame) -> DataFrame:
     names = (docs.where(F.col("client_id").isNotNull() & F.col("client_name").isNotNull())
                  .select("client_id", "client_name").distinct()
                  .groupBy("client_id")
-                 .agg(F.count(ONE).alias("name_variants"),
+                 .agg(F.count(_one()).alias("name_variants"),
                       F.array_sort(F.collect_list("client_name")).alias("names"))
                  .where(F.col("name_variants") >= 2))
     dim = directory.select("client_id", F.col("client_name").alias("directory_name"))
@@ -96,14 +98,14 @@ def client_name_consistency(docs: DataFrame, directory: DataFrame) -> DataFrame:
 
 def unknown_client_sessions(docs: DataFrame, directory: DataFrame) -> DataFrame:
     """Rows per client_id absent from the directory (null included); counted before the join."""
-    counts = docs.groupBy("client_id").agg(F.count(ONE).alias("qtd"))
+    counts = docs.groupBy("client_id").agg(F.count(_one()).alias("qtd"))
     known = directory.select("client_id")
     return counts.join(sized_broadcast(known), "client_id", "left_anti")
 
 
 def inactive_client_activity(docs: DataFrame, directory: DataFrame) -> DataFrame:
     per_client = (docs.groupBy("client_id")
-                      .agg(F.count(ONE).alias("qtd"), F.max(created_instant()).alias("last_created")))
+                      .agg(F.count(_one()).alias("qtd"), F.max(created_instant()).alias("last_created")))
     inactive = directory.where(~F.col("active")).select("client_id")
     return per_client.join(sized_broadcast(inactive), "client_id", "inner").select(
         "client_id", "qtd", "last_created")

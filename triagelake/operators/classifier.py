@@ -16,8 +16,12 @@ from pyspark.sql import functions as F
 from triagelake.functions.text import normalize_category
 from triagelake.schemas import DIAGNOSTICS, SYMPTOMS
 
-CONTACT = F.col("Teve_contato_com_alguem_de_covid")
-DAYS = F.col("Quantos_dias_suspeitando_covid")
+def _contact() -> Column:
+    return F.col("Teve_contato_com_alguem_de_covid")
+
+
+def _days() -> Column:
+    return F.col("Quantos_dias_suspeitando_covid")
 
 
 def feature_vector(rows: DataFrame) -> Column:
@@ -25,10 +29,10 @@ def feature_vector(rows: DataFrame) -> Column:
                            lambda s: normalize_category(s))
     values = [F.coalesce(F.array_contains(symptoms, F.lit(s)), F.lit(False)).cast("double") for s in SYMPTOMS]
     values += [
-        (CONTACT.eqNullSafe(F.lit(True))).cast("double"),
-        (CONTACT.eqNullSafe(F.lit(False))).cast("double"),
-        F.coalesce(DAYS.cast("double"), F.lit(0.0)) / F.lit(30.0),
-        DAYS.isNull().cast("double"),
+        (_contact().eqNullSafe(F.lit(True))).cast("double"),
+        (_contact().eqNullSafe(F.lit(False))).cast("double"),
+        F.coalesce(_days().cast("double"), F.lit(0.0)) / F.lit(30.0),
+        _days().isNull().cast("double"),
         F.size(F.array_distinct(F.array_compact(symptoms))).cast("double") / F.lit(5.0),
     ]
     return array_to_vector(F.array(*values))

@@ -11,7 +11,9 @@ from triagelake.operators.dedup import deduplicate
 from triagelake.operators.refine import object_id
 from triagelake.schemas import GOLD_COLUMNS
 
-ONE = F.lit(1)
+
+def _one():
+    return F.lit(1)
 
 
 def not_yet_published(candidates: DataFrame, gold: DataFrame) -> DataFrame:
@@ -57,9 +59,9 @@ def duplicate_audit(gold: DataFrame) -> DataFrame:
     id; a heavily copied id reaches the second step as a handful of variants.
     """
     variants = (gold.where(F.col("mongo_id").isNotNull())
-                    .groupBy(*GOLD_COLUMNS).agg(F.count(ONE).alias("c")))
+                    .groupBy(*GOLD_COLUMNS).agg(F.count(_one()).alias("c")))
     return (variants.groupBy("mongo_id")
-                    .agg(F.sum("c").cast("long").alias("copies"), F.count(ONE).alias("variants"))
+                    .agg(F.sum("c").cast("long").alias("copies"), F.count(_one()).alias("variants"))
                     .where(F.col("copies") > 1))
 
 
@@ -70,14 +72,14 @@ def source_reconciliation(gold: DataFrame, source_docs: DataFrame) -> DataFrame:
     one row per id from each side.
     """
     g = (gold.where(F.col("mongo_id").isNotNull())
-             .groupBy(F.col("mongo_id").alias("id")).agg(F.count(ONE).alias("rows_gold")))
+             .groupBy(F.col("mongo_id").alias("id")).agg(F.count(_one()).alias("rows_gold")))
     s = (source_docs.select(object_id().alias("id")).where(F.col("id").isNotNull())
-                    .groupBy("id").agg(F.count(ONE).alias("rows_source")))
+                    .groupBy("id").agg(F.count(_one()).alias("rows_source")))
     status = (F.when(F.col("rows_gold").isNotNull() & F.col("rows_source").isNotNull(), F.lit("both"))
                .when(F.col("rows_gold").isNotNull(), F.lit("gold_only"))
                .otherwise(F.lit("source_only")))
     return (g.join(s, "id", "full_outer")
              .groupBy(status.alias("status"))
-             .agg(F.count(ONE).alias("ids"),
+             .agg(F.count(_one()).alias("ids"),
                   F.coalesce(F.sum("rows_gold"), F.lit(0)).cast("long").alias("rows_gold"),
                   F.coalesce(F.sum("rows_source"), F.lit(0)).cast("long").alias("rows_source")))
