@@ -22,3 +22,10 @@ def answer_by_position(questions: Column | str, field: str, position: int) -> Co
 def answer_by_name(questions: Column | str, field: str) -> Column:
     """The first non-null value of the field among the elements, in order; null when none."""
     return F.get(F.array_compact(_col(questions).getField(field)), F.lit(0))
+
+
+def extract_answer(questions: Column | str, field: str, position: int | None = None) -> Column:
+    """An answer by zero-based position when given, else the first element naming it."""
+    if position is None:
+        return answer_by_name(questions, field)
+    return answer_by_position(questions, field, position)

@@ -93,3 +93,9 @@ def insert_time_from_object_id(object_id: Column | str) -> Column:
     """Insert time of a document: the first 8 hex digits of its object id, as epoch seconds."""
     seconds = F.conv(F.substring(_col(object_id), 1, 8), 16, 10).cast("long")
     return F.timestamp_seconds(seconds)
+
+
+def parse_timestamp(text: Column | str, formats: Sequence[str] = ISO_INSTANT_FORMATS,
+                    strict: bool = False) -> Column:
+    """Alias of :func:`parse_instant` for callers that think of the result as a timestamp."""
+    return parse_instant(text, formats, strict)

@@ -33,6 +33,23 @@ def start_gold_mirror(gold_stream: DataFrame, mirror_path: str, checkpoint: str,
                            "gold_mirror", trigger)
 
 
+def stream_append_view(spark: SparkSession, stream: DataFrame, name: str, path: str, checkpoint: str,
+                       trigger: dict | None = None) -> StreamingQuery:
+    """A growing, queryable copy of a stream: appended to a Parquet sink, read back as view ``name``.
+
+    Unlike a memory sink the copy lives in shared storage, not driver memory,
+    and resumes exactly once from its checkpoint.  The view is registered
+    once the first micro-batch has committed.
+    """
+    query = append_to_files(stream, path, checkpoint, name, trigger)
+    if trigger:
+        query.processAllAvailable()
+    else:
+        query.awaitTermination()
+    spark.read.schema(stream.schema).parquet(path).createOrReplaceTempView(name)
+    return query
+
+
 def register_mirror(spark: SparkSession, mirror_path: str, view: str = "gold_live") -> DataFrame:
     """Name the mirror as a view, distinct from any source view, and return it.
 
@@ -58,6 +75,12 @@ TOP_CLIENTS_SCHEMA = T.StructType([
     T.StructField("qtd_atendimentos", T.LongType())])
 
 
+def stream_top_clients(spark: SparkSession, gold_stream: DataFrame, root: str, checkpoint: str,
+                       k: int = 3, trigger: dict | None = None) -> StreamingQuery:
+    """Alias of :func:`start_top_clients`."""
+    return start_top_clients(spark, gold_stream, root, checkpoint, k, trigger)
+
+
 def start_top_clients(spark: SparkSession, gold_stream: DataFrame, root: str, checkpoint: str,
                       k: int = 3, trigger: dict | None = None) -> StreamingQuery:
     """Count sessions per client over all history; publish the top ``k`` after every batch.
@@ -161,6 +184,12 @@ def start_document_dedup(doc_stream: DataFrame, path: str, checkpoint: str,
     return append_to_files(unique, path, checkpoint, "document_dedup", trigger)
 
 
+def incremental_pipeline(spark: SparkSession, landed_stream: DataFrame, gold_path: str,
+                         quarantine_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Landed files to gold as a restartable stream; see :func:`start_gold_load`."""
+    return start_gold_load(spark, landed_stream, gold_path, quarantine_path, checkpoint, trigger)
+
+
 def start_gold_load(spark: SparkSession, landed_stream: DataFrame, gold_path: str, quarantine_path: str,
                     checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Publish the sessions of newly landed files into the gold table, each session once.

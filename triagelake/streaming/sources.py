@@ -29,3 +29,9 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str, schema: Struct
     if os.path.isdir(table):
         return stream_parquet_source(spark, table, schema, max_files=max_files)
     return stream_parquet_source(spark, tables_dir, schema, glob=f"{name}.parquet", max_files=max_files)
+
+
+def stream_sql(spark: SparkSession, stream: DataFrame, view: str, sql: str) -> DataFrame:
+    """Name a stream as a temporary view and run SQL over it, giving another stream."""
+    stream.createOrReplaceTempView(view)
+    return spark.sql(sql)

@@ -43,3 +43,8 @@ def read_landed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def read_client_directory(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, CLIENT_DIRECTORY)
+
+
+def parquet_scan(spark: SparkSession, path: str) -> DataFrame:
+    """A snapshot of a Parquet table with the schema stored in its footers."""
+    return spark.read.parquet(path)
