@@ -157,18 +157,25 @@ def daily_volume(gold: DataFrame) -> DataFrame:
 
 
 def monthly_growth_rate(gold: DataFrame) -> DataFrame:
-    """Month-over-month growth; the previous calendar month is joined, so gaps give null."""
+    """Month-over-month growth against the previous calendar month (null when it has no rows).
+
+    One scan and no join: each month's count is emitted once as its own and
+    once as the previous count of the following calendar month, and a second
+    (tiny) aggregate lines them up.
+    """
     months = (gold.where(F.col("created_at_utc").isNotNull())
                   .groupBy(month_bucket("created_at_utc").alias("period"))
-                  .agg(F.count(_one()).alias("qtd_atendimentos")))
-    prev_of = F.date_format(F.add_months(F.to_date(F.concat(F.col("period"), F.lit("-01"))), -1), "yyyy-MM")
-    previous = months.select(F.col("period").alias("prev_period"), F.col("qtd_atendimentos").alias("prev_qtd"))
-    # One row per month present: tiny on both sides, so the join is broadcast.
-    return (months.withColumn("prev_period", prev_of)
-                  .join(F.broadcast(previous), "prev_period", "left")
-                  .select("period", "qtd_atendimentos", "prev_qtd",
-                          ((F.col("qtd_atendimentos") - F.col("prev_qtd")) / F.col("prev_qtd"))
-                          .cast("double").alias("growth")))
+                  .agg(F.count(_one()).alias("n")))
+    following = F.date_format(F.add_months(F.to_date(F.concat(F.col("period"), F.lit("-01"))), 1), "yyyy-MM")
+    as_rows = F.array(
+        F.struct(F.col("period").alias("p"), F.col("n").alias("cur"), F.lit(None).cast("long").alias("prev")),
+        F.struct(following.alias("p"), F.lit(None).cast("long").alias("cur"), F.col("n").alias("prev")))
+    return (months.select(F.inline(as_rows))
+                  .groupBy(F.col("p").alias("period"))
+                  .agg(F.max("cur").alias("qtd_atendimentos"), F.max("prev").alias("prev_qtd"))
+                  .where(F.col("qtd_atendimentos").isNotNull())
+                  .withColumn("growth", ((F.col("qtd_atendimentos") - F.col("prev_qtd")) / F.col("prev_qtd"))
+                              .cast("double")))
 
 
 def user_return_intervals(gold: DataFrame, bucket_hours: int = 24) -> DataFrame:

@@ -76,7 +76,7 @@ def bronze_incremental_extract(spark: SparkSession, tables_dir: str) -> DataFram
     """Land the source documents created after the landed mark; returns the landing read back."""
     landing = posixpath.join(new_run_dir(spark, "bronze_incremental_extract"), "landing")
     selected = extract_after_mark(read_chat_sessions(spark, tables_dir),
-                                  landed_documents(read_landed_files(spark, tables_dir)))
+                                  landed_documents(read_landed_files(spark, tables_dir), once_per_file=False))
     folder = land_extract(selected, landing)
     return document_scan(spark, folder)
 
@@ -91,9 +91,13 @@ def landed_file_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- silver
 
-def refined_landed(landed_files: DataFrame) -> DataFrame:
-    """Curated rows of every document of the landed files, repeats kept."""
-    return refine_documents(landed_documents(landed_files))
+def refined_landed(landed_files: DataFrame, once_per_file: bool = True) -> DataFrame:
+    """Curated rows of every document of the landed files, repeats kept.
+
+    ``once_per_file=False`` keeps registration copies too, for callers that
+    reduce to one row per session anyway.
+    """
+    return refine_documents(landed_documents(landed_files, once_per_file))
 
 
 def quality_report(spark: SparkSession, refined: DataFrame) -> DataFrame:
@@ -210,7 +214,7 @@ def run_etl(spark: SparkSession, source: DataFrame, landed_files: DataFrame, pat
     """
     landed_docs = landed_documents(landed_files)
     own = read_landing(spark, paths.landing)
-    mark = landed_mark(landed_docs.unionByName(own))
+    mark = landed_mark(landed_documents(landed_files, once_per_file=False).unionByName(own))
     new_docs = incremental_scan(source, mark).select(*DOCUMENT_COLUMNS)
     land_extract(new_docs, paths.landing)
 

@@ -34,7 +34,7 @@ def gold_upsert_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge refined landed documents into gold by mongo_id, incoming versions winning."""
     root = posixpath.join(new_run_dir(spark, "gold_upsert_merge"), "gold")
     merged = history.upsert_by_id(read_gold_sessions(spark, tables_dir),
-                                  refined_landed(read_landed_files(spark, tables_dir)))
+                                  refined_landed(read_landed_files(spark, tables_dir), once_per_file=False))
     versioned.replace(spark, merged, root)
     return versioned.read_current(spark, root, GOLD_SCHEMA)
 

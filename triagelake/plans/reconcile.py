@@ -19,7 +19,7 @@ def resume_marks(spark: SparkSession, tables_dir: str) -> DataFrame:
     One job: both inputs are unioned as two columns and reduced by one
     aggregate, so no join is needed.
     """
-    landed = landed_documents(read_landed_files(spark, tables_dir)).select(
+    landed = landed_documents(read_landed_files(spark, tables_dir), once_per_file=False).select(
         created_instant().alias("landed"), F.lit(None).cast("timestamp").alias("published"))
     gold = read_gold_sessions(spark, tables_dir).select(
         F.lit(None).cast("timestamp").alias("landed"), unshift_timezone("created_at_utc").alias("published"))
@@ -48,7 +48,7 @@ def mark_gap_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
                                & (F.col("created_at") <= F.lit(mark)))
                         .groupBy("mongo_id").agg(F.min("created_at").alias("created_at")))
     published = gold.select("mongo_id").where(F.col("mongo_id").isNotNull())
-    landed = (landed_documents(read_landed_files(spark, tables_dir))
+    landed = (landed_documents(read_landed_files(spark, tables_dir), once_per_file=False)
               .select(object_id().alias("mongo_id")).where(F.col("mongo_id").isNotNull()))
     return (candidates.join(published, "mongo_id", "left_anti")
                       .join(landed, "mongo_id", "left_anti")

@@ -64,9 +64,18 @@ def parse_landed_files(landed: DataFrame) -> DataFrame:
                   .select("file_name", *[F.col("d").getField(c).alias(c) for c in DOCUMENT_COLUMNS]))
 
 
-def landed_documents(landed: DataFrame) -> DataFrame:
-    """The documents of :func:`parse_landed_files` without the file name."""
-    return parse_landed_files(landed).select(*DOCUMENT_COLUMNS)
+def landed_documents(landed: DataFrame, once_per_file: bool = True) -> DataFrame:
+    """The documents of :func:`parse_landed_files` without the file name.
+
+    ``once_per_file=False`` skips the de-duplication of registration copies
+    (a shuffle of whole bodies) for uses that copies cannot change, such as a
+    maximum or a set of ids.
+    """
+    if once_per_file:
+        return parse_landed_files(landed).select(*DOCUMENT_COLUMNS)
+    parsed = with_parsed_bodies(landed.select("body"))
+    return (parsed.select(F.explode(F.col(PARSED_DOCS)).alias("d"))
+                  .select(*[F.col("d").getField(c).alias(c) for c in DOCUMENT_COLUMNS]))
 
 
 def invalid_landed_files(landed: DataFrame) -> DataFrame:
