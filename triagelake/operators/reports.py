@@ -140,3 +140,60 @@ def busiest_client(gold: DataFrame) -> tuple[str | None, str | None]:
                 .groupBy("client_name").agg(F.count(F.lit(1)).alias("n"))
                 .orderBy(F.desc("n"), F.asc("client_name")).limit(1).collect())
     return client_id, (name[0]["client_name"] if name else None)
+
+
+# Variants for the busiest client that keep the choice inside the plan: no
+# value travels through the driver.  Where the busiest client must be joined
+# back, Catalyst prunes that branch to a scan of client_id alone.
+
+def _busiest(per_pair: DataFrame) -> DataFrame:
+    """One row, ``busy_id``: the non-null client_id with most rows (ties: smallest id)."""
+    return (per_pair.where(F.col("client_id").isNotNull())
+                    .groupBy("client_id").agg(F.sum("n").alias("total"))
+                    .orderBy(F.desc("total"), F.asc("client_id")).limit(1)
+                    .select(F.col("client_id").alias("busy_id")))
+
+
+def _for_busiest(per_pair: DataFrame) -> DataFrame:
+    # The right side is a single row, so the join is a broadcast of one row.
+    return per_pair.join(F.broadcast(_busiest(per_pair)), F.col("client_id") == F.col("busy_id"))
+
+
+def average_rating_busiest(gold: DataFrame) -> DataFrame:
+    """One scan: mean rating and row count per client, then the top-1 by count."""
+    per_client = (gold.where(F.col("client_id").isNotNull()).groupBy("client_id")
+                      .agg(F.count(F.lit(1)).alias("n"), F.avg("nota_usuario").cast("double").alias("nota_media")))
+    return per_client.orderBy(F.desc("n"), F.asc("client_id")).limit(1).select("client_id", "nota_media")
+
+
+def _flag_breakdown_busiest(gold: DataFrame, flag: Column) -> DataFrame:
+    per_pair = gold.groupBy("client_id", "client_name").agg(
+        F.count(F.lit(1)).alias("n"), flag_count(flag, True).alias("yes"), flag_count(flag, False).alias("no"))
+    return _for_busiest(per_pair).select("client_id", "client_name", "yes", "no")
+
+
+def contact_breakdown_busiest(gold: DataFrame) -> DataFrame:
+    return _flag_breakdown_busiest(gold, F.col("Teve_contato_com_alguem_de_covid"))
+
+
+def handoff_breakdown_busiest(gold: DataFrame) -> DataFrame:
+    return _flag_breakdown_busiest(gold, F.col("atendimento_humano"))
+
+
+def symptom_vs_others_busiest(gold: DataFrame, symptom: str = "dor_de_cabeca") -> DataFrame:
+    """:func:`symptom_vs_others` for the most frequent name of the busiest client_id.
+
+    Mentions are summed per (client_id, client_name); the name is chosen from
+    that small result and its mentions are summed over every id.
+    """
+    symptoms = F.coalesce(F.col("symptoms"), F.array().cast("array<string>"))
+    per_pair = gold.groupBy("client_id", "client_name").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.size(F.filter(symptoms, lambda s: s == F.lit(symptom)))).alias("same"),
+        F.sum(F.size(F.filter(symptoms, lambda s: s != F.lit(symptom)))).alias("other"))
+    name = (_for_busiest(per_pair).where(F.col("client_name").isNotNull())
+            .orderBy(F.desc("n"), F.asc("client_name")).limit(1)
+            .select(F.col("client_name").alias("chosen")))
+    matched = per_pair.join(F.broadcast(name), F.col("client_name") == F.col("chosen"))
+    return matched.agg(F.coalesce(F.sum("same"), F.lit(0)).cast("long").alias("dor_de_cabeca"),
+                       F.coalesce(F.sum("other"), F.lit(0)).cast("long").alias("outras"))

@@ -96,7 +96,8 @@ SELECT strftime(created_at_utc AT TIME ZONE 'UTC', '%Y-%m') AS period, count(*)
 FROM gold_sessions GROUP BY 1 ORDER BY period ASC NULLS FIRST
 """
 
-# The one-client reports default to the busiest client of the history.
+# The one-client reports default to the busiest client of the history, found in the
+# same pass that computes the report.
 _BUSIEST_CLIENT_SQL = """
 (SELECT client_id FROM gold_sessions WHERE client_id IS NOT NULL
  GROUP BY client_id ORDER BY count(*) DESC, client_id LIMIT 1)
@@ -107,7 +108,7 @@ def symptom_vs_others(spark: SparkSession, tables_dir: str, client_name: str | N
                       symptom: str = "dor_de_cabeca") -> DataFrame:
     gold = read_gold_sessions(spark, tables_dir)
     if client_name is None:
-        _, client_name = ops.busiest_client(gold)
+        return ops.symptom_vs_others_busiest(gold, symptom)
     return ops.symptom_vs_others(gold, client_name, symptom)
 
 
@@ -126,15 +127,10 @@ FROM mentions
 """
 
 
-def _client_param(spark: SparkSession, tables_dir: str, client_id: str | None):
+def average_rating(spark: SparkSession, tables_dir: str, client_id: str | None = None) -> DataFrame:
     gold = read_gold_sessions(spark, tables_dir)
     if client_id is None:
-        client_id, _ = ops.busiest_client(gold)
-    return gold, client_id
-
-
-def average_rating(spark: SparkSession, tables_dir: str, client_id: str | None = None) -> DataFrame:
-    gold, client_id = _client_param(spark, tables_dir, client_id)
+        return ops.average_rating_busiest(gold)
     return ops.average_rating(gold, client_id)
 
 
@@ -145,7 +141,9 @@ WHERE client_id = {_BUSIEST_CLIENT_SQL} GROUP BY client_id
 
 
 def contact_breakdown(spark: SparkSession, tables_dir: str, client_id: str | None = None) -> DataFrame:
-    gold, client_id = _client_param(spark, tables_dir, client_id)
+    gold = read_gold_sessions(spark, tables_dir)
+    if client_id is None:
+        return ops.contact_breakdown_busiest(gold)
     return ops.contact_breakdown(gold, client_id)
 
 
@@ -159,7 +157,9 @@ GROUP BY client_id, client_name
 
 
 def handoff_breakdown(spark: SparkSession, tables_dir: str, client_id: str | None = None) -> DataFrame:
-    gold, client_id = _client_param(spark, tables_dir, client_id)
+    gold = read_gold_sessions(spark, tables_dir)
+    if client_id is None:
+        return ops.handoff_breakdown_busiest(gold)
     return ops.handoff_breakdown(gold, client_id)
 
 
