@@ -32,30 +32,40 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(conf), jvm
 
 
-def committed_versions(spark: SparkSession, root: str) -> list[tuple[int, str]]:
+def _marker_names(spark: SparkSession, root: str) -> list[str]:
     fs, jvm = _fs(spark, root)
     commits = jvm.org.apache.hadoop.fs.Path(posixpath.join(root, COMMITS))
     if not fs.exists(commits):
         return []
+    return sorted(s.getPath().getName() for s in fs.listStatus(commits) if s.getPath().getName().isdigit())
+
+
+def _read_marker(spark: SparkSession, root: str, name: str) -> str:
+    fs, jvm = _fs(spark, root)
+    stream = fs.open(jvm.org.apache.hadoop.fs.Path(posixpath.join(root, COMMITS, name)))
+    try:
+        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8").strip()
+    finally:
+        stream.close()
+
+
+def committed_versions(spark: SparkSession, root: str) -> list[tuple[int, str]]:
+    """Every committed (sequence, version folder), oldest first."""
     found = []
-    for status in fs.listStatus(commits):
-        name = status.getPath().getName()
-        if name.isdigit():
-            stream = fs.open(status.getPath())
-            try:
-                version = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8").strip()
-            finally:
-                stream.close()
-            if version:  # an empty marker is a commit still being written
-                found.append((int(name), version))
-    return sorted(found)
+    for name in _marker_names(spark, root):
+        version = _read_marker(spark, root, name)
+        if version:  # an empty marker is a commit still being written
+            found.append((int(name), version))
+    return found
 
 
 def current_version_path(spark: SparkSession, root: str) -> str | None:
-    versions = committed_versions(spark, root)
-    if not versions:
-        return None
-    return posixpath.join(root, DATA, versions[-1][1])
+    """The newest committed version; only the newest markers are opened."""
+    for name in reversed(_marker_names(spark, root)):
+        version = _read_marker(spark, root, name)
+        if version:
+            return posixpath.join(root, DATA, version)
+    return None
 
 
 def read_current(spark: SparkSession, root: str, schema=None) -> DataFrame:
@@ -75,11 +85,9 @@ def replace(spark: SparkSession, df: DataFrame, root: str, partition_by: Sequenc
         writer = writer.partitionBy(*partition_by)
     writer.parquet(target)
     fs, jvm = _fs(spark, root)
-    commits = jvm.org.apache.hadoop.fs.Path(posixpath.join(root, COMMITS))
     for _ in range(1000):
-        taken = [int(s.getPath().getName()) for s in fs.listStatus(commits)
-                 if s.getPath().getName().isdigit()] if fs.exists(commits) else []
-        sequence = max(taken) + 1 if taken else 1
+        taken = _marker_names(spark, root)
+        sequence = int(taken[-1]) + 1 if taken else 1
         marker = jvm.org.apache.hadoop.fs.Path(posixpath.join(root, COMMITS, f"{sequence:020d}"))
         try:
             out = fs.create(marker, False)
