@@ -127,3 +127,13 @@ def test_empty_delta_writes_empty_silver(spark, scratch_dir):
     empty = spark.createDataFrame([], DOCUMENT_SCHEMA)
     silver = ingest.refine_to_silver(spark, empty, scratch_dir + "/silver")
     assert silver.count() == 0 and silver.columns == GOLD_COLUMNS
+
+
+def test_landing_mark_without_a_recorded_mark(spark, sf001, scratch_dir):
+    """An extract whose mark was never recorded (a stop right after the write) is measured."""
+    from triagelake.sources.sinks import raw_json_sink
+    from triagelake.tables import read_chat_sessions
+    chat = read_chat_sessions(spark, sf001)
+    raw_json_sink(chat, scratch_dir + "/landing/extract=20250101T000000000000000")
+    ingest.land_extract(chat.where("nota_usuario = 1"), scratch_dir + "/landing")
+    assert ingest.landing_mark(spark, scratch_dir + "/landing") == ingest.landed_mark(chat)

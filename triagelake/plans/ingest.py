@@ -31,6 +31,7 @@ from triagelake.sources.documents import (
     landed_documents,
     parse_landed_files,
 )
+from triagelake.sources import fs
 from triagelake.sources.sinks import parquet_append, parquet_overwrite, raw_json_sink
 from triagelake.tables import read_chat_sessions, read_gold_sessions, read_landed_files
 from triagelake.workspace import new_run_dir
@@ -41,9 +42,13 @@ PUBLISHED_MARKER = "_PUBLISHED"
 
 # --------------------------------------------------------------------------- bronze
 
-def landed_mark(docs: DataFrame):
-    """The greatest creation instant over landed documents, or None.  One scalar reaches the driver."""
-    return docs.agg(F.max(created_instant()).alias("m")).first()["m"]
+def landed_mark(docs: DataFrame) -> int | None:
+    """The greatest creation instant over documents, in epoch microseconds, or None.
+
+    One scalar reaches the driver; as an integer it means the same instant
+    whatever the session or process time zone.
+    """
+    return docs.agg(F.max(F.unix_micros(created_instant())).alias("m")).first()["m"]
 
 
 def extract_after_mark(source: DataFrame, landed: DataFrame) -> DataFrame:
@@ -51,25 +56,44 @@ def extract_after_mark(source: DataFrame, landed: DataFrame) -> DataFrame:
     return incremental_scan(source, landed_mark(landed))
 
 
+# Marker in an extract folder holding the greatest creation instant it landed
+# (epoch microseconds; empty when none), so later marks need not re-read it.
+MARK_FILE = "_MARK"
+
+
 def land_extract(docs: DataFrame, landing_root: str) -> str:
-    """Land documents unchanged as JSON lines in a new ``extract=<time>`` folder; returns it."""
+    """Land documents unchanged as JSON lines in a new ``extract=<time>`` folder; returns it.
+
+    The folder's high-water mark is then recorded beside the data.
+    """
+    spark = docs.sparkSession
     folder = posixpath.join(landing_root, f"extract={time.strftime('%Y%m%dT%H%M%S', time.gmtime())}"
                                           f"{time.time_ns() % 1_000_000_000:09d}")
     raw_json_sink(docs.select(*DOCUMENT_COLUMNS), folder)
+    mark = landed_mark(document_scan(spark, folder))
+    fs.write_text(spark, posixpath.join(folder, MARK_FILE), "" if mark is None else str(mark))
     return folder
 
 
-def read_landing(spark: SparkSession, landing_root: str) -> DataFrame:
-    """All documents landed under ``landing_root`` (JSON lines, declared schema), or an empty frame."""
-    if not _exists(spark, landing_root):
-        return spark.createDataFrame([], DOCUMENT_SCHEMA)
-    return document_scan(spark, posixpath.join(landing_root, "extract=*")).select(*DOCUMENT_COLUMNS)
+def landing_mark(spark: SparkSession, landing_root: str) -> int | None:
+    """The greatest creation instant over this pipeline's own landing, from the folders' marks.
 
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath)
+    A folder without a mark (a stop right after its data was written) is
+    measured from its documents.
+    """
+    best = None
+    for folder in fs.list_dirs(spark, landing_root):
+        if not posixpath.basename(folder).startswith("extract="):
+            continue
+        marker = posixpath.join(folder, MARK_FILE)
+        if fs.exists(spark, marker):
+            text = fs.read_text(spark, marker).strip()
+            mark = int(text) if text else None
+        else:
+            mark = landed_mark(document_scan(spark, folder))
+        if mark is not None and (best is None or mark > best):
+            best = mark
+    return best
 
 
 def bronze_incremental_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -178,33 +202,23 @@ class EtlPaths:
 
 
 def _pending_extracts(spark: SparkSession, landing_root: str) -> list[str]:
-    if not _exists(spark, landing_root):
-        return []
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(landing_root)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    pending = []
-    for status in fs.listStatus(root):
-        path = status.getPath()
-        if status.isDirectory() and path.getName().startswith("extract="):
-            if not fs.exists(jvm.org.apache.hadoop.fs.Path(path, PUBLISHED_MARKER)):
-                pending.append(path.toString())
-    return sorted(pending)
+    """Extract folders whose sessions are not all known to be in gold yet."""
+    return [f for f in fs.list_dirs(spark, landing_root)
+            if posixpath.basename(f).startswith("extract=")
+            and not fs.exists(spark, posixpath.join(f, PUBLISHED_MARKER))]
 
 
 def _mark_published(spark: SparkSession, folders: list[str]) -> None:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
     for folder in folders:
-        marker = jvm.org.apache.hadoop.fs.Path(folder, PUBLISHED_MARKER)
-        marker.getFileSystem(conf).create(marker, True).close()
+        fs.write_text(spark, posixpath.join(folder, PUBLISHED_MARKER), "", overwrite=True)
 
 
 def run_etl(spark: SparkSession, source: DataFrame, landed_files: DataFrame, paths: EtlPaths) -> DataFrame:
     """One pipeline run; returns the gold history afterwards.
 
     1. The mark is the greatest creation instant over the landed files and
-       this pipeline's own landing, so a rerun extracts nothing twice.
+       this pipeline's own landing (read from each extract's recorded mark),
+       so a rerun extracts nothing twice.
     2. Newer source documents are landed as a new extract folder.
     3. Candidates (landed files plus unpublished extracts) are refined into
        silver and checked.
@@ -213,8 +227,9 @@ def run_etl(spark: SparkSession, source: DataFrame, landed_files: DataFrame, pat
        and the next run's anti-join skips what already reached gold.
     """
     landed_docs = landed_documents(landed_files)
-    own = read_landing(spark, paths.landing)
-    mark = landed_mark(landed_documents(landed_files, once_per_file=False).unionByName(own))
+    marks = [m for m in (landed_mark(landed_documents(landed_files, once_per_file=False)),
+                         landing_mark(spark, paths.landing)) if m is not None]
+    mark = max(marks) if marks else None
     new_docs = incremental_scan(source, mark).select(*DOCUMENT_COLUMNS)
     land_extract(new_docs, paths.landing)
 

@@ -32,15 +32,31 @@ def high_water_mark(docs: DataFrame) -> DataFrame:
 
 
 def incremental_scan(docs: DataFrame, mark) -> DataFrame:
-    """Documents created strictly after ``mark``; all of them, null times included, when ``mark`` is None."""
+    """Documents created strictly after ``mark``; all of them, null times included, when ``mark`` is None.
+
+    ``mark`` is epoch microseconds (an ``int``) or anything Spark casts to a timestamp.
+    """
     if mark is None:
         return docs
-    return docs.where(created_instant() > F.lit(mark).cast("timestamp"))
+    bound = F.timestamp_micros(F.lit(mark)) if isinstance(mark, int) else F.lit(mark).cast("timestamp")
+    return docs.where(created_instant() > bound)
 
 
 def distinct_landed_files(landed: DataFrame) -> DataFrame:
-    """One row per file name; rows sharing a name are copies of one registration."""
-    return landed.dropDuplicates(["file_name"])
+    """One row per file name; rows sharing a name are copies of one registration.
+
+    Bodies are large and repeated names rare, so only names are shuffled to
+    find the repeated ones.  That set is broadcast after a size check; files
+    registered once pass through without a shuffle, and only the copies of
+    repeated names are de-duplicated.
+    """
+    from triagelake.operators.joins import sized_broadcast
+    repeated = (landed.groupBy("file_name").agg(F.count(F.lit(1)).alias("n"))
+                      .where(F.col("n") > 1).select("file_name"))
+    repeated = sized_broadcast(repeated)
+    once = landed.join(repeated, "file_name", "left_anti")
+    copies = landed.join(repeated, "file_name", "left_semi").dropDuplicates(["file_name"])
+    return once.unionByName(copies)
 
 
 def with_parsed_bodies(landed: DataFrame) -> DataFrame:

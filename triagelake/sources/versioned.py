@@ -21,32 +21,18 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from triagelake.sources import fs
+
 COMMITS = "_commits"
 DATA = "data"
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(conf), jvm
-
-
 def _marker_names(spark: SparkSession, root: str) -> list[str]:
-    fs, jvm = _fs(spark, root)
-    commits = jvm.org.apache.hadoop.fs.Path(posixpath.join(root, COMMITS))
-    if not fs.exists(commits):
-        return []
-    return sorted(s.getPath().getName() for s in fs.listStatus(commits) if s.getPath().getName().isdigit())
+    return [n for n in fs.list_names(spark, posixpath.join(root, COMMITS)) if n.isdigit()]
 
 
 def _read_marker(spark: SparkSession, root: str, name: str) -> str:
-    fs, jvm = _fs(spark, root)
-    stream = fs.open(jvm.org.apache.hadoop.fs.Path(posixpath.join(root, COMMITS, name)))
-    try:
-        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8").strip()
-    finally:
-        stream.close()
+    return fs.read_text(spark, posixpath.join(root, COMMITS, name)).strip()
 
 
 def committed_versions(spark: SparkSession, root: str) -> list[tuple[int, str]]:
@@ -84,20 +70,15 @@ def replace(spark: SparkSession, df: DataFrame, root: str, partition_by: Sequenc
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(target)
-    fs, jvm = _fs(spark, root)
     for _ in range(1000):
         taken = _marker_names(spark, root)
         sequence = int(taken[-1]) + 1 if taken else 1
-        marker = jvm.org.apache.hadoop.fs.Path(posixpath.join(root, COMMITS, f"{sequence:020d}"))
+        marker = posixpath.join(root, COMMITS, f"{sequence:020d}")
         try:
-            out = fs.create(marker, False)
+            fs.write_text(spark, marker, version, overwrite=False)
         except Exception:
-            if fs.exists(marker):
+            if fs.exists(spark, marker):
                 continue  # another writer took this sequence number; take the next one
             raise
-        try:
-            out.write(bytearray(version.encode("utf-8")))
-        finally:
-            out.close()
         return target
     raise RuntimeError(f"could not commit a new version under {root}")
