@@ -24,7 +24,7 @@ def _days() -> Column:
     return F.col("Quantos_dias_suspeitando_covid")
 
 
-def feature_vector(rows: DataFrame) -> Column:
+def feature_array(rows: DataFrame) -> Column:
     symptoms = F.transform(F.coalesce(F.col("symptoms"), F.array().cast("array<string>")),
                            lambda s: normalize_category(s))
     values = [F.coalesce(F.array_contains(symptoms, F.lit(s)), F.lit(False)).cast("double") for s in SYMPTOMS]
@@ -35,7 +35,11 @@ def feature_vector(rows: DataFrame) -> Column:
         _days().isNull().cast("double"),
         F.size(F.array_distinct(F.array_compact(symptoms))).cast("double") / F.lit(5.0),
     ]
-    return array_to_vector(F.array(*values))
+    return F.array(*values)
+
+
+def feature_vector(rows: DataFrame) -> Column:
+    return array_to_vector(feature_array(rows))
 
 
 def label_index() -> Column:
@@ -45,10 +49,19 @@ def label_index() -> Column:
 
 
 def train(curated: DataFrame, max_iter: int = 100) -> LogisticRegressionModel:
-    """Fit on curated rows whose diagnosis is one of the known values."""
-    data = (curated.select(feature_vector(curated).alias("features"), label_index().alias("label"))
-                   .where(F.col("label").isNotNull()))
-    return LogisticRegression(family="multinomial", maxIter=max_iter, regParam=1e-4).fit(data)
+    """Fit on curated rows whose diagnosis is one of the known values.
+
+    All features are discrete, so training rows are first counted per
+    distinct (features, label) and the model is fitted on those counts as
+    weights: the same objective, but every optimiser pass reads a table of a
+    few thousand rows instead of the whole history.
+    """
+    data = (curated.select(feature_array(curated).alias("f"), label_index().alias("label"))
+                   .where(F.col("label").isNotNull())
+                   .groupBy("f", "label").agg(F.count(F.lit(1)).cast("double").alias("weight"))
+                   .select(array_to_vector("f").alias("features"), "label", "weight"))
+    lr = LogisticRegression(family="multinomial", maxIter=max_iter, regParam=1e-4, weightCol="weight")
+    return lr.fit(data)
 
 
 def predict(model: LogisticRegressionModel, curated: DataFrame) -> DataFrame:
