@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from triagelake.functions.answers import answer_by_name, answer_by_position
 from triagelake.functions.time import parse_instant, shift_timezone
-from triagelake.schemas import CURATED_ZONE, GOLD_COLUMNS, GOLD_SCHEMA
+from triagelake.schemas import CURATED_ZONE, GOLD_SCHEMA
 
 DAYS = "Quantos_dias_suspeitando_covid"
 CONTACT = "Teve_contato_com_alguem_de_covid"
@@ -17,7 +17,7 @@ CONTACT = "Teve_contato_com_alguem_de_covid"
 ANSWER_POSITIONS = {CONTACT: 0, DAYS: 1}
 
 
-def object_id(df_or_col=None) -> Column:
+def object_id() -> Column:
     """``_id.$oid`` of a document."""
     return F.col("_id").getField("$oid")
 
@@ -78,8 +78,3 @@ def conform_to_gold(df: DataFrame) -> DataFrame:
         for f in GOLD_SCHEMA.fields
     ])
 
-
-__all__ = [
-    "ANSWER_POSITIONS", "CONTACT", "DAYS", "GOLD_COLUMNS", "conform_to_gold", "created_instant",
-    "curated_projection", "object_id", "refine_documents", "unwrap_extended_json",
-]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -24,7 +26,6 @@ def stream_parquet_source(spark: SparkSession, path: str, schema: StructType,
 def stream_table(spark: SparkSession, tables_dir: str, name: str, schema: StructType,
                  max_files: int | None = None) -> DataFrame:
     """A table of a tables directory as a stream of its files."""
-    import os
     table = os.path.join(tables_dir, f"{name}.parquet")
     if os.path.isdir(table):
         return stream_parquet_source(spark, table, schema, max_files=max_files)
