@@ -114,7 +114,8 @@ def returning_users(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 RETURNING_USERS_SQL = """
 SELECT user_ID, count(DISTINCT mongo_id) AS sessions, count(DISTINCT client_id) AS clients,
-       min(created_at_utc) AS first_seen, max(created_at_utc) AS last_seen
+       min(created_at_utc) AT TIME ZONE 'UTC' AS first_seen,
+       max(created_at_utc) AT TIME ZONE 'UTC' AS last_seen
 FROM gold_sessions WHERE user_ID IS NOT NULL AND mongo_id IS NOT NULL
 GROUP BY user_ID HAVING count(DISTINCT mongo_id) >= 2
 """
@@ -139,7 +140,7 @@ def latest_session_per_client(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 LATEST_SESSION_PER_CLIENT_SQL = """
-SELECT client_id, mongo_id, name, created_at_utc FROM (
+SELECT client_id, mongo_id, name, created_at_utc AT TIME ZONE 'UTC' AS created_at_utc FROM (
   SELECT *, row_number() OVER (PARTITION BY client_id
                                ORDER BY created_at_utc DESC, mongo_id ASC NULLS FIRST) AS r
   FROM gold_sessions WHERE created_at_utc IS NOT NULL) WHERE r = 1
@@ -230,7 +231,8 @@ def sessions_with_directory(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 SESSIONS_WITH_DIRECTORY_SQL = """
-SELECT g.*, d.segment, d.active, d.client_name AS directory_name
+SELECT g.* REPLACE (g.created_at_utc AT TIME ZONE 'UTC' AS created_at_utc),
+       d.segment, d.active, d.client_name AS directory_name
 FROM gold_sessions g LEFT JOIN client_directory d ON g.client_id = d.client_id
 """
 

@@ -43,6 +43,11 @@ def live_gold_mirror(spark: SparkSession, tables_dir: str) -> DataFrame:
     return live.register_mirror(spark, mirror, "gold_live")
 
 
+LIVE_GOLD_MIRROR_SQL = """
+SELECT * REPLACE (created_at_utc AT TIME ZONE 'UTC' AS created_at_utc) FROM gold_sessions
+"""
+
+
 def live_top_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
     run, ckpt = _run(spark, "live_top_clients")
     root = posixpath.join(run, "top_clients")
@@ -50,6 +55,14 @@ def live_top_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
     return live.read_top_clients(spark, root)
 
 
+LIVE_TOP_CLIENTS_SQL = """
+SELECT client_id, client_name, count(*) AS qtd_atendimentos
+FROM gold_sessions GROUP BY client_id, client_name
+ORDER BY qtd_atendimentos DESC, client_id ASC NULLS FIRST, client_name ASC NULLS FIRST
+LIMIT 3
+"""
+
+
 def streaming_channel_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     run, ckpt = _run(spark, "streaming_channel_counts")
     root = posixpath.join(run, "channel_counts")
@@ -57,6 +70,9 @@ def streaming_channel_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return live._read_result(spark, root, live.CHANNEL_COUNTS_SCHEMA)
 
 
+STREAMING_CHANNEL_COUNTS_SQL = "SELECT channel, count(*) AS qtd FROM gold_sessions GROUP BY channel"
+
+
 def streaming_client_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     run, ckpt = _run(spark, "streaming_client_ratings")
     root = posixpath.join(run, "client_ratings")
@@ -64,6 +80,12 @@ def streaming_client_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return live._read_result(spark, root, live.CLIENT_RATINGS_SCHEMA)
 
 
+STREAMING_CLIENT_RATINGS_SQL = """
+SELECT client_id, count(nota_usuario) AS rated, avg(nota_usuario)::DOUBLE AS nota_media
+FROM gold_sessions GROUP BY client_id
+"""
+
+
 def streaming_hourly_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     run, ckpt = _run(spark, "streaming_hourly_volume")
     root = posixpath.join(run, "hourly_volume")

@@ -64,6 +64,13 @@ def gold_partitioned_rewrite(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_partitioned(spark, path)
 
 
+GOLD_PARTITIONED_REWRITE_SQL = """
+SELECT * REPLACE (created_at_utc AT TIME ZONE 'UTC' AS created_at_utc),
+       strftime(created_at_utc AT TIME ZONE 'UTC', '%Y-%m') AS period
+FROM gold_sessions
+"""
+
+
 def gold_backfill_from_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild a curated table from the whole export, one row per session id, in the gold schema."""
     root = posixpath.join(new_run_dir(spark, "gold_backfill_from_source"), "gold")

@@ -17,6 +17,14 @@ def check_mandatory_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.check_columns_exist(spark, gold, MANDATORY_COLUMNS)
 
 
+CHECK_MANDATORY_COLUMNS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT 'exists' AS "check", '{c}' AS "column", NULL::BIGINT AS element_count,
+       NULL::BIGINT AS unexpected_count, NULL::DOUBLE AS unexpected_percent,
+       EXISTS (SELECT 1 FROM information_schema.columns
+               WHERE table_name = 'gold_sessions' AND column_name = '{c}') AS success"""
+    for c in MANDATORY_COLUMNS)
+
+
 def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Nulls per mandatory column of gold, all columns in one aggregate."""
     gold = read_table(spark, tables_dir, "gold_sessions")
