@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from triagelake.operators import reports
 from triagelake.operators.history import not_yet_published
+from triagelake.functions.time import insert_time_from_object_id
 from triagelake.operators.refine import created_instant, object_id, refine_documents
 from triagelake.schemas import DOCUMENT_COLUMNS, GOLD_COLUMNS, GOLD_SCHEMA, MANDATORY_COLUMNS
 from triagelake.sources import versioned
@@ -172,16 +173,24 @@ def start_hourly_volume(spark: SparkSession, doc_stream: DataFrame, root: str, c
 # --------------------------------------------------------------------------- documents
 
 def start_document_dedup(doc_stream: DataFrame, path: str, checkpoint: str,
-                         trigger: dict | None = None) -> StreamingQuery:
+                         trigger: dict | None = None, within: str | None = None) -> StreamingQuery:
     """Pass each document id through once, dropping re-exported copies, into a Parquet sink.
 
-    The de-duplication state keeps one entry per id seen, so a copy is
-    dropped however late it comes; the sink and the checkpoint together make
-    a restart emit no id twice.
+    By default the de-duplication state keeps one entry per id seen, so a
+    copy is dropped however late it comes.  With ``within`` (e.g. ``"30 days"``)
+    the state is bounded instead: ids are forgotten once the insert time in
+    the id is older than the newest one seen by more than ``within``, and
+    documents that arrive later than that are dropped as late.  The sink and
+    the checkpoint together make a restart emit no id twice.
     """
-    unique = (doc_stream.withColumn("__oid", object_id())
-                        .dropDuplicates(["__oid"]).select(*DOCUMENT_COLUMNS))
-    return append_to_files(unique, path, checkpoint, "document_dedup", trigger)
+    keyed = doc_stream.withColumn("__oid", object_id())
+    if within is None:
+        unique = keyed.dropDuplicates(["__oid"])
+    else:
+        unique = (keyed.withColumn("__inserted", insert_time_from_object_id(F.col("__oid")))
+                       .withWatermark("__inserted", within)
+                       .dropDuplicatesWithinWatermark(["__oid"]))
+    return append_to_files(unique.select(*DOCUMENT_COLUMNS), path, checkpoint, "document_dedup", trigger)
 
 
 def incremental_pipeline(spark: SparkSession, landed_stream: DataFrame, gold_path: str,
