@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from triagelake.functions.time import month_bucket
 from triagelake.operators.dedup import deduplicate
+from triagelake.operators.joins import sized_broadcast
 from triagelake.operators.refine import object_id
 from triagelake.schemas import GOLD_COLUMNS
 
@@ -19,13 +20,17 @@ def _one():
 def not_yet_published(candidates: DataFrame, gold: DataFrame) -> DataFrame:
     """One curated row per non-null mongo_id of ``candidates`` that gold does not hold yet.
 
-    Candidates are reduced to one row per id (the smallest whole row, so the
-    choice does not depend on partitioning), then anti-joined with gold's
-    distinct ids: both sides are shuffled once on mongo_id.
+    Candidates (a delta) are reduced to one row per id: the smallest whole
+    row, so the choice does not depend on partitioning.  Their ids, counted
+    and then broadcast, meet gold's id column map-side. The history is never
+    shuffled, only the delta-sized set of ids gold already holds, and the
+    delta is anti-joined with that.  Past the broadcast bound, both sides are
+    shuffled on mongo_id instead.
     """
     fresh = deduplicate(candidates.where(F.col("mongo_id").isNotNull()), ["mongo_id"])
     published = gold.select("mongo_id").where(F.col("mongo_id").isNotNull())
-    return fresh.join(published, "mongo_id", "left_anti").select(*GOLD_COLUMNS)
+    already = published.join(sized_broadcast(fresh.select("mongo_id")), "mongo_id", "left_semi")
+    return fresh.join(already, "mongo_id", "left_anti").select(*GOLD_COLUMNS)
 
 
 def upsert_by_id(gold: DataFrame, incoming: DataFrame) -> DataFrame:
