@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from triagelake.functions.conditional import flag_count
+from triagelake.functions.text import normalize_category
 from triagelake.functions.time import month_bucket, utc_date, utc_hour
 from triagelake.operators.joins import sized_broadcast
 
@@ -245,3 +246,32 @@ def sessions_per_segment_month(gold: DataFrame, directory: DataFrame) -> DataFra
                       .groupBy("segment", "period")
                       .agg(F.sum("n").cast("long").alias("qtd_atendimentos"),
                            F.countDistinct("client_id").alias("clients")))
+
+
+def channel_switching_users(gold: DataFrame) -> DataFrame:
+    """Users who reached the bot through two or more channels (trimmed, lower-cased).
+
+    Rows are first reduced to distinct (user, channel) pairs with their row
+    counts; only those pairs are grouped per user.
+    """
+    pairs = (gold.where(F.col("user_ID").isNotNull())
+                 .groupBy("user_ID", normalize_category(F.col("channel")).alias("channel"))
+                 .agg(F.count(_one()).alias("n")))
+    return (pairs.groupBy("user_ID")
+                 .agg(F.array_sort(F.collect_list("channel")).alias("channels"),
+                      F.sum("n").cast("long").alias("sessions"))
+                 .where(F.size("channels") >= 2))
+
+
+def client_retention_cohorts(gold: DataFrame) -> DataFrame:
+    """Per client and cohort month (the month of a user's first session with that client):
+    users in the cohort, those seen again in a later month, and the share of them."""
+    month = month_bucket("created_at_utc")
+    per_user = (gold.where(F.col("client_id").isNotNull() & F.col("user_ID").isNotNull()
+                           & F.col("created_at_utc").isNotNull())
+                    .groupBy("client_id", "user_ID")
+                    .agg(F.min(month).alias("cohort"), F.max(month).alias("last_month")))
+    return (per_user.groupBy("client_id", "cohort")
+                    .agg(F.count(_one()).alias("users"),
+                         F.count_if(F.col("last_month") > F.col("cohort")).alias("returned"))
+                    .withColumn("retention", F.col("returned") / F.col("users")))

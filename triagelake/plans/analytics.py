@@ -247,3 +247,35 @@ SELECT d.segment, strftime(g.created_at_utc AT TIME ZONE 'UTC', '%Y-%m') AS peri
 FROM gold_sessions g LEFT JOIN client_directory d ON g.client_id = d.client_id
 GROUP BY 1, 2
 """
+
+
+def channel_switching_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ops.channel_switching_users(_gold(spark, tables_dir))
+
+
+CHANNEL_SWITCHING_USERS_SQL = """
+WITH p AS (SELECT user_ID,
+                  nullif(lower(trim(channel, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11))), '')
+                    AS channel,
+                  count(*) AS n
+           FROM gold_sessions WHERE user_ID IS NOT NULL GROUP BY 1, 2)
+SELECT user_ID, list_sort(list(channel) FILTER (WHERE channel IS NOT NULL)) AS channels, sum(n)::BIGINT AS sessions
+FROM p GROUP BY user_ID HAVING count(channel) >= 2
+"""
+
+
+def client_retention_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ops.client_retention_cohorts(_gold(spark, tables_dir))
+
+
+CLIENT_RETENTION_COHORTS_SQL = """
+WITH u AS (SELECT client_id, user_ID,
+                  min(strftime(created_at_utc AT TIME ZONE 'UTC', '%Y-%m')) AS cohort,
+                  max(strftime(created_at_utc AT TIME ZONE 'UTC', '%Y-%m')) AS last_month
+           FROM gold_sessions
+           WHERE client_id IS NOT NULL AND user_ID IS NOT NULL AND created_at_utc IS NOT NULL
+           GROUP BY 1, 2)
+SELECT client_id, cohort, count(*) AS users, count(*) FILTER (WHERE last_month > cohort) AS returned,
+       (count(*) FILTER (WHERE last_month > cohort))::DOUBLE / count(*) AS retention
+FROM u GROUP BY 1, 2
+"""
