@@ -12,7 +12,7 @@ from triagelake.tables import read_chat_sessions, read_table
 
 
 def check_mandatory_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Whether gold has each mandatory column, judged from the table's own stored schema."""
+    """Whether gold has each mandatory column, read from the table's own stored schema."""
     gold = read_table(spark, tables_dir, "gold_sessions")
     return quality.check_columns_exist(spark, gold, MANDATORY_COLUMNS)
 
