@@ -182,3 +182,15 @@ def test_classifier_beats_majority_label(spark, sf01):
                 .agg(F.max((F.col("predicted") == F.col("diagnostic")).cast("int")).alias("hit")))
     assert hits.agg(F.avg("hit")).first()[0] >= 0.48
     assert pred.count() == pred.select("mongo_id").distinct().count()
+
+
+def test_checks_on_an_empty_table(spark):
+    from pyspark.sql import functions as F
+    from triagelake.operators.quality import check_not_null, check_regex, check_unique
+    from triagelake.schemas import GOLD_SCHEMA
+    empty = spark.createDataFrame([], GOLD_SCHEMA)
+    rows = (check_not_null(empty, MANDATORY_COLUMNS).collect() + check_regex(empty, "created_at_utc").collect()
+            + check_unique(empty, F.col("mongo_id"), "mongo_id").collect())
+    assert len(rows) == 16
+    for r in rows:
+        assert (r["element_count"], r["unexpected_count"], r["unexpected_percent"], r["success"]) == (0, 0, None, True)
