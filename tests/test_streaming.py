@@ -157,3 +157,13 @@ def test_gold_mirror_copies_every_row(spark, sf001, scratch_dir):
 def test_jobs_run_over_the_tables(spark, sf001, job):
     from triagelake.plans import live as jobs
     assert getattr(jobs, job)(spark, sf001).count() > 0
+
+
+def test_streams_over_an_empty_folder(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "in")
+    os.makedirs(folder)
+    mirror, root = os.path.join(scratch_dir, "mirror"), os.path.join(scratch_dir, "top")
+    drain(live.start_gold_mirror(stream_parquet_source(spark, folder, GOLD_SCHEMA), mirror, mirror + "-ckpt"))
+    drain(live.start_top_clients(spark, stream_parquet_source(spark, folder, GOLD_SCHEMA), root, root + "-ckpt"))
+    assert live.register_mirror(spark, mirror, "gold_live_empty").count() == 0
+    assert live.read_top_clients(spark, root).count() == 0

@@ -97,7 +97,7 @@ def streaming_dedup_documents(spark: SparkSession, tables_dir: str) -> DataFrame
     run, ckpt = _run(spark, "streaming_dedup_documents")
     out = posixpath.join(run, "documents")
     drain(live.start_document_dedup(_chat_stream(spark, tables_dir), out, ckpt))
-    return spark.read.schema(DOCUMENT_SCHEMA).parquet(out)
+    return live.read_sink(spark, out, DOCUMENT_SCHEMA)
 
 
 def streaming_quality_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from triagelake.operators.history import not_yet_published
 from triagelake.functions.time import insert_time_from_object_id
 from triagelake.operators.refine import created_instant, object_id, refine_documents
 from triagelake.schemas import DOCUMENT_COLUMNS, GOLD_COLUMNS, GOLD_SCHEMA, MANDATORY_COLUMNS
-from triagelake.sources import versioned
+from triagelake.sources import fs, versioned
 from triagelake.sources.documents import PARSED_DOCS, distinct_landed_files, with_parsed_bodies
 from triagelake.sources.sinks import parquet_append
 from triagelake.streaming.sinks import append_to_files, publish_complete, upsert_updates, with_trigger
@@ -47,7 +47,7 @@ def stream_append_view(spark: SparkSession, stream: DataFrame, name: str, path:
         query.processAllAvailable()
     else:
         query.awaitTermination()
-    spark.read.schema(stream.schema).parquet(path).createOrReplaceTempView(name)
+    read_sink(spark, path, stream.schema).createOrReplaceTempView(name)
     return query
 
 
@@ -57,11 +57,18 @@ def register_mirror(spark: SparkSession, mirror_path: str, view: str = "gold_liv
     Reading the sink folder goes through its metadata log, so only committed
     micro-batches are visible.
     """
-    mirror = spark.read.schema(GOLD_SCHEMA).parquet(mirror_path)
+    mirror = read_sink(spark, mirror_path, GOLD_SCHEMA)
     mirror.createOrReplaceTempView(view)
     return mirror
 
 
+def read_sink(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Rows committed to a Parquet file sink; empty when the stream has not written yet."""
+    if not fs.exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 # --------------------------------------------------------------------------- running aggregates
 
 def _read_result(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
