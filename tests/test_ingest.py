@@ -1,5 +1,6 @@
 """Landing, refinement and publication against brute-force versions of their rules."""
 
+import os
 from collections import Counter
 
 import pytest
@@ -137,3 +138,29 @@ def test_landing_mark_without_a_recorded_mark(spark, sf001, scratch_dir):
     raw_json_sink(chat, scratch_dir + "/landing/extract=20250101T000000000000000")
     ingest.land_extract(chat.where("nota_usuario = 1"), scratch_dir + "/landing")
     assert ingest.landing_mark(spark, scratch_dir + "/landing") == ingest.landed_mark(chat)
+
+
+def test_etl_processes_only_new_landed_files(spark, odd, scratch_dir):
+    from triagelake.tables import read_chat_sessions, read_gold_sessions, read_landed_files
+    paths = ingest.EtlPaths.under(scratch_dir)
+    history = read_gold_sessions(spark, odd)
+    ingest.stage_gold(spark, history, paths.gold)
+    chat, landed = read_chat_sessions(spark, odd), read_landed_files(spark, odd)
+    names = sorted({r.file_name for r in landed.select("file_name").collect()})
+    first_half = landed.where(F.col("file_name").isin(names[: len(names) // 2]))
+    ingest.run_etl(spark, chat, first_half, paths)
+    gold = ingest.run_etl(spark, chat, landed, paths)
+
+    runs = sorted(p for p in os.listdir(paths.staging))
+    second = spark.read.parquet(os.path.join(paths.staging, runs[-1], "files"))
+    assert {r.file_name for r in second.collect()} == set(names[len(names) // 2:])
+    processed = spark.read.parquet(paths.processed)
+    assert sorted(r.file_name for r in processed.collect()) == names
+
+    added = gold.join(history.select("mongo_id"), "mongo_id", "left_anti")
+    ids = [r.mongo_id for r in added.select("mongo_id").collect()]
+    assert len(ids) == len(set(ids))
+    known = {g["mongo_id"] for g in brute.table(odd, "gold_sessions")}
+    assert {brute.oid(d) for d in brute.landed_docs(odd)} - known - {None} <= set(ids)
+    assert Counter(brute.rows_of(gold.join(added.select("mongo_id"), "mongo_id", "left_anti"))) \
+        == Counter(brute.dict_rows(brute.table(odd, "gold_sessions"), GOLD_COLUMNS))

@@ -19,9 +19,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from triagelake.operators import quality
 from triagelake.operators.history import not_yet_published
+from triagelake.operators.joins import sized_broadcast
 from triagelake.operators.refine import created_instant, refine_documents
 from triagelake.schemas import DOCUMENT_COLUMNS, DOCUMENT_SCHEMA, GOLD_COLUMNS, GOLD_SCHEMA, MANDATORY_COLUMNS
 from triagelake.sources.documents import (
@@ -189,16 +191,27 @@ def gold_append_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class EtlPaths:
-    """Folders one pipeline owns: its JSON landing, the silver table, the gold history
-    and the quality reports."""
+    """Folders one pipeline owns: its JSON landing, the silver table, the gold history,
+    the quality reports, the record of landed files already processed, and per-run
+    staging of newly parsed landed documents."""
     landing: str
     silver: str
     gold: str
     reports: str
+    processed: str
+    staging: str
 
     @classmethod
     def under(cls, root: str) -> "EtlPaths":
-        return cls(*(posixpath.join(root, p) for p in ("landing", "silver", "gold", "quality")))
+        names = ("landing", "silver", "gold", "quality", "processed_files", "staging")
+        return cls(*(posixpath.join(root, p) for p in names))
+
+
+# Landed files already refined and published, each with the greatest creation
+# instant of its documents (epoch microseconds; null when it has none).
+PROCESSED_SCHEMA = T.StructType([T.StructField("file_name", T.StringType(), True),
+                                 T.StructField("mark", T.LongType(), True)])
+STAGED_SCHEMA = T.StructType([T.StructField("file_name", T.StringType(), True), *DOCUMENT_SCHEMA.fields])
 
 
 def _pending_extracts(spark: SparkSession, landing_root: str) -> list[str]:
@@ -213,34 +226,69 @@ def _mark_published(spark: SparkSession, folders: list[str]) -> None:
         fs.write_text(spark, posixpath.join(folder, PUBLISHED_MARKER), "", overwrite=True)
 
 
+def unprocessed_files(spark: SparkSession, landed_files: DataFrame, processed_path: str) -> DataFrame:
+    """Landed files whose name is not yet recorded as processed.
+
+    Only names are compared: the new names (a delta) are broadcast after a
+    size check, so file bodies are never shuffled.
+    """
+    if not fs.exists(spark, processed_path):
+        return landed_files
+    done = spark.read.schema(PROCESSED_SCHEMA).parquet(processed_path).select("file_name")
+    new_names = landed_files.select("file_name").distinct().join(done, "file_name", "left_anti")
+    return landed_files.join(sized_broadcast(new_names), "file_name", "left_semi")
+
+
+def _recorded_mark(spark: SparkSession, path: str) -> int | None:
+    if not fs.exists(spark, path):
+        return None
+    return spark.read.schema(PROCESSED_SCHEMA).parquet(path).agg(F.max("mark")).first()[0]
+
+
 def run_etl(spark: SparkSession, source: DataFrame, landed_files: DataFrame, paths: EtlPaths) -> DataFrame:
     """One pipeline run; returns the gold history afterwards.
 
-    1. The mark is the greatest creation instant over the landed files and
-       this pipeline's own landing (read from each extract's recorded mark),
-       so a rerun extracts nothing twice.
-    2. Newer source documents are landed as a new extract folder.
-    3. Candidates (landed files plus unpublished extracts) are refined into
-       silver and checked.
-    4. Sessions whose id gold does not hold yet are appended once; then the
-       extracts are marked published.  A stop before that leaves them pending
-       and the next run's anti-join skips what already reached gold.
+    1. Landed files not processed before are parsed once into this run's
+       staging folder, with each file's greatest creation instant.
+    2. The mark is the greatest creation instant over all landed documents
+       (recorded marks of processed files plus the new ones) and this
+       pipeline's own landing (each extract's recorded mark), so a rerun
+       extracts nothing twice.
+    3. Newer source documents are landed as a new extract folder.
+    4. Candidates (the new landed documents plus unpublished extracts) are
+       refined into silver and checked.
+    5. Sessions whose id gold does not hold yet are appended once; then the
+       files are recorded as processed and the extracts marked published.  A
+       stop before that leaves them pending; the next run parses them again
+       and its id check skips what already reached gold.
+
+    Each run therefore reads only what is new, not the landing history.
     """
-    landed_docs = landed_documents(landed_files)
-    marks = [m for m in (landed_mark(landed_documents(landed_files, once_per_file=False)),
+    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + f"{time.time_ns() % 1_000_000_000:09d}"
+    staging = posixpath.join(paths.staging, f"run={stamp}")
+    new_files = unprocessed_files(spark, landed_files, paths.processed)
+    parse_landed_files(new_files).write.mode("errorifexists").parquet(posixpath.join(staging, "documents"))
+    staged = spark.read.schema(STAGED_SCHEMA).parquet(posixpath.join(staging, "documents"))
+    per_file = staged.groupBy("file_name").agg(F.max(F.unix_micros(created_instant())).alias("mark"))
+    (new_files.select("file_name").distinct().join(per_file, "file_name", "left")
+              .write.mode("errorifexists").parquet(posixpath.join(staging, "files")))
+    new_marks = spark.read.schema(PROCESSED_SCHEMA).parquet(posixpath.join(staging, "files"))
+
+    marks = [m for m in (_recorded_mark(spark, paths.processed),
+                         new_marks.agg(F.max("mark")).first()[0],
                          landing_mark(spark, paths.landing)) if m is not None]
     mark = max(marks) if marks else None
-    new_docs = incremental_scan(source, mark).select(*DOCUMENT_COLUMNS)
-    land_extract(new_docs, paths.landing)
+    land_extract(incremental_scan(source, mark).select(*DOCUMENT_COLUMNS), paths.landing)
 
     pending = _pending_extracts(spark, paths.landing)
-    extracted = document_scan(spark, pending).select(*DOCUMENT_COLUMNS) if pending else spark.createDataFrame([], DOCUMENT_SCHEMA)
-    candidates = landed_docs.unionByName(extracted)
-    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + f"{time.time_ns() % 1_000_000_000:09d}"
+    candidates = staged.select(*DOCUMENT_COLUMNS)
+    if pending:
+        candidates = candidates.unionByName(document_scan(spark, pending).select(*DOCUMENT_COLUMNS))
     silver = refine_to_silver(spark, candidates, paths.silver, posixpath.join(paths.reports, f"run={stamp}"))
 
     gold = enforced_schema_scan(spark, paths.gold)
     parquet_append(not_yet_published(silver, gold), paths.gold)
+    parquet_append(new_marks, paths.processed)
     _mark_published(spark, pending)
     return enforced_schema_scan(spark, paths.gold)
 
