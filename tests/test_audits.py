@@ -1,6 +1,5 @@
 """Audits, checks and sketches against brute-force versions of their rules."""
 
-import datetime as dt
 import unicodedata
 from collections import Counter, defaultdict
 

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from triagelake.operators.reports import busiest_client
 from triagelake.plans.ingest import stage_gold
 from triagelake.schemas import DOCUMENT_SCHEMA, GOLD_SCHEMA, LANDED_FILE_SCHEMA
-from triagelake.sources import versioned
 from triagelake.streaming import live
 from triagelake.streaming.sinks import drain
 from triagelake.streaming.sources import stream_table
