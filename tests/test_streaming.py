@@ -167,3 +167,22 @@ def test_streams_over_an_empty_folder(spark, scratch_dir):
     drain(live.start_top_clients(spark, stream_parquet_source(spark, folder, GOLD_SCHEMA), root, root + "-ckpt"))
     assert live.register_mirror(spark, mirror, "gold_live_empty").count() == 0
     assert live.read_top_clients(spark, root).count() == 0
+
+
+def test_live_view_reports_equal_the_batch_reports(spark, sf001):
+    import json
+    from triagelake.plans import live as jobs
+    from triagelake.tables import read_gold_sessions
+    got = {}
+    for r in jobs.live_view_reports(spark, sf001).collect():
+        got.setdefault(r["report"], Counter())[r["row"]] += 1
+    gold = read_gold_sessions(spark, sf001)
+    client_id, client_name = reports.busiest_client(gold)
+    want = live.run_reports(gold, client_id, client_name)
+    expected = {}
+    for r in want.collect():
+        expected.setdefault(r["report"], Counter())[r["row"]] += 1
+    assert set(got) == set(live.REPORT_NAMES)
+    for name in live.REPORT_NAMES:
+        assert {k: v for k, v in got[name].items()} == dict(expected[name]), name
+    assert json.loads(next(iter(got["total_sessions"])))["total_docs"] == gold.count()

@@ -5,15 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension, in rows, that is shipped whole to every task.
+# Largest side, in rows and in estimated bytes, that is shipped whole to every task.
 MAX_BROADCAST_ROWS = 2_000_000
+MAX_BROADCAST_BYTES = 256 * 1024 * 1024
 
 
-def sized_broadcast(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def estimated_row_bytes(df: DataFrame) -> int:
+    """Spark's default size estimate of one row of ``df``'s schema."""
+    return int(df._jdf.schema().defaultSize())
+
+
+def sized_broadcast(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS,
+                    max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Mark ``dim`` for a broadcast join only after counting it.
 
-    Beyond ``max_rows`` the frame is returned unmarked and Spark plans a
-    shuffle join (with adaptive skew handling) instead.
+    The side is broadcast when its row count, and that count times the
+    schema's estimated row width, are within the bounds.  Beyond them the
+    frame is returned unmarked and Spark plans a shuffle join (with adaptive
+    skew handling) instead.
     """
     n = dim.count()
-    return F.broadcast(dim) if n <= max_rows else dim
+    if n <= max_rows and n * estimated_row_bytes(dim) <= max_bytes:
+        return F.broadcast(dim)
+    return dim
