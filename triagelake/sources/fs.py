@@ -50,3 +50,9 @@ def read_text(spark: SparkSession, path: str) -> str:
         return str(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
     finally:
         stream.close()
+
+
+def delete(spark: SparkSession, path: str) -> bool:
+    """Remove a file or folder (recursively).  Callers pass only paths they created."""
+    fs, jpath, _ = _fs(spark, path)
+    return bool(fs.delete(jpath, True))

@@ -82,3 +82,33 @@ def replace(spark: SparkSession, df: DataFrame, root: str, partition_by: Sequenc
             raise
         return target
     raise RuntimeError(f"could not commit a new version under {root}")
+
+
+def retire(spark: SparkSession, root: str, version_path: str) -> None:
+    """Withdraw a version this process wrote: its commit marker first, then its data.
+
+    Only for versions the caller created itself, and never the current one.
+    """
+    version = posixpath.basename(version_path.rstrip("/"))
+    if current_version_path(spark, root) == posixpath.join(root, DATA, version):
+        raise ValueError("the current version cannot be retired")
+    for name in _marker_names(spark, root):
+        if _read_marker(spark, root, name) == version:
+            fs.delete(spark, posixpath.join(root, COMMITS, name))
+    fs.delete(spark, posixpath.join(root, DATA, version))
+
+
+class Publisher:
+    """Replaces a table repeatedly (e.g. once per micro-batch) and retires its own older
+    versions, keeping the newest ``keep`` for readers that opened them."""
+
+    def __init__(self, spark: SparkSession, root: str, keep: int = 3):
+        self.spark, self.root, self.keep = spark, root, max(1, keep)
+        self.written: list[str] = []
+
+    def replace(self, df: DataFrame) -> str:
+        target = replace(self.spark, df, self.root)
+        self.written.append(target)
+        while len(self.written) > self.keep:
+            retire(self.spark, self.root, self.written.pop(0))
+        return target

@@ -26,16 +26,19 @@ def append_to_files(stream: DataFrame, path: str, checkpoint: str, name: str,
 
 
 def publish_complete(spark: SparkSession, aggregate: DataFrame, root: str, checkpoint: str,
-                     name: str, trigger: dict | None = None, shape=None) -> StreamingQuery:
+                     name: str, trigger: dict | None = None, shape=None, keep: int = 3) -> StreamingQuery:
     """Run a complete-mode aggregate and publish every result as a new version of a table.
 
     The whole (small) result replaces the table atomically, which is
     idempotent, so a replayed batch does no harm; the aggregation state
     itself lives in the checkpoint.  ``shape`` may reshape the result (a
-    top-k, for example) before it is published.
+    top-k, for example) before it is published.  Versions written by this
+    query beyond the newest ``keep`` are retired.
     """
+    publisher = versioned.Publisher(spark, root, keep)
+
     def publish(batch: DataFrame, batch_id: int) -> None:
-        versioned.replace(spark, shape(batch) if shape else batch, root)
+        publisher.replace(shape(batch) if shape else batch)
 
     writer = (aggregate.writeStream.queryName(name).outputMode("complete")
               .option("checkpointLocation", checkpoint).foreachBatch(publish))
@@ -43,13 +46,16 @@ def publish_complete(spark: SparkSession, aggregate: DataFrame, root: str, check
 
 
 def upsert_updates(spark: SparkSession, aggregate: DataFrame, root: str, keys: Sequence[str],
-                   checkpoint: str, name: str, trigger: dict | None = None) -> StreamingQuery:
+                   checkpoint: str, name: str, trigger: dict | None = None, keep: int = 3) -> StreamingQuery:
     """Run an update-mode aggregate and merge each batch's changed rows into a keyed table.
 
     Update mode emits the full current value of every changed key, so the
     merge (changed rows replace stored ones) is idempotent under replay.
-    Meant for results that stay small, such as one row per hour.
+    Meant for results that stay small, such as one row per hour.  Versions
+    written by this query beyond the newest ``keep`` are retired.
     """
+    publisher = versioned.Publisher(spark, root, keep)
+
     def merge(batch: DataFrame, batch_id: int) -> None:
         current = versioned.current_version_path(spark, root)
         updates = batch.select(F.lit(0).alias("__src"), *batch.columns)
@@ -57,7 +63,7 @@ def upsert_updates(spark: SparkSession, aggregate: DataFrame, root: str, keys: S
             stored = spark.read.schema(batch.schema).parquet(current)
             updates = updates.unionByName(stored.select(F.lit(1).alias("__src"), *batch.columns))
         merged = deduplicate(updates, list(keys), order_by=["__src"]).drop("__src")
-        versioned.replace(spark, merged, root)
+        publisher.replace(merged)
 
     writer = (aggregate.writeStream.queryName(name).outputMode("update")
               .option("checkpointLocation", checkpoint).foreachBatch(merge))
