@@ -164,3 +164,12 @@ def test_etl_processes_only_new_landed_files(spark, odd, scratch_dir):
     assert {brute.oid(d) for d in brute.landed_docs(odd)} - known - {None} <= set(ids)
     assert Counter(brute.rows_of(gold.join(added.select("mongo_id"), "mongo_id", "left_anti"))) \
         == Counter(brute.dict_rows(brute.table(odd, "gold_sessions"), GOLD_COLUMNS))
+
+
+def test_landed_file_parse_writes_the_quarantine(spark, odd):
+    from triagelake.workspace import PACKAGE_FOLDER, checkpoint_root
+    ingest.landed_file_parse(spark, odd)
+    jobs = os.path.join(checkpoint_root(spark).removeprefix("file:"), PACKAGE_FOLDER, "landed_file_parse")
+    newest = sorted(os.listdir(jobs))[-1]
+    names = {r.file_name for r in spark.read.parquet(os.path.join(jobs, newest, "quarantine")).collect()}
+    assert names == brute.invalid_files(odd)

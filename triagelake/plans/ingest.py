@@ -27,11 +27,13 @@ from triagelake.operators.joins import sized_broadcast
 from triagelake.operators.refine import created_instant, refine_documents
 from triagelake.schemas import DOCUMENT_COLUMNS, DOCUMENT_SCHEMA, GOLD_COLUMNS, GOLD_SCHEMA, MANDATORY_COLUMNS
 from triagelake.sources.documents import (
+    PARSED_DOCS,
+    distinct_landed_files,
     document_scan,
     incremental_scan,
-    invalid_landed_files,
     landed_documents,
     parse_landed_files,
+    with_parsed_bodies,
 )
 from triagelake.sources import fs
 from triagelake.sources.sinks import parquet_append, parquet_overwrite, raw_json_sink
@@ -108,11 +110,20 @@ def bronze_incremental_extract(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def landed_file_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed documents of the landed files; names of unreadable files go to a quarantine table."""
-    landed = read_landed_files(spark, tables_dir)
+    """Typed documents of the landed files; names of unreadable files go to a quarantine table.
+
+    Each body is parsed once, into a table in the run folder; the quarantine
+    and the documents are both read from that table.
+    """
     run = new_run_dir(spark, "landed_file_parse")
-    invalid_landed_files(landed).write.mode("errorifexists").parquet(posixpath.join(run, "quarantine"))
-    return parse_landed_files(landed)
+    parsed_path = posixpath.join(run, "parsed")
+    files = distinct_landed_files(read_landed_files(spark, tables_dir)).select("file_name", "landed_at", "body")
+    with_parsed_bodies(files).drop("body").write.mode("errorifexists").parquet(parsed_path)
+    parsed = spark.read.parquet(parsed_path)
+    (parsed.where(F.col(PARSED_DOCS).isNull()).select("file_name", "landed_at")
+           .write.mode("errorifexists").parquet(posixpath.join(run, "quarantine")))
+    return (parsed.select("file_name", F.explode(F.col(PARSED_DOCS)).alias("d"))
+                  .select("file_name", *[F.col("d").getField(c).alias(c) for c in DOCUMENT_COLUMNS]))
 
 
 # --------------------------------------------------------------------------- silver
