@@ -168,7 +168,15 @@ def silver_refine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def silver_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality_report(spark, refined_landed(read_landed_files(spark, tables_dir)))
+    """The 30 checks over the refined landed documents.
+
+    The documents are refined once into a table in the run folder; the
+    checks (three aggregates) then read its columns instead of parsing the
+    bodies three times.
+    """
+    path = posixpath.join(new_run_dir(spark, "silver_quality_report"), "refined")
+    refined_landed(read_landed_files(spark, tables_dir)).write.mode("errorifexists").parquet(path)
+    return quality_report(spark, spark.read.schema(GOLD_SCHEMA).parquet(path))
 
 
 # --------------------------------------------------------------------------- gold
