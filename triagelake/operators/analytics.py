@@ -99,10 +99,15 @@ def hourly_load_profile(gold: DataFrame) -> DataFrame:
 
 
 def returning_users(gold: DataFrame) -> DataFrame:
+    """Users with two or more distinct sessions, their clients and first and last times.
+
+    Distinct clients come from a per-user set (bounded by the number of
+    clients), so the plan has a single distinct aggregate and no Expand.
+    """
     return (gold.where(F.col("user_ID").isNotNull() & F.col("mongo_id").isNotNull())
                 .groupBy("user_ID")
                 .agg(F.countDistinct("mongo_id").alias("sessions"),
-                     F.countDistinct("client_id").alias("clients"),
+                     F.size(F.collect_set("client_id")).cast("long").alias("clients"),
                      F.min("created_at_utc").alias("first_seen"),
                      F.max("created_at_utc").alias("last_seen"))
                 .where(F.col("sessions") >= 2))
