@@ -173,3 +173,21 @@ def test_landed_file_parse_writes_the_quarantine(spark, odd):
     newest = sorted(os.listdir(jobs))[-1]
     names = {r.file_name for r in spark.read.parquet(os.path.join(jobs, newest, "quarantine")).collect()}
     assert names == brute.invalid_files(odd)
+
+
+def test_any_split_into_deltas_gives_the_same_gold(spark, odd, scratch_dir):
+    from triagelake.tables import read_gold_sessions, read_landed_files
+    landed = read_landed_files(spark, odd)
+    names = sorted({r.file_name for r in landed.select("file_name").collect()})
+    results = []
+    for parts in (1, 3):
+        root = os.path.join(scratch_dir, f"split{parts}")
+        gold_path = os.path.join(root, "gold")
+        ingest.stage_gold(spark, read_gold_sessions(spark, odd), gold_path)
+        for i in range(parts):
+            chunk = landed.where(F.col("file_name").isin(names[i::parts]))
+            silver = os.path.join(root, f"silver{i}")
+            ingest.refine_to_silver(spark, ingest.landed_documents(chunk), silver)
+            ingest.publish_append(spark, silver, gold_path)
+        results.append(Counter(brute.rows_of(ingest.enforced_schema_scan(spark, gold_path))))
+    assert results[0] == results[1]
