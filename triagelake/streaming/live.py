@@ -19,7 +19,7 @@ from triagelake.schemas import DOCUMENT_COLUMNS, GOLD_COLUMNS, GOLD_SCHEMA, MAND
 from triagelake.sources import fs, versioned
 from triagelake.sources.documents import PARSED_DOCS, distinct_landed_files, with_parsed_bodies
 from triagelake.sources.sinks import parquet_append
-from triagelake.streaming.sinks import append_to_files, publish_complete, upsert_updates, with_trigger
+from triagelake.streaming.sinks import append_to_files, publish_complete, unique_name, upsert_updates, with_trigger
 
 # Creation instants may trail the newest one seen by this much and still count.
 HOURLY_LATENESS = "11 days"
@@ -228,7 +228,7 @@ def start_gold_load(spark: SparkSession, landed_stream: DataFrame, gold_path: st
         finally:
             files.unpersist()
 
-    writer = (landed_stream.writeStream.queryName("gold_load").option("checkpointLocation", checkpoint)
+    writer = (landed_stream.writeStream.queryName(unique_name("gold_load")).option("checkpointLocation", checkpoint)
               .foreachBatch(publish))
     return with_trigger(writer, trigger).start()
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,11 @@ from triagelake.operators.dedup import deduplicate
 from triagelake.sources import versioned
 
 
+def unique_name(name: str) -> str:
+    """A query name for one start: Spark refuses two active queries of the same name."""
+    return f"{name}_{uuid.uuid4().hex[:8]}"
+
+
 def with_trigger(writer, trigger: dict | None):
     """``trigger=None`` drains what is available and stops; otherwise e.g. ``{"processingTime": "10 seconds"}``."""
     return writer.trigger(**(trigger or {"availableNow": True}))
@@ -20,7 +26,7 @@ def with_trigger(writer, trigger: dict | None):
 def append_to_files(stream: DataFrame, path: str, checkpoint: str, name: str,
                     trigger: dict | None = None) -> StreamingQuery:
     """Append rows to a Parquet file sink: exactly once across restarts via its metadata log."""
-    writer = (stream.writeStream.queryName(name).format("parquet").outputMode("append")
+    writer = (stream.writeStream.queryName(unique_name(name)).format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint).option("path", path))
     return with_trigger(writer, trigger).start()
 
@@ -40,7 +46,7 @@ def publish_complete(spark: SparkSession, aggregate: DataFrame, root: str, check
     def publish(batch: DataFrame, batch_id: int) -> None:
         publisher.replace(shape(batch) if shape else batch)
 
-    writer = (aggregate.writeStream.queryName(name).outputMode("complete")
+    writer = (aggregate.writeStream.queryName(unique_name(name)).outputMode("complete")
               .option("checkpointLocation", checkpoint).foreachBatch(publish))
     return with_trigger(writer, trigger).start()
 
@@ -65,7 +71,7 @@ def upsert_updates(spark: SparkSession, aggregate: DataFrame, root: str, keys: S
         merged = deduplicate(updates, list(keys), order_by=["__src"]).drop("__src")
         publisher.replace(merged)
 
-    writer = (aggregate.writeStream.queryName(name).outputMode("update")
+    writer = (aggregate.writeStream.queryName(unique_name(name)).outputMode("update")
               .option("checkpointLocation", checkpoint).foreachBatch(merge))
     return with_trigger(writer, trigger).start()
 
