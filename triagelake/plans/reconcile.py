@@ -3,14 +3,20 @@ the landed files and the gold history."""
 
 from __future__ import annotations
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triagelake.functions.time import insert_time_from_object_id, unshift_timezone
 from triagelake.operators import audits, history
-from triagelake.operators.refine import created_instant, object_id
+from triagelake.operators.history import not_yet_published
+from triagelake.operators.refine import created_instant, object_id, refine_documents
+from triagelake.plans.ingest import enforced_schema_scan, stage_gold
 from triagelake.sources.documents import landed_documents
+from triagelake.sources.sinks import parquet_append
 from triagelake.tables import read_chat_sessions, read_gold_sessions, read_landed_files
+from triagelake.workspace import new_run_dir
 
 
 def resume_marks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -31,15 +37,14 @@ def late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.late_arrival_report(read_chat_sessions(spark, tables_dir))
 
 
-def mark_gap_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+def skipped_by_mark(gold: DataFrame, source: DataFrame, landed_files: DataFrame) -> DataFrame:
     """Source documents created at or before gold's mark that were neither landed nor published.
 
     The mark is one scalar; the source ids are then anti-joined with gold's
     and the landed documents' ids (each side shuffled once on the id).
+    Returns mongo_id, created_at and inserted_at, one row per id.
     """
-    gold = read_gold_sessions(spark, tables_dir)
     mark = gold.agg(F.max(unshift_timezone("created_at_utc")).alias("m")).first()["m"]
-    source = read_chat_sessions(spark, tables_dir)
     if mark is None:
         return source.select(object_id().alias("mongo_id"), created_instant().alias("created_at"),
                              insert_time_from_object_id(object_id()).alias("inserted_at")).where(F.lit(False))
@@ -48,7 +53,7 @@ def mark_gap_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
                                & (F.col("created_at") <= F.lit(mark)))
                         .groupBy("mongo_id").agg(F.min("created_at").alias("created_at")))
     published = gold.select("mongo_id").where(F.col("mongo_id").isNotNull())
-    landed = (landed_documents(read_landed_files(spark, tables_dir), once_per_file=False)
+    landed = (landed_documents(landed_files, once_per_file=False)
               .select(object_id().alias("mongo_id")).where(F.col("mongo_id").isNotNull()))
     return (candidates.join(published, "mongo_id", "left_anti")
                       .join(landed, "mongo_id", "left_anti")
@@ -56,6 +61,28 @@ def mark_gap_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
                               insert_time_from_object_id(F.col("mongo_id")).alias("inserted_at")))
 
 
+def mark_gap_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return skipped_by_mark(read_gold_sessions(spark, tables_dir), read_chat_sessions(spark, tables_dir),
+                           read_landed_files(spark, tables_dir))
+
+
+def gold_gap_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the sessions the creation-time mark skipped for good; returns gold afterwards.
+
+    The skipped ids (see :func:`skipped_by_mark`) select their source
+    documents, which are refined and appended once per id; the id check
+    against gold makes a rerun add nothing.
+    """
+    gold_path = posixpath.join(new_run_dir(spark, "gold_gap_backfill"), "gold")
+    stage_gold(spark, read_gold_sessions(spark, tables_dir), gold_path)
+    gold = enforced_schema_scan(spark, gold_path)
+    source = read_chat_sessions(spark, tables_dir)
+    skipped = skipped_by_mark(gold, source, read_landed_files(spark, tables_dir)).select("mongo_id")
+    documents = source.join(skipped, object_id() == F.col("mongo_id"), "left_semi")
+    parquet_append(not_yet_published(refine_documents(documents), gold), gold_path)
+    return enforced_schema_scan(spark, gold_path)
+
+
 def gold_source_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.source_reconciliation(read_gold_sessions(spark, tables_dir),
                                          read_chat_sessions(spark, tables_dir))
