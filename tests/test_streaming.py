@@ -186,3 +186,19 @@ def test_live_view_reports_equal_the_batch_reports(spark, sf001):
     for name in live.REPORT_NAMES:
         assert {k: v for k, v in got[name].items()} == dict(expected[name]), name
     assert json.loads(next(iter(got["total_sessions"])))["total_docs"] == gold.count()
+
+
+def test_stream_sql_and_append_view(spark, sf001, scratch_dir):
+    from triagelake.streaming.sources import stream_sql
+    folder, path, ckpt = (os.path.join(scratch_dir, p) for p in ("in", "copy", "ckpt"))
+    add = stage(sf001, "gold_sessions", folder, 2)
+    add(2)
+    stream = stream_parquet_source(spark, folder, GOLD_SCHEMA)
+    picked = stream_sql(spark, stream, "gold_stream_test",
+                        "SELECT mongo_id, channel FROM gold_stream_test WHERE channel = 'Site'")
+    assert picked.isStreaming
+    query = live.stream_append_view(spark, picked, "site_sessions_test", path, ckpt)
+    assert not query.isActive
+    gold = spark.read.schema(GOLD_SCHEMA).parquet(folder)
+    want = Counter(brute.rows_of(gold.where("channel = 'Site'").select("mongo_id", "channel")))
+    assert Counter(brute.rows_of(spark.table("site_sessions_test"))) == want
