@@ -21,15 +21,27 @@ def not_yet_published(candidates: DataFrame, gold: DataFrame) -> DataFrame:
     """One curated row per non-null mongo_id of ``candidates`` that gold does not hold yet.
 
     Candidates (a delta) are reduced to one row per id: the smallest whole
-    row, so the choice does not depend on partitioning.  Their ids, counted
-    and then broadcast, meet gold's id column map-side. The history is never
-    shuffled, only the delta-sized set of ids gold already holds, and the
-    delta is anti-joined with that.  Past the broadcast bound, both sides are
-    shuffled on mongo_id instead.
+    row, so the choice does not depend on partitioning.  Gold is then read
+    only where the delta's ids can be.
+
+    * Its id column is filtered to the delta's id range.  The filter is exact,
+      because equal ids lie in any range holding one of them.  Ids begin with
+      their insert time and gold is stored roughly in insert order, so Parquet
+      statistics skip most row groups.
+    * The delta's ids, counted and then broadcast, meet that column map-side,
+      so the history is never shuffled.
+
+    Only the delta-sized set of ids gold already holds is anti-joined with the
+    delta.  Past the broadcast bound, both sides are shuffled on mongo_id
+    instead.
     """
     fresh = deduplicate(candidates.where(F.col("mongo_id").isNotNull()), ["mongo_id"])
+    ids = fresh.select("mongo_id")
+    bounds = ids.agg(F.min("mongo_id").alias("lo"), F.max("mongo_id").alias("hi")).first()
     published = gold.select("mongo_id").where(F.col("mongo_id").isNotNull())
-    already = published.join(sized_broadcast(fresh.select("mongo_id")), "mongo_id", "left_semi")
+    if bounds["lo"] is not None:
+        published = published.where(F.col("mongo_id").between(F.lit(bounds["lo"]), F.lit(bounds["hi"])))
+    already = published.join(sized_broadcast(ids), "mongo_id", "left_semi")
     return fresh.join(already, "mongo_id", "left_anti").select(*GOLD_COLUMNS)
 
 
