@@ -67,9 +67,9 @@ def test_channel_counts_and_ratings_equal_batch(spark, sf001, scratch_dir):
     gold = spark.read.schema(GOLD_SCHEMA).parquet(folder)
     channels = gold.groupBy("channel").count()
     ratings = gold.groupBy("client_id").agg(F.count("nota_usuario"), F.avg("nota_usuario"))
-    assert Counter(brute.rows_of(live._read_result(spark, roots["channels"], live.CHANNEL_COUNTS_SCHEMA))) \
+    assert Counter(brute.rows_of(live.read_result(spark, roots["channels"], live.CHANNEL_COUNTS_SCHEMA))) \
         == Counter(brute.rows_of(channels))
-    assert Counter(brute.rows_of(live._read_result(spark, roots["ratings"], live.CLIENT_RATINGS_SCHEMA))) \
+    assert Counter(brute.rows_of(live.read_result(spark, roots["ratings"], live.CLIENT_RATINGS_SCHEMA))) \
         == Counter(brute.rows_of(ratings))
 
 
@@ -83,7 +83,7 @@ def test_hourly_volume_equals_batch_and_restarts(spark, sf001, scratch_dir):
         c = brute.created(d)
         if c is not None:
             want[c.replace(minute=0, second=0, microsecond=0)] += 1
-    got = dict(brute.rows_of(live._read_result(spark, root, live.HOURLY_SCHEMA)))
+    got = dict(brute.rows_of(live.read_result(spark, root, live.HOURLY_SCHEMA)))
     assert got == dict(want)
 
 

@@ -66,7 +66,7 @@ def streaming_channel_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     run, ckpt = _run(spark, "streaming_channel_counts")
     root = posixpath.join(run, "channel_counts")
     drain(live.start_channel_counts(spark, _gold_stream(spark, tables_dir), root, ckpt))
-    return live._read_result(spark, root, live.CHANNEL_COUNTS_SCHEMA)
+    return live.read_result(spark, root, live.CHANNEL_COUNTS_SCHEMA)
 
 
 STREAMING_CHANNEL_COUNTS_SQL = "SELECT channel, count(*) AS qtd FROM gold_sessions GROUP BY channel"
@@ -76,7 +76,7 @@ def streaming_client_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     run, ckpt = _run(spark, "streaming_client_ratings")
     root = posixpath.join(run, "client_ratings")
     drain(live.start_client_ratings(spark, _gold_stream(spark, tables_dir), root, ckpt))
-    return live._read_result(spark, root, live.CLIENT_RATINGS_SCHEMA)
+    return live.read_result(spark, root, live.CLIENT_RATINGS_SCHEMA)
 
 
 STREAMING_CLIENT_RATINGS_SQL = """
@@ -89,7 +89,7 @@ def streaming_hourly_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     run, ckpt = _run(spark, "streaming_hourly_volume")
     root = posixpath.join(run, "hourly_volume")
     drain(live.start_hourly_volume(spark, _chat_stream(spark, tables_dir), root, ckpt))
-    return live._read_result(spark, root, live.HOURLY_SCHEMA)
+    return live.read_result(spark, root, live.HOURLY_SCHEMA)
 
 
 def streaming_dedup_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from triagelake.functions.time import insert_time_from_object_id
 from triagelake.operators import reports
 from triagelake.operators.history import not_yet_published
-from triagelake.functions.time import insert_time_from_object_id
 from triagelake.operators.refine import created_instant, object_id, refine_documents
 from triagelake.schemas import DOCUMENT_COLUMNS, GOLD_COLUMNS, GOLD_SCHEMA, MANDATORY_COLUMNS
 from triagelake.sources import fs, versioned
@@ -71,7 +71,8 @@ def read_sink(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame
 
 # --------------------------------------------------------------------------- running aggregates
 
-def _read_result(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+def read_result(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    """The newest published version of a running result; empty before the first batch."""
     path = versioned.current_version_path(spark, root)
     if path is None:
         return spark.createDataFrame([], schema)
@@ -105,7 +106,7 @@ def start_top_clients(spark: SparkSession, gold_stream: DataFrame, root: str, ch
 
 
 def read_top_clients(spark: SparkSession, root: str) -> DataFrame:
-    return _read_result(spark, root, TOP_CLIENTS_SCHEMA).orderBy(
+    return read_result(spark, root, TOP_CLIENTS_SCHEMA).orderBy(
         F.desc("qtd_atendimentos"), F.asc_nulls_first("client_id"), F.asc_nulls_first("client_name"))
 
 
@@ -150,7 +151,7 @@ def start_quality_monitor(spark: SparkSession, doc_stream: DataFrame, root: str,
 
 def read_quality_monitor(spark: SparkSession, root: str) -> DataFrame:
     """The running counters as one row per column: column, element_count, null_count."""
-    wide = _read_result(spark, root, QUALITY_COUNTERS_SCHEMA)
+    wide = read_result(spark, root, QUALITY_COUNTERS_SCHEMA)
     entries = F.array(*[F.struct(F.lit(c).alias("column"), F.col("element_count").alias("element_count"),
                                  F.col(c).alias("null_count")) for c in MANDATORY_COLUMNS])
     return wide.select(F.inline(entries))
