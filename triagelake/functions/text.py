@@ -15,7 +15,7 @@ WHITESPACE = " \t\n\r\f\u000b"
 
 
 def trim_whitespace(col: Column) -> Column:
-    return F.trim(col, F.lit(WHITESPACE))
+    return F.btrim(col, F.lit(WHITESPACE))
 
 
 def normalize_category(col: Column) -> Column:
