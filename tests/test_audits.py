@@ -120,7 +120,7 @@ def test_check_mandatory_columns(spark, tables_dir):
 
 def test_missing_column_fails_without_error(spark):
     from triagelake.operators.quality import check_columns_exist, check_not_null
-    df = spark.createDataFrame([("a",), (None,)], "mongo_id string")
+    df = spark.createDataFrame([("a",), (None,)], "mongo_id string")  # made up for the test
     exists = {r["column"]: r["success"] for r in check_columns_exist(spark, df, ["mongo_id", "name"]).collect()}
     assert exists == {"mongo_id": True, "name": False}
     nn = {r["column"]: r for r in check_not_null(df, ["mongo_id", "name"]).collect()}
@@ -131,7 +131,7 @@ def test_missing_column_fails_without_error(spark):
 def test_unique_counts_every_copy(spark):
     from pyspark.sql import functions as F
     from triagelake.operators.quality import check_unique
-    df = spark.createDataFrame([("a",), ("a",), ("b",), (None,)], "k string")
+    df = spark.createDataFrame([("a",), ("a",), ("b",), (None,)], "k string")  # made up for the test
     row = check_unique(df, F.col("k"), "k").first()
     assert (row["element_count"], row["unexpected_count"], row["unexpected_percent"]) == (4, 2, 66.67)
 
