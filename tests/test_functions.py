@@ -132,3 +132,12 @@ def test_decode_value_maps_null_to_default(spark):
     df = spark.createDataFrame([(True,), (False,), (None,)], T.StructType([T.StructField("f", T.BooleanType())]))
     got = [r[0] for r in df.select(tf.decode_value(F.col("f"), {True: 1})).collect()]
     assert got == [1, 0, 0]
+
+
+def test_cooccurrence_keeps_every_pair_of_a_long_array(spark):
+    from triagelake.operators.analytics import symptom_cooccurrence
+    many = [f"s{i:02d}" for i in range(70)]  # made-up symptom names
+    gold = _gold(spark, [{"symptoms": many + ["s00", None]}, {"symptoms": ["s00", "s01"]}])
+    pairs = {(r[0], r[1]): r[2] for r in symptom_cooccurrence(gold).collect()}
+    assert len(pairs) == 70 * 69 // 2
+    assert pairs[("s00", "s01")] == 2 and pairs[("s68", "s69")] == 1

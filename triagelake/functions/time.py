@@ -86,7 +86,7 @@ def utc_text(instant: Column | str) -> Column:
 
 def time_of_day(instant: Column | str) -> Column:
     """The UTC text from its 11th character on, so it starts with a space: ``' 21:07:03.41'``."""
-    return F.substring(utc_text(instant), 11, 64)
+    return F.substr(utc_text(instant), F.lit(11))
 
 
 def insert_time_from_object_id(object_id: Column | str) -> Column:

@@ -62,7 +62,7 @@ def symptom_cooccurrence(gold: DataFrame) -> DataFrame:
     distinct_set = F.array_sort(F.array_distinct(F.array_compact(F.col("symptoms"))))
     pairs = F.flatten(F.transform(
         distinct_set,
-        lambda a, i: F.transform(F.slice(distinct_set, i + 2, 64),
+        lambda a, i: F.transform(F.slice(distinct_set, i + 2, F.size(distinct_set)),
                                  lambda b: F.struct(a.alias("symptom_a"), b.alias("symptom_b")))))
     return (gold.select(F.explode(pairs).alias("p"))
                 .groupBy(F.col("p.symptom_a").alias("symptom_a"), F.col("p.symptom_b").alias("symptom_b"))
