@@ -3,6 +3,7 @@ and de-duplication of the raw export."""
 
 from __future__ import annotations
 
+import math
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,8 +20,8 @@ from triagelake.sources import versioned
 from triagelake.tables import read_chat_sessions, read_gold_sessions, read_landed_files
 from triagelake.workspace import new_run_dir
 
-# Files written per month folder by the partitioned rewrite.
-FILES_PER_PERIOD = 8
+# Target rows per file of the partitioned rewrite.
+ROWS_PER_FILE = 2_000_000
 
 
 def gold_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -39,18 +40,28 @@ def gold_upsert_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     return versioned.read_current(spark, root, GOLD_SCHEMA)
 
 
-def partitioned_rewrite(gold: DataFrame, path: str, files_per_period: int = FILES_PER_PERIOD) -> None:
+def partitioned_rewrite(gold: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> None:
     """Write gold partitioned by month, one folder per period (null in its own).
 
-    Rows are shuffled on (period, a hash of the row) so each month is written
-    by ``files_per_period`` tasks: no month becomes one oversized task and no
-    task writes a file into every month.  The hash is deterministic, so a
-    retried task rewrites exactly the same rows.
+    Rows per month are counted first: one small aggregate over the time
+    column, one row per month.  Each month is then split into
+    ``ceil(rows / rows_per_file)`` buckets by a deterministic hash of the
+    row, and rows are shuffled on (period, bucket).  A busy month is
+    written by proportionally many tasks and a quiet one by one, so files
+    stay near the target size however the months are skewed, and a retried
+    task rewrites exactly the same rows.
     """
-    salt = F.pmod(F.xxhash64(*GOLD_COLUMNS), F.lit(files_per_period))
-    (history.with_period(gold)
-        .repartition(F.col("period"), salt)
-        .write.mode("errorifexists").partitionBy("period").parquet(path))
+    dated = history.with_period(gold)
+    counts = {r["period"]: r["n"] for r in dated.groupBy("period").agg(F.count(F.lit(1)).alias("n")).collect()}
+    buckets = {period: max(1, math.ceil(n / rows_per_file)) for period, n in counts.items()}
+    per_month = F.lit(1)
+    for period, n in buckets.items():
+        if n > 1:
+            match = F.col("period").isNull() if period is None else F.col("period") == F.lit(period)
+            per_month = F.when(match, F.lit(n)).otherwise(per_month)
+    bucket = F.pmod(F.xxhash64(*GOLD_COLUMNS), per_month)
+    (dated.repartition(max(1, sum(buckets.values())), F.col("period"), bucket)
+          .write.mode("errorifexists").partitionBy("period").parquet(path))
 
 
 def read_partitioned(spark: SparkSession, path: str) -> DataFrame:
