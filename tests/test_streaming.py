@@ -125,9 +125,11 @@ def test_gold_load_publishes_once_across_replays(spark, odd, scratch_dir):
     stage_gold(spark, history, gold_path)
     add = stage(odd, "landed_files", folder, 3)
 
+    quality_path = os.path.join(scratch_dir, "quality")
+
     def start():
         return live.start_gold_load(spark, stream_parquet_source(spark, folder, LANDED_FILE_SCHEMA),
-                                    gold_path, quarantine, ckpt)
+                                    gold_path, quarantine, ckpt, quality_path=quality_path)
     run_twice(start, add)
     # the same files registered again under new names are a replay: nothing more is added
     table = pq.read_table(os.path.join(odd, "landed_files.parquet"))
@@ -141,6 +143,11 @@ def test_gold_load_publishes_once_across_replays(spark, odd, scratch_dir):
     assert len(ids) == len(set(ids)) and set(ids) == want
     bad = {r[0] for r in spark.read.parquet(quarantine).select("file_name").collect()}
     assert bad == brute.invalid_files(odd)
+    observed = spark.read.parquet(quality_path).where("column = 'mongo_id'")
+    assert observed.agg(F.sum("element_count")).first()[0] == len(ids)
+    nulls = added.agg(F.count_if(F.col("created_at_utc").isNull())).first()[0]
+    assert spark.read.parquet(quality_path).where("column = 'created_at_utc'") \
+        .agg(F.sum("null_count")).first()[0] == nulls
 
 
 def test_gold_mirror_copies_every_row(spark, sf001, scratch_dir):

@@ -113,7 +113,8 @@ def streaming_gold_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     history = read_gold_sessions(spark, tables_dir)
     stage_gold(spark, history, gold_path)
     landed = stream_table(spark, tables_dir, LANDED_FILES, LANDED_FILE_SCHEMA)
-    drain(live.start_gold_load(spark, landed, gold_path, posixpath.join(run, "quarantine"), ckpt))
+    drain(live.start_gold_load(spark, landed, gold_path, posixpath.join(run, "quarantine"), ckpt,
+                               quality_path=posixpath.join(run, "quality")))
     gold = spark.read.schema(GOLD_SCHEMA).parquet(gold_path)
     return gold.join(history.select("mongo_id").where(F.col("mongo_id").isNotNull()), "mongo_id",
                      "left_anti").select(*GOLD_SCHEMA.names)

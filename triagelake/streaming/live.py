@@ -6,7 +6,7 @@ from __future__ import annotations
 
 import posixpath
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -202,20 +202,24 @@ def start_document_dedup(doc_stream: DataFrame, path: str, checkpoint: str,
 
 
 def incremental_pipeline(spark: SparkSession, landed_stream: DataFrame, gold_path: str,
-                         quarantine_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+                         quarantine_path: str, checkpoint: str, trigger: dict | None = None,
+                         quality_path: str | None = None) -> StreamingQuery:
     """Landed files to gold as a restartable stream; see :func:`start_gold_load`."""
-    return start_gold_load(spark, landed_stream, gold_path, quarantine_path, checkpoint, trigger)
+    return start_gold_load(spark, landed_stream, gold_path, quarantine_path, checkpoint, trigger, quality_path)
 
 
 def start_gold_load(spark: SparkSession, landed_stream: DataFrame, gold_path: str, quarantine_path: str,
-                    checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+                    checkpoint: str, trigger: dict | None = None,
+                    quality_path: str | None = None) -> StreamingQuery:
     """Publish the sessions of newly landed files into the gold table, each session once.
 
     Every micro-batch parses its files, quarantines the unreadable ones,
     refines the documents, keeps one row per id and appends only ids the
     gold table does not hold yet.  Gold itself is the de-duplication state:
     a replayed batch, a file registered twice or a restart finds its ids
-    already published and adds nothing.
+    already published and adds nothing.  With ``quality_path``, the rows and
+    null counts per curated column of what each batch published are observed
+    during the append itself and added to that table, with the batch id.
     """
     def publish(batch: DataFrame, batch_id: int) -> None:
         files = with_parsed_bodies(distinct_landed_files(batch).select("file_name", "landed_at", "body")).persist()
@@ -225,7 +229,13 @@ def start_gold_load(spark: SparkSession, landed_stream: DataFrame, gold_path: st
             docs = (files.select(F.explode(PARSED_DOCS).alias("d"))
                          .select(*[F.col("d").getField(c).alias(c) for c in DOCUMENT_COLUMNS]))
             gold = spark.read.schema(GOLD_SCHEMA).parquet(gold_path)
-            parquet_append(not_yet_published(refine_documents(docs), gold), gold_path)
+            fresh = not_yet_published(refine_documents(docs), gold)
+            if quality_path is None:
+                parquet_append(fresh, gold_path)
+                return
+            observation = Observation(f"published_{batch_id}")
+            parquet_append(fresh.observe(observation, *_observed_counters()), gold_path)
+            _append_observed(spark, observation.get, batch_id, quality_path)
         finally:
             files.unpersist()
 
@@ -234,6 +244,23 @@ def start_gold_load(spark: SparkSession, landed_stream: DataFrame, gold_path: st
     return with_trigger(writer, trigger).start()
 
 
+OBSERVED_SCHEMA = T.StructType([
+    T.StructField("batch_id", T.LongType()), T.StructField("column", T.StringType()),
+    T.StructField("element_count", T.LongType()), T.StructField("null_count", T.LongType())])
+
+
+def _observed_counters():
+    return [F.count(F.lit(1)).alias("rows")] + [
+        F.count_if(F.col(c).isNull()).alias(f"null_{i}") for i, c in enumerate(MANDATORY_COLUMNS)]
+
+
+def _append_observed(spark: SparkSession, metrics: dict, batch_id: int, path: str) -> None:
+    """One row per curated column: the batch's published rows and its nulls (a few dozen values)."""
+    rows = [(batch_id, c, metrics.get("rows", 0), metrics.get(f"null_{i}", 0))
+            for i, c in enumerate(MANDATORY_COLUMNS)]
+    parquet_append(spark.createDataFrame(rows, OBSERVED_SCHEMA), path)
+
+
 # --------------------------------------------------------------------------- reports on the mirror
 
 REPORT_NAMES = ("total_sessions", "latest_session", "sessions_per_client", "top_clients",
