@@ -112,13 +112,20 @@ def inactive_client_activity(docs: DataFrame, directory: DataFrame) -> DataFrame
 
 
 def late_arrival_report(docs: DataFrame, min_lag_ms: int = 3_600_000) -> DataFrame:
-    """Documents inserted more than ``min_lag_ms`` after their creation, one row per id."""
-    rows = (docs.select(object_id().alias("mongo_id"), created_instant().alias("created_at"))
-                .where(F.col("created_at").isNotNull() & F.col("mongo_id").isNotNull())
-                .groupBy("mongo_id").agg(F.min("created_at").alias("created_at"))
+    """Documents inserted more than ``min_lag_ms`` after their creation, one row per id.
+
+    The lag is computed and filtered on each row before the de-duplication by
+    id, so only the late few percent of rows are shuffled.  Copies of a
+    document share its times; should they not, the earliest late creation
+    time is kept.
+    """
+    lag = F.unix_millis(insert_time_from_object_id(object_id())) - F.unix_millis(created_instant())
+    late = (docs.where(object_id().isNotNull() & (lag > min_lag_ms))
+                .select(object_id().alias("mongo_id"), created_instant().alias("created_at")))
+    return (late.groupBy("mongo_id").agg(F.min("created_at").alias("created_at"))
                 .withColumn("inserted_at", insert_time_from_object_id(F.col("mongo_id")))
-                .withColumn("lag_ms", F.unix_millis("inserted_at") - F.unix_millis("created_at")))
-    return rows.where(F.col("lag_ms") > min_lag_ms).select("mongo_id", "created_at", "inserted_at", "lag_ms")
+                .select("mongo_id", "created_at", "inserted_at",
+                        (F.unix_millis("inserted_at") - F.unix_millis("created_at")).alias("lag_ms")))
 
 
 def null_columns(refined: DataFrame) -> DataFrame:
