@@ -126,8 +126,10 @@ def test_etl_resumes_after_a_stop_before_publishing(spark, sf001, scratch_dir):
 def test_empty_delta_writes_empty_silver(spark, scratch_dir):
     from triagelake.schemas import DOCUMENT_SCHEMA
     empty = spark.createDataFrame([], DOCUMENT_SCHEMA)
-    silver = ingest.refine_to_silver(spark, empty, scratch_dir + "/silver")
+    silver = ingest.refine_to_silver(spark, empty, scratch_dir + "/silver", scratch_dir + "/report")
     assert silver.count() == 0 and silver.columns == GOLD_COLUMNS
+    report = spark.read.parquet(scratch_dir + "/report")
+    assert report.count() == 30 and report.where("success = false").count() == 0
 
 
 def test_landing_mark_without_a_recorded_mark(spark, sf001, scratch_dir):
@@ -191,3 +193,14 @@ def test_any_split_into_deltas_gives_the_same_gold(spark, odd, scratch_dir):
             ingest.publish_append(spark, silver, gold_path)
         results.append(Counter(brute.rows_of(ingest.enforced_schema_scan(spark, gold_path))))
     assert results[0] == results[1]
+
+
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_observed_report_equals_the_scanning_report(spark, request, tables, scratch_dir):
+    from triagelake.tables import read_landed_files
+    tables_dir = request.getfixturevalue(tables)
+    docs = ingest.landed_documents(read_landed_files(spark, tables_dir))
+    silver = ingest.refine_to_silver(spark, docs, scratch_dir + "/silver", scratch_dir + "/report")
+    observed = brute.rows_of(spark.read.parquet(scratch_dir + "/report"))
+    scanned = brute.rows_of(ingest.quality_report(spark, silver))
+    assert Counter(observed) == Counter(scanned) and len(observed) == 30

@@ -48,15 +48,16 @@ def check_columns_exist(spark: SparkSession, df: DataFrame, columns: Sequence[st
     return spark.createDataFrame(rows, REPORT_SCHEMA)
 
 
-def check_not_null(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per column, null values out of all rows, in one aggregate for all columns.
-
-    A column the frame lacks gives a failing row with null counts.
-    """
+def not_null_counters(df: DataFrame, columns: Sequence[str]) -> list[Column]:
+    """Aggregate columns ``__n`` and ``__null_<i>`` for the columns ``df`` has."""
     present = [c for c in columns if _has_column(df, c)]
-    aggs = [F.count(F.lit(1)).alias("__n")] + [
+    return [F.count(F.lit(1)).alias("__n")] + [
         F.count_if(F.col(c).isNull()).alias(f"__null_{i}") for i, c in enumerate(present)]
-    wide = df.agg(*aggs)
+
+
+def not_null_report(wide: DataFrame, df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Report rows from a one-row frame of :func:`not_null_counters`."""
+    present = [c for c in columns if _has_column(df, c)]
     entries = []
     for c in columns:
         if c in present:
@@ -73,6 +74,14 @@ def check_not_null(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         F.coalesce(F.col("unexpected_count") == 0, F.lit(False)).alias("success")))
 
 
+def check_not_null(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per column, null values out of all rows, in one aggregate for all columns.
+
+    A column the frame lacks gives a failing row with null counts.
+    """
+    return not_null_report(df.agg(*not_null_counters(df, columns)), df, columns)
+
+
 def _single(check: str, column: str, total: Column, unexpected: Column, nonnull: Column):
     return (F.lit(check).alias("check"), F.lit(column).alias("column"),
             total.alias("element_count"), unexpected.alias("unexpected_count"),
@@ -80,14 +89,37 @@ def _single(check: str, column: str, total: Column, unexpected: Column, nonnull:
             (unexpected == 0).alias("success"))
 
 
+def regex_counters(df: DataFrame, column: str, pattern: str = DATETIME_TEXT_PATTERN) -> list[Column]:
+    """Aggregate columns ``__rx_n``, ``__rx_nn`` and ``__rx_bad`` of :func:`check_regex`."""
+    is_timestamp = isinstance(df.schema[column].dataType, (T.TimestampType, T.TimestampNTZType))
+    text = utc_text(F.col(column)) if is_timestamp else F.col(column).cast("string")
+    return [F.count(F.lit(1)).alias("__rx_n"), F.count(text).alias("__rx_nn"),
+            F.count_if(text.isNotNull() & ~text.rlike(pattern)).alias("__rx_bad")]
+
+
+def regex_report(wide: DataFrame, column: str, check: str = "regex") -> DataFrame:
+    """The report row from a one-row frame of :func:`regex_counters`."""
+    return _report(wide.select(*_single(check, column, F.col("__rx_n"), F.col("__rx_bad"), F.col("__rx_nn"))))
+
+
 def check_regex(df: DataFrame, column: str, pattern: str = DATETIME_TEXT_PATTERN,
                 check: str = "regex") -> DataFrame:
     """Non-null values whose text lacks the (unanchored) pattern; percent over non-null values."""
-    is_timestamp = isinstance(df.schema[column].dataType, (T.TimestampType, T.TimestampNTZType))
-    text = utc_text(F.col(column)) if is_timestamp else F.col(column).cast("string")
-    wide = df.agg(F.count(F.lit(1)).alias("n"), F.count(text).alias("nn"),
-                  F.count_if(text.isNotNull() & ~text.rlike(pattern)).alias("bad"))
-    return _report(wide.select(*_single(check, column, F.col("n"), F.col("bad"), F.col("nn"))))
+    return regex_report(df.agg(*regex_counters(df, column, pattern)), column, check)
+
+
+def observed_report(spark: SparkSession, metrics: dict, df: DataFrame, columns: Sequence[str],
+                    regex_column: str) -> DataFrame:
+    """Not-null and regex report rows from counters observed while ``df`` was written.
+
+    ``metrics`` holds the values of :func:`not_null_counters` and
+    :func:`regex_counters`, e.g. from an ``Observation``; the report rows are
+    computed from them with the same expressions as the scanning checks.
+    """
+    names = sorted(metrics)
+    wide = spark.createDataFrame([tuple(int(metrics[n]) for n in names)],
+                                 T.StructType([T.StructField(n, T.LongType()) for n in names]))
+    return not_null_report(wide, df, columns).unionByName(regex_report(wide, regex_column))
 
 
 def check_timestamp_format(df: DataFrame, text: Column, column: str) -> DataFrame:

@@ -17,7 +17,7 @@ import posixpath
 import time
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -147,16 +147,25 @@ def quality_report(spark: SparkSession, refined: DataFrame) -> DataFrame:
 
 def refine_to_silver(spark: SparkSession, docs: DataFrame, silver_path: str,
                      report_path: str | None = None) -> DataFrame:
-    """Refine documents, replace the silver table, then check it.
+    """Refine documents, replace the silver table, and check what was written.
 
-    The checks read the written Parquet (cheap, columnar) rather than parsing
-    the documents again; failed checks are reported, never block the write.
-    An empty delta writes an empty table with the declared schema.
+    The not-null and timestamp-shape counters are observed while silver is
+    written, in the same pass; only the uniqueness check reads the written
+    table again, and only its id column.  Failed checks are reported, never
+    block the write.  An empty delta writes an empty table with the declared
+    schema.
     """
-    parquet_overwrite(refine_documents(docs), silver_path)
+    refined = refine_documents(docs)
+    observation = Observation("silver_checks")
+    counters = (quality.not_null_counters(refined, MANDATORY_COLUMNS)
+                + quality.regex_counters(refined, "created_at_utc"))
+    parquet_overwrite(refined.observe(observation, *counters), silver_path)
     silver = spark.read.schema(GOLD_SCHEMA).parquet(silver_path)
-    report = quality_report(spark, silver)
     if report_path is not None:
+        report = (quality.check_columns_exist(spark, silver, MANDATORY_COLUMNS)
+                  .unionByName(quality.observed_report(spark, observation.get, refined, MANDATORY_COLUMNS,
+                                                       "created_at_utc"))
+                  .unionByName(quality.check_unique(silver, F.col("mongo_id"), "mongo_id")))
         report.write.mode("errorifexists").parquet(report_path)
     return silver
 
