@@ -280,3 +280,27 @@ def client_retention_cohorts(gold: DataFrame) -> DataFrame:
                     .agg(F.count(_one()).alias("users"),
                          F.count_if(F.col("last_month") > F.col("cohort")).alias("returned"))
                     .withColumn("retention", F.col("returned") / F.col("users")))
+
+
+def diagnosis_by_symptom_set(gold: DataFrame) -> DataFrame:
+    """Diagnosis mix per symptom set: the distinct, trimmed and lower-cased non-null symptoms
+    of a session, sorted.  Sessions without symptoms form the empty set; null diagnoses
+    are their own group."""
+    elements = F.transform(F.coalesce(F.col("symptoms"), F.array().cast("array<string>")),
+                           lambda s: normalize_category(s))
+    symptom_set = F.array_sort(F.array_distinct(F.array_compact(elements)))
+    counts = (gold.groupBy(symptom_set.alias("symptom_set"), "diagnostic")
+                  .agg(F.count(_one()).alias("sessions")))
+    per_set = Window.partitionBy("symptom_set")
+    return counts.withColumn("share", F.col("sessions") / F.sum("sessions").over(per_set))
+
+
+def handoff_by_diagnosis_rating(gold: DataFrame) -> DataFrame:
+    """Per diagnosis: sessions, hand-off rate (true over true and false) and mean rating."""
+    return (gold.groupBy("diagnostic")
+                .agg(F.count(_one()).alias("sessions"),
+                     flag_count(_handoff(), True).alias("handed"),
+                     flag_count(_handoff(), False).alias("kept"),
+                     F.avg("nota_usuario").cast("double").alias("nota_media"))
+                .withColumn("handoff_rate", _rate(F.col("handed"), F.col("handed") + F.col("kept")))
+                .select("diagnostic", "sessions", "handoff_rate", "nota_media"))

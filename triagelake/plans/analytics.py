@@ -279,3 +279,35 @@ SELECT client_id, cohort, count(*) AS users, count(*) FILTER (WHERE last_month >
        (count(*) FILTER (WHERE last_month > cohort))::DOUBLE / count(*) AS retention
 FROM u GROUP BY 1, 2
 """
+
+
+def diagnosis_by_symptom_set(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ops.diagnosis_by_symptom_set(_gold(spark, tables_dir))
+
+
+DIAGNOSIS_BY_SYMPTOM_SET_SQL = """
+WITH s AS (
+  SELECT list_sort(list_distinct(list_filter(
+           list_transform(coalesce(symptoms, []::VARCHAR[]),
+             lambda x: nullif(lower(trim(x, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11))), '')),
+           lambda x: x IS NOT NULL))) AS symptom_set,
+         diagnostic
+  FROM gold_sessions)
+SELECT symptom_set, diagnostic, count(*) AS sessions,
+       count(*) / sum(count(*)) OVER (PARTITION BY symptom_set) AS share
+FROM s GROUP BY symptom_set, diagnostic
+"""
+
+
+def handoff_by_diagnosis_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ops.handoff_by_diagnosis_rating(_gold(spark, tables_dir))
+
+
+HANDOFF_BY_DIAGNOSIS_RATING_SQL = """
+SELECT diagnostic, count(*) AS sessions,
+       CASE WHEN count(atendimento_humano) = 0 THEN NULL
+            ELSE (count(*) FILTER (WHERE atendimento_humano))::DOUBLE / count(atendimento_humano) END
+         AS handoff_rate,
+       avg(nota_usuario)::DOUBLE AS nota_media
+FROM gold_sessions GROUP BY diagnostic
+"""
