@@ -24,9 +24,16 @@ def approx_rating_quantiles_per_client(spark: SparkSession, tables_dir: str) ->
 
 
 def unpublished_sessions(gold: DataFrame, source: DataFrame) -> DataFrame:
-    """One curated row per source document id that gold does not hold, answers read by field name."""
-    refined = refine_documents(source, answers="name")
-    fresh = deduplicate(refined.where(F.col("mongo_id").isNotNull()), ["mongo_id"])
+    """One row per source document id that gold does not hold, with the classifier's inputs.
+
+    Only the id and the feature columns (symptoms and the answers, read by
+    field name) are kept before the de-duplication, so the shuffle carries a
+    few columns rather than whole documents.
+    """
+    features = (refine_documents(source, answers="name")
+                .select("mongo_id", *classifier.FEATURE_COLUMNS)
+                .where(F.col("mongo_id").isNotNull()))
+    fresh = deduplicate(features, ["mongo_id"])
     return fresh.join(gold.select("mongo_id").where(F.col("mongo_id").isNotNull()), "mongo_id", "left_anti")
 
 
