@@ -39,6 +39,13 @@ def estimated_row_bytes(df: DataFrame) -> int:
     return _width(df.schema)
 
 
+def fits_broadcast(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS,
+                   max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
+    """Whether ``dim``, once counted, is within the row and estimated-byte bounds."""
+    n = dim.count()
+    return n <= max_rows and n * estimated_row_bytes(dim) <= max_bytes
+
+
 def sized_broadcast(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS,
                     max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Mark ``dim`` for a broadcast join only after counting it.
@@ -48,7 +55,4 @@ def sized_broadcast(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS,
     frame is returned unmarked and Spark plans a shuffle join (with adaptive
     skew handling) instead.
     """
-    n = dim.count()
-    if n <= max_rows and n * estimated_row_bytes(dim) <= max_bytes:
-        return F.broadcast(dim)
-    return dim
+    return F.broadcast(dim) if fits_broadcast(dim, max_rows, max_bytes) else dim
