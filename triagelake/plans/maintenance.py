@@ -32,10 +32,17 @@ def gold_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def gold_upsert_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge refined landed documents into gold by mongo_id, incoming versions winning."""
-    root = posixpath.join(new_run_dir(spark, "gold_upsert_merge"), "gold")
+    """Merge refined landed documents into gold by mongo_id, incoming versions winning.
+
+    The landed bodies are parsed and refined once, into a table in the run
+    folder; the merge reads that table, so it never parses them again.
+    """
+    run = new_run_dir(spark, "gold_upsert_merge")
+    incoming_path, root = posixpath.join(run, "incoming"), posixpath.join(run, "gold")
+    (refined_landed(read_landed_files(spark, tables_dir), once_per_file=False)
+        .write.mode("errorifexists").parquet(incoming_path))
     merged = history.upsert_by_id(read_gold_sessions(spark, tables_dir),
-                                  refined_landed(read_landed_files(spark, tables_dir), once_per_file=False))
+                                  spark.read.schema(GOLD_SCHEMA).parquet(incoming_path))
     versioned.replace(spark, merged, root)
     return versioned.read_current(spark, root, GOLD_SCHEMA)
 
