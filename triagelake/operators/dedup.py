@@ -55,8 +55,12 @@ def deduplicate_rare(df: DataFrame, key: str, order_by: Sequence[Column | str] |
     does.  The result is the same either way.
     """
     from triagelake.operators.joins import fits_broadcast
+    from triagelake.workspace import checkpoint_root
+    checkpoint_root(df.sparkSession)  # make sure a checkpoint folder is configured
+    # The repeated keys are computed once and checkpointed: both the size check
+    # and the broadcast read that small result instead of scanning the keys again.
     repeated = (df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
-                  .where(F.col("__n") > 1).select(key))
+                  .where(F.col("__n") > 1).select(key).checkpoint(eager=True))
     if not fits_broadcast(repeated):
         return deduplicate(df, [key], order_by)
     marked = F.broadcast(repeated)
