@@ -12,7 +12,6 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from triagelake.operators.reports import busiest_client
 from triagelake.plans.ingest import stage_gold
 from triagelake.schemas import DOCUMENT_SCHEMA, GOLD_SCHEMA, LANDED_FILE_SCHEMA
 from triagelake.streaming import live
@@ -135,8 +134,7 @@ def live_view_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     try:
         query.processAllAvailable()
         view = live.register_mirror(spark, mirror, "gold_live")
-        client_id, client_name = busiest_client(view)
-        live.run_reports(view, client_id, client_name).write.mode("errorifexists").parquet(out)
+        live.run_reports(view).write.mode("errorifexists").parquet(out)
     finally:
         query.stop()
     return spark.read.parquet(out)

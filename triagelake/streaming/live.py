@@ -269,8 +269,24 @@ REPORT_NAMES = ("total_sessions", "latest_session", "sessions_per_client", "top_
                 "handoff_breakdown")
 
 
-def run_reports(view: DataFrame, client_id: str | None, client_name: str | None) -> DataFrame:
-    """The thirteen reports over one frame, as rows of (report, row as JSON text)."""
+def run_reports(view: DataFrame, client_id: str | None = None, client_name: str | None = None) -> DataFrame:
+    """The thirteen reports over one frame, as rows of (report, row as JSON text).
+
+    Without a client, the one-client reports take the busiest one, chosen
+    inside each plan.
+    """
+    if client_id is None:
+        one_client = {
+            "average_rating": reports.average_rating_busiest(view),
+            "contact_breakdown": reports.contact_breakdown_busiest(view),
+            "handoff_breakdown": reports.handoff_breakdown_busiest(view),
+        }
+    else:
+        one_client = {
+            "average_rating": reports.average_rating(view, client_id),
+            "contact_breakdown": reports.contact_breakdown(view, client_id),
+            "handoff_breakdown": reports.handoff_breakdown(view, client_id),
+        }
     results = {
         "total_sessions": reports.total_sessions(view),
         "latest_session": reports.latest_session(view),
@@ -281,10 +297,9 @@ def run_reports(view: DataFrame, client_id: str | None, client_name: str | None)
         "service_ranking": reports.service_ranking(view),
         "sessions_per_service": reports.sessions_per_service(view),
         "monthly_trend": reports.monthly_trend(view),
-        "symptom_vs_others": reports.symptom_vs_others(view, client_name or ""),
-        "average_rating": reports.average_rating(view, client_id or ""),
-        "contact_breakdown": reports.contact_breakdown(view, client_id or ""),
-        "handoff_breakdown": reports.handoff_breakdown(view, client_id or ""),
+        "symptom_vs_others": (reports.symptom_vs_others_busiest(view) if client_name is None
+                              else reports.symptom_vs_others(view, client_name)),
+        **one_client,
     }
     out = None
     for name in REPORT_NAMES:
