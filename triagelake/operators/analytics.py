@@ -14,6 +14,7 @@ from triagelake.functions.text import normalize_category
 from triagelake.functions.time import month_bucket, utc_date, utc_hour
 from triagelake.operators.joins import sized_broadcast
 
+
 def _contact() -> Column:
     return F.col("Teve_contato_com_alguem_de_covid")
 

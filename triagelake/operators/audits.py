@@ -16,6 +16,8 @@ from triagelake.schemas import GOLD_COLUMNS, KNOWN_VALUES
 
 def _one():
     return F.lit(1)
+
+
 CATEGORICAL = ("channel", "services", "diagnostic")
 
 

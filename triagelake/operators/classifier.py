@@ -19,6 +19,7 @@ from triagelake.schemas import DIAGNOSTICS, SYMPTOMS
 # Curated columns the features are built from.
 FEATURE_COLUMNS = ("symptoms", "Quantos_dias_suspeitando_covid", "Teve_contato_com_alguem_de_covid")
 
+
 def _contact() -> Column:
     return F.col("Teve_contato_com_alguem_de_covid")
 
