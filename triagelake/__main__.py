@@ -17,6 +17,7 @@ from pyspark.sql import SparkSession
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the arguments, run the job and show, write or explain its result."""
     parser = argparse.ArgumentParser(prog="python -m triagelake", description=__doc__.splitlines()[0])
     parser.add_argument("job", help="<module>.<function> under triagelake.plans, e.g. reports.top_clients")
     parser.add_argument("tables", help="folder holding <table>.parquet datasets")

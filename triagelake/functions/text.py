@@ -15,6 +15,7 @@ WHITESPACE = " \t\n\r\f\u000b"
 
 
 def trim_whitespace(col: Column) -> Column:
+    """Remove ASCII white space at both ends."""
     return F.btrim(col, F.lit(WHITESPACE))
 
 

@@ -38,6 +38,7 @@ def _symptom_elements(df: DataFrame, *keep: str | Column) -> DataFrame:
 
 
 def client_scorecard(gold: DataFrame) -> DataFrame:
+    """Per client_id: sessions, distinct users, mean rating, contact answers and hand-offs."""
     return gold.groupBy("client_id").agg(
         F.count(_one()).alias("sessions"),
         F.countDistinct("user_ID").alias("users"),
@@ -50,6 +51,7 @@ def client_scorecard(gold: DataFrame) -> DataFrame:
 
 
 def symptom_mentions_per_client(gold: DataFrame) -> DataFrame:
+    """Symptom elements counted per (client_id, symptom); repeated elements count each time."""
     return (_symptom_elements(gold, "client_id")
             .groupBy("client_id", "symptom").agg(F.count(_one()).alias("mentions")))
 
@@ -71,16 +73,19 @@ def symptom_cooccurrence(gold: DataFrame) -> DataFrame:
 
 
 def diagnostic_mix_per_service(gold: DataFrame) -> DataFrame:
+    """Sessions per (services, diagnostic) and their share of the service's sessions."""
     counts = gold.groupBy("services", "diagnostic").agg(F.count(_one()).alias("qtd"))
     per_service = Window.partitionBy("services")
     return counts.withColumn("share", F.col("qtd") / F.sum("qtd").over(per_service))
 
 
 def rating_histogram(gold: DataFrame) -> DataFrame:
+    """Sessions per (client_id, rating), a null rating as its own value."""
     return gold.groupBy("client_id", "nota_usuario").agg(F.count(_one()).alias("qtd"))
 
 
 def handoff_rate_by_channel(gold: DataFrame) -> DataFrame:
+    """Per channel: sessions, hand-offs, sessions kept by the bot and the hand-off rate."""
     return (gold.groupBy("channel")
                 .agg(F.count(_one()).alias("sessions"),
                      flag_count(_handoff(), True).alias("handed"),
@@ -89,11 +94,13 @@ def handoff_rate_by_channel(gold: DataFrame) -> DataFrame:
 
 
 def monthly_client_volume(gold: DataFrame) -> DataFrame:
+    """Sessions per (client_id, UTC month of created_at_utc); null times form a null month."""
     return (gold.groupBy("client_id", month_bucket("created_at_utc").alias("period"))
                 .agg(F.count(_one()).alias("qtd_atendimentos")))
 
 
 def hourly_load_profile(gold: DataFrame) -> DataFrame:
+    """Sessions and hand-offs per (UTC hour of created_at_utc, channel), timed rows only."""
     return (gold.where(F.col("created_at_utc").isNotNull())
                 .groupBy(utc_hour("created_at_utc").cast("int").alias("hour"), "channel")
                 .agg(F.count(_one()).alias("qtd"), flag_count(_handoff(), True).alias("handed")))
@@ -149,6 +156,7 @@ def latest_session_per_client(gold: DataFrame) -> DataFrame:
 
 
 def days_suspected_by_diagnostic(gold: DataFrame) -> DataFrame:
+    """Per diagnosis: sessions, days answers given and their mean."""
     days = F.col("Quantos_dias_suspeitando_covid")
     return gold.groupBy("diagnostic").agg(
         F.count(_one()).alias("sessions"),
@@ -157,6 +165,7 @@ def days_suspected_by_diagnostic(gold: DataFrame) -> DataFrame:
 
 
 def daily_volume(gold: DataFrame) -> DataFrame:
+    """Per UTC day of created_at_utc: sessions, hand-offs and mean rating."""
     return (gold.where(F.col("created_at_utc").isNotNull())
                 .groupBy(utc_date("created_at_utc").alias("day"))
                 .agg(F.count(_one()).alias("sessions"),
@@ -221,18 +230,21 @@ def user_return_intervals(gold: DataFrame, bucket_hours: int = 24) -> DataFrame:
 
 
 def contact_rate_by_diagnostic(gold: DataFrame) -> DataFrame:
+    """Per diagnosis: contact answers yes and no, and the share of yes."""
     return (gold.groupBy("diagnostic")
                 .agg(flag_count(_contact(), True).alias("yes"), flag_count(_contact(), False).alias("no"))
                 .withColumn("contact_rate", _rate(F.col("yes"), F.col("yes") + F.col("no"))))
 
 
 def symptom_trend_monthly(gold: DataFrame) -> DataFrame:
+    """Symptom elements counted per (UTC month, symptom), timed rows only."""
     dated = gold.where(F.col("created_at_utc").isNotNull())
     return (_symptom_elements(dated, month_bucket("created_at_utc").alias("period"))
             .groupBy("period", "symptom").agg(F.count(_one()).alias("mentions")))
 
 
 def sessions_with_directory(gold: DataFrame, directory: DataFrame) -> DataFrame:
+    """Gold rows with the directory's segment, status and current name (null when unknown)."""
     dim = directory.select("client_id", "segment", "active",
                            F.col("client_name").alias("directory_name"))
     return gold.join(sized_broadcast(dim), "client_id", "left").select(

@@ -88,6 +88,7 @@ def user_name_variants(docs: DataFrame) -> DataFrame:
 
 
 def client_name_consistency(docs: DataFrame, directory: DataFrame) -> DataFrame:
+    """Client ids carrying two or more exact names, the names sorted, and the directory's name."""
     names = (docs.where(F.col("client_id").isNotNull() & F.col("client_name").isNotNull())
                  .select("client_id", "client_name").distinct()
                  .groupBy("client_id")
@@ -106,6 +107,7 @@ def unknown_client_sessions(docs: DataFrame, directory: DataFrame) -> DataFrame:
 
 
 def inactive_client_activity(docs: DataFrame, directory: DataFrame) -> DataFrame:
+    """Per client marked inactive in the directory: its export rows and latest creation instant."""
     per_client = (docs.groupBy("client_id")
                       .agg(F.count(_one()).alias("qtd"), F.max(created_instant()).alias("last_created")))
     inactive = directory.where(~F.col("active")).select("client_id")

@@ -29,6 +29,7 @@ def _days() -> Column:
 
 
 def feature_array(rows: DataFrame) -> Column:
+    """The classifier's input features of each row as an array of doubles."""
     symptoms = F.transform(F.coalesce(F.col("symptoms"), F.array().cast("array<string>")),
                            lambda s: normalize_category(s))
     values = [F.coalesce(F.array_contains(symptoms, F.lit(s)), F.lit(False)).cast("double") for s in SYMPTOMS]
@@ -43,6 +44,7 @@ def feature_array(rows: DataFrame) -> Column:
 
 
 def feature_vector(rows: DataFrame) -> Column:
+    """The classifier's input features as an ML vector."""
     return array_to_vector(feature_array(rows))
 
 

@@ -41,6 +41,7 @@ def unwrap_extended_json(df: DataFrame, zone: str = CURATED_ZONE) -> DataFrame:
 
 
 def answer(field: str, by: str = "position") -> Column:
+    """One triage answer, read by position or by field name."""
     if by == "position":
         return answer_by_position("questions", field, ANSWER_POSITIONS[field])
     if by == "name":

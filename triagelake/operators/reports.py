@@ -173,10 +173,12 @@ def _flag_breakdown_busiest(gold: DataFrame, flag: Column) -> DataFrame:
 
 
 def contact_breakdown_busiest(gold: DataFrame) -> DataFrame:
+    """:func:`contact_breakdown` for the busiest client, chosen inside the plan."""
     return _flag_breakdown_busiest(gold, F.col("Teve_contato_com_alguem_de_covid"))
 
 
 def handoff_breakdown_busiest(gold: DataFrame) -> DataFrame:
+    """:func:`handoff_breakdown` for the busiest client, chosen inside the plan."""
     return _flag_breakdown_busiest(gold, F.col("atendimento_humano"))
 
 

@@ -22,16 +22,19 @@ def _distinct_estimate(col: str):
 
 
 def approx_distinct_users_per_client(gold: DataFrame) -> DataFrame:
+    """Distinct non-null users per client_id, estimated with a HyperLogLog sketch."""
     return gold.groupBy("client_id").agg(_distinct_estimate("user_ID").alias("users_estimate"))
 
 
 def approx_daily_distinct_users(gold: DataFrame) -> DataFrame:
+    """Distinct non-null users per UTC day of created_at_utc, estimated with a sketch."""
     return (gold.where(F.col("created_at_utc").isNotNull())
                 .groupBy(utc_date("created_at_utc").alias("day"))
                 .agg(_distinct_estimate("user_ID").alias("users_estimate")))
 
 
 def approx_rating_quantiles_per_client(gold: DataFrame) -> DataFrame:
+    """Approximate median and 90th percentile rating per client with ratings."""
     q = F.percentile_approx("nota_usuario", [0.5, 0.9], QUANTILE_ACCURACY)
     return (gold.where(F.col("nota_usuario").isNotNull())
                 .groupBy("client_id").agg(q.alias("q"))

@@ -13,6 +13,7 @@ def _gold(spark, tables_dir):
 
 
 def client_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`triagelake.operators.analytics.client_scorecard` over the tables."""
     return ops.client_scorecard(_gold(spark, tables_dir))
 
 
@@ -28,6 +29,7 @@ FROM gold_sessions GROUP BY client_id
 
 
 def symptom_mentions_per_client(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`triagelake.operators.analytics.symptom_mentions_per_client` over the tables."""
     return ops.symptom_mentions_per_client(_gold(spark, tables_dir))
 
 
@@ -39,6 +41,7 @@ WHERE symptom IS NOT NULL GROUP BY client_id, symptom
 
 
 def symptom_cooccurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`triagelake.operators.analytics.symptom_cooccurrence` over the tables."""
     return ops.symptom_cooccurrence(_gold(spark, tables_dir))
 
 
@@ -52,6 +55,7 @@ GROUP BY 1, 2
 
 
 def diagnostic_mix_per_service(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`triagelake.operators.analytics.diagnostic_mix_per_service` over the tables."""
     return ops.diagnostic_mix_per_service(_gold(spark, tables_dir))
 
 
@@ -63,6 +67,7 @@ FROM gold_sessions GROUP BY services, diagnostic
 
 
 def rating_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`triagelake.operators.analytics.rating_histogram` over the tables."""
     return ops.rating_histogram(_gold(spark, tables_dir))
 
 
@@ -72,6 +77,7 @@ SELECT client_id, nota_usuario, count(*) AS qtd FROM gold_sessions GROUP BY clie
 
 
 def handoff_rate_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`triagelake.operators.analytics.handoff_rate_by_channel` over the tables."""
     return ops.handoff_rate_by_channel(_gold(spark, tables_dir))
 
 
@@ -87,6 +93,7 @@ FROM gold_sessions GROUP BY channel
 
 
 def monthly_client_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`triagelake.operators.analytics.monthly_client_volume` over the tables."""
     return ops.monthly_client_volume(_gold(spark, tables_dir))
 
 
@@ -98,6 +105,7 @@ FROM gold_sessions GROUP BY 1, 2
 
 
 def hourly_load_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`triagelake.operators.analytics.hourly_load_profile` over the tables."""
     return ops.hourly_load_profile(_gold(spark, tables_dir))
 
 
@@ -109,6 +117,7 @@ FROM gold_sessions WHERE created_at_utc IS NOT NULL GROUP BY 1, 2
 
 
 def returning_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`triagelake.operators.analytics.returning_users` over the tables."""
     return ops.returning_users(_gold(spark, tables_dir))
 
 
@@ -122,6 +131,7 @@ GROUP BY user_ID HAVING count(DISTINCT mongo_id) >= 2
 
 
 def top_users_per_client(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`triagelake.operators.analytics.top_users_per_client` over the tables."""
     return ops.top_users_per_client(_gold(spark, tables_dir), k=3)
 
 
@@ -136,6 +146,7 @@ SELECT client_id, user_ID, sessions, rank::INTEGER AS rank FROM r WHERE rank <=
 
 
 def latest_session_per_client(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`triagelake.operators.analytics.latest_session_per_client` over the tables."""
     return ops.latest_session_per_client(_gold(spark, tables_dir))
 
 
@@ -148,6 +159,7 @@ SELECT client_id, mongo_id, name, created_at_utc AT TIME ZONE 'UTC' AS created_a
 
 
 def days_suspected_by_diagnostic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`triagelake.operators.analytics.days_suspected_by_diagnostic` over the tables."""
     return ops.days_suspected_by_diagnostic(_gold(spark, tables_dir))
 
 
@@ -159,6 +171,7 @@ FROM gold_sessions GROUP BY diagnostic
 
 
 def daily_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`triagelake.operators.analytics.daily_volume` over the tables."""
     return ops.daily_volume(_gold(spark, tables_dir))
 
 
@@ -170,6 +183,7 @@ FROM gold_sessions WHERE created_at_utc IS NOT NULL GROUP BY 1
 
 
 def monthly_growth_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`triagelake.operators.analytics.monthly_growth_rate` over the tables."""
     return ops.monthly_growth_rate(_gold(spark, tables_dir))
 
 
@@ -184,6 +198,7 @@ FROM m LEFT JOIN m p
 
 
 def user_return_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`triagelake.operators.analytics.user_return_intervals` over the tables."""
     return ops.user_return_intervals(_gold(spark, tables_dir))
 
 
@@ -200,6 +215,7 @@ FROM g GROUP BY user_ID HAVING count(*) >= 2
 
 
 def contact_rate_by_diagnostic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`triagelake.operators.analytics.contact_rate_by_diagnostic` over the tables."""
     return ops.contact_rate_by_diagnostic(_gold(spark, tables_dir))
 
 
@@ -215,6 +231,7 @@ FROM gold_sessions GROUP BY diagnostic
 
 
 def symptom_trend_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`triagelake.operators.analytics.symptom_trend_monthly` over the tables."""
     return ops.symptom_trend_monthly(_gold(spark, tables_dir))
 
 
@@ -227,6 +244,7 @@ WHERE symptom IS NOT NULL GROUP BY 1, 2
 
 
 def sessions_with_directory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`triagelake.operators.analytics.sessions_with_directory` over the tables."""
     return ops.sessions_with_directory(_gold(spark, tables_dir), read_client_directory(spark, tables_dir))
 
 
@@ -238,6 +256,7 @@ FROM gold_sessions g LEFT JOIN client_directory d ON g.client_id = d.client_id
 
 
 def sessions_per_segment_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`triagelake.operators.analytics.sessions_per_segment_month` over the tables."""
     return ops.sessions_per_segment_month(_gold(spark, tables_dir), read_client_directory(spark, tables_dir))
 
 
@@ -250,6 +269,7 @@ GROUP BY 1, 2
 
 
 def channel_switching_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`triagelake.operators.analytics.channel_switching_users` over the tables."""
     return ops.channel_switching_users(_gold(spark, tables_dir))
 
 
@@ -265,6 +285,7 @@ FROM p GROUP BY user_ID HAVING count(channel) >= 2
 
 
 def client_retention_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`triagelake.operators.analytics.client_retention_cohorts` over the tables."""
     return ops.client_retention_cohorts(_gold(spark, tables_dir))
 
 
@@ -282,6 +303,7 @@ FROM u GROUP BY 1, 2
 
 
 def diagnosis_by_symptom_set(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`triagelake.operators.analytics.diagnosis_by_symptom_set` over the tables."""
     return ops.diagnosis_by_symptom_set(_gold(spark, tables_dir))
 
 
@@ -300,6 +322,7 @@ FROM s GROUP BY symptom_set, diagnostic
 
 
 def handoff_by_diagnosis_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`triagelake.operators.analytics.handoff_by_diagnosis_rating` over the tables."""
     return ops.handoff_by_diagnosis_rating(_gold(spark, tables_dir))
 
 

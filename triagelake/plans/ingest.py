@@ -171,6 +171,7 @@ def refine_to_silver(spark: SparkSession, docs: DataFrame, silver_path: str,
 
 
 def silver_refine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refine the landed documents into the silver table (replaced) and write its quality report."""
     run = new_run_dir(spark, "silver_refine")
     docs = landed_documents(read_landed_files(spark, tables_dir))
     return refine_to_silver(spark, docs, posixpath.join(run, "silver"), posixpath.join(run, "quality"))
@@ -206,6 +207,7 @@ def publish_append(spark: SparkSession, silver_path: str, gold_path: str) -> Non
 
 
 def gold_append_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append the refined landed delta, through the gold schema, to a gold table staged from the history."""
     run = new_run_dir(spark, "gold_append_publish")
     gold_path = posixpath.join(run, "gold")
     stage_gold(spark, read_gold_sessions(spark, tables_dir), gold_path)

@@ -35,6 +35,7 @@ def _chat_stream(spark, tables_dir):
 
 
 def live_gold_mirror(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mirror the gold files into a queryable copy, registered as the view ``gold_live``."""
     run, ckpt = _run(spark, "live_gold_mirror")
     mirror = posixpath.join(run, "mirror")
     drain(live.start_gold_mirror(_gold_stream(spark, tables_dir), mirror, ckpt))
@@ -47,6 +48,7 @@ SELECT * REPLACE (created_at_utc AT TIME ZONE 'UTC' AS created_at_utc) FROM gold
 
 
 def live_top_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keep the three busiest clients over all gold files as a live ranking."""
     run, ckpt = _run(spark, "live_top_clients")
     root = posixpath.join(run, "top_clients")
     drain(live.start_top_clients(spark, _gold_stream(spark, tables_dir), root, ckpt))
@@ -62,6 +64,7 @@ LIMIT 3
 
 
 def streaming_channel_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keep running session counts per channel over all gold files."""
     run, ckpt = _run(spark, "streaming_channel_counts")
     root = posixpath.join(run, "channel_counts")
     drain(live.start_channel_counts(spark, _gold_stream(spark, tables_dir), root, ckpt))
@@ -72,6 +75,7 @@ STREAMING_CHANNEL_COUNTS_SQL = "SELECT channel, count(*) AS qtd FROM gold_sessio
 
 
 def streaming_client_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keep each client's running count and mean of ratings over all gold files."""
     run, ckpt = _run(spark, "streaming_client_ratings")
     root = posixpath.join(run, "client_ratings")
     drain(live.start_client_ratings(spark, _gold_stream(spark, tables_dir), root, ckpt))
@@ -85,6 +89,7 @@ FROM gold_sessions GROUP BY client_id
 
 
 def streaming_hourly_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count sessions per UTC hour of creation as the export streams in, with late data."""
     run, ckpt = _run(spark, "streaming_hourly_volume")
     root = posixpath.join(run, "hourly_volume")
     drain(live.start_hourly_volume(spark, _chat_stream(spark, tables_dir), root, ckpt))
@@ -92,6 +97,7 @@ def streaming_hourly_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def streaming_dedup_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pass each exported document id through once as the export streams in."""
     run, ckpt = _run(spark, "streaming_dedup_documents")
     out = posixpath.join(run, "documents")
     drain(live.start_document_dedup(_chat_stream(spark, tables_dir), out, ckpt))
@@ -99,6 +105,7 @@ def streaming_dedup_documents(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def streaming_quality_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keep running row and null counts per curated column of the streamed export."""
     run, ckpt = _run(spark, "streaming_quality_monitor")
     root = posixpath.join(run, "quality")
     drain(live.start_quality_monitor(spark, _chat_stream(spark, tables_dir), root, ckpt))

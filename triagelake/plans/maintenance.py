@@ -72,11 +72,13 @@ def partitioned_rewrite(gold: DataFrame, path: str, rows_per_file: int = ROWS_PE
 
 
 def read_partitioned(spark: SparkSession, path: str) -> DataFrame:
+    """The month-partitioned gold table with its period column."""
     schema = T.StructType([*GOLD_SCHEMA.fields, T.StructField("period", T.StringType(), True)])
     return spark.read.schema(schema).parquet(path).select(*GOLD_COLUMNS, "period")
 
 
 def gold_partitioned_rewrite(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rewrite the gold history partitioned by month and read it back."""
     path = posixpath.join(new_run_dir(spark, "gold_partitioned_rewrite"), "gold_by_month")
     partitioned_rewrite(read_gold_sessions(spark, tables_dir), path)
     return read_partitioned(spark, path)
@@ -98,6 +100,7 @@ def gold_backfill_from_source(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def gold_duplicate_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sessions the gold history holds more than once, with copies and distinct variants."""
     return history.duplicate_audit(read_gold_sessions(spark, tables_dir))
 
 

@@ -12,14 +12,17 @@ from triagelake.tables import read_chat_sessions, read_gold_sessions
 
 
 def approx_distinct_users_per_client(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`triagelake.operators.sketches.approx_distinct_users_per_client` over the tables."""
     return sketches.approx_distinct_users_per_client(read_gold_sessions(spark, tables_dir))
 
 
 def approx_daily_distinct_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`triagelake.operators.sketches.approx_daily_distinct_users` over the tables."""
     return sketches.approx_daily_distinct_users(read_gold_sessions(spark, tables_dir))
 
 
 def approx_rating_quantiles_per_client(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`triagelake.operators.sketches.approx_rating_quantiles_per_client` over the tables."""
     return sketches.approx_rating_quantiles_per_client(read_gold_sessions(spark, tables_dir))
 
 

@@ -42,11 +42,13 @@ FROM gold_sessions""" for c in MANDATORY_COLUMNS)
 
 
 def check_timestamp_format(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export creation times that are not valid ISO 8601 date-times."""
     docs = read_chat_sessions(spark, tables_dir)
     return quality.check_timestamp_format(docs, F.col("created_at").getField("$date"), "created_at")
 
 
 def check_unique_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export rows whose document id occurs more than once, every copy counted."""
     return quality.check_unique(read_chat_sessions(spark, tables_dir), object_id(), "_id")
 
 

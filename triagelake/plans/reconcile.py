@@ -34,6 +34,7 @@ def resume_marks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export documents inserted more than an hour after their creation."""
     return audits.late_arrival_report(read_chat_sessions(spark, tables_dir))
 
 
@@ -62,6 +63,7 @@ def skipped_by_mark(gold: DataFrame, source: DataFrame, landed_files: DataFrame)
 
 
 def mark_gap_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export documents the creation-time mark skipped for good."""
     return skipped_by_mark(read_gold_sessions(spark, tables_dir), read_chat_sessions(spark, tables_dir),
                            read_landed_files(spark, tables_dir))
 
@@ -84,6 +86,7 @@ def gold_gap_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def gold_source_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Session ids in both gold and the export, or in only one, with their rows."""
     return history.source_reconciliation(read_gold_sessions(spark, tables_dir),
                                          read_chat_sessions(spark, tables_dir))
 

@@ -9,6 +9,7 @@ from triagelake.tables import read_gold_sessions
 
 
 def total_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`triagelake.operators.reports.total_sessions` over the tables."""
     return ops.total_sessions(read_gold_sessions(spark, tables_dir))
 
 
@@ -16,6 +17,7 @@ TOTAL_SESSIONS_SQL = "SELECT count(*) AS total_docs FROM gold_sessions"
 
 
 def latest_session(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`triagelake.operators.reports.latest_session` over the tables."""
     return ops.latest_session(read_gold_sessions(spark, tables_dir))
 
 
@@ -29,6 +31,7 @@ LIMIT 1
 
 
 def sessions_per_client(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`triagelake.operators.reports.sessions_per_client` over the tables."""
     return ops.sessions_per_client(read_gold_sessions(spark, tables_dir))
 
 
@@ -39,6 +42,7 @@ FROM gold_sessions GROUP BY client_id, client_name
 
 
 def top_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`triagelake.operators.reports.top_clients` over the tables."""
     return ops.top_clients(read_gold_sessions(spark, tables_dir), k=3)
 
 
@@ -51,6 +55,7 @@ LIMIT 3
 
 
 def sessions_per_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`triagelake.operators.reports.sessions_per_channel` over the tables."""
     return ops.sessions_per_channel(read_gold_sessions(spark, tables_dir))
 
 
@@ -61,6 +66,7 @@ ORDER BY qtd DESC, channel ASC NULLS FIRST
 
 
 def session_services(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`triagelake.operators.reports.session_services` over the tables."""
     return ops.session_services(read_gold_sessions(spark, tables_dir))
 
 
@@ -71,6 +77,7 @@ ORDER BY mongo_id ASC NULLS FIRST, name ASC NULLS FIRST, services ASC NULLS FIRS
 
 
 def service_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`triagelake.operators.reports.service_ranking` over the tables."""
     return ops.service_ranking(read_gold_sessions(spark, tables_dir))
 
 
@@ -81,6 +88,7 @@ ORDER BY qtd DESC, services ASC NULLS FIRST
 
 
 def sessions_per_service(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`triagelake.operators.reports.sessions_per_service` over the tables."""
     return ops.sessions_per_service(read_gold_sessions(spark, tables_dir))
 
 
@@ -88,6 +96,7 @@ SESSIONS_PER_SERVICE_SQL = "SELECT services, count(*) AS qtd FROM gold_sessions
 
 
 def monthly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`triagelake.operators.reports.monthly_trend` over the tables."""
     return ops.monthly_trend(read_gold_sessions(spark, tables_dir))
 
 
@@ -106,6 +115,7 @@ _BUSIEST_CLIENT_SQL = """
 
 def symptom_vs_others(spark: SparkSession, tables_dir: str, client_name: str | None = None,
                       symptom: str = "dor_de_cabeca") -> DataFrame:
+    """Run :func:`triagelake.operators.reports.symptom_vs_others` over the tables."""
     gold = read_gold_sessions(spark, tables_dir)
     if client_name is None:
         return ops.symptom_vs_others_busiest(gold, symptom)
@@ -128,6 +138,7 @@ FROM mentions
 
 
 def average_rating(spark: SparkSession, tables_dir: str, client_id: str | None = None) -> DataFrame:
+    """Run :func:`triagelake.operators.reports.average_rating` over the tables."""
     gold = read_gold_sessions(spark, tables_dir)
     if client_id is None:
         return ops.average_rating_busiest(gold)
@@ -141,6 +152,7 @@ WHERE client_id = {_BUSIEST_CLIENT_SQL} GROUP BY client_id
 
 
 def contact_breakdown(spark: SparkSession, tables_dir: str, client_id: str | None = None) -> DataFrame:
+    """Run :func:`triagelake.operators.reports.contact_breakdown` over the tables."""
     gold = read_gold_sessions(spark, tables_dir)
     if client_id is None:
         return ops.contact_breakdown_busiest(gold)
@@ -157,6 +169,7 @@ GROUP BY client_id, client_name
 
 
 def handoff_breakdown(spark: SparkSession, tables_dir: str, client_id: str | None = None) -> DataFrame:
+    """Run :func:`triagelake.operators.reports.handoff_breakdown` over the tables."""
     gold = read_gold_sessions(spark, tables_dir)
     if client_id is None:
         return ops.handoff_breakdown_busiest(gold)

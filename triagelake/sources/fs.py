@@ -13,6 +13,7 @@ def _fs(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists."""
     fs, jpath, _ = _fs(spark, path)
     return bool(fs.exists(jpath))
 
@@ -44,6 +45,7 @@ def write_text(spark: SparkSession, path: str, text: str, overwrite: bool = Fals
 
 
 def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
     fs, jpath, jvm = _fs(spark, path)
     stream = fs.open(jpath)
     try:

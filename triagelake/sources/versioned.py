@@ -55,6 +55,7 @@ def current_version_path(spark: SparkSession, root: str) -> str | None:
 
 
 def read_current(spark: SparkSession, root: str, schema=None) -> DataFrame:
+    """The newest committed version of a table."""
     path = current_version_path(spark, root)
     if path is None:
         raise FileNotFoundError(f"no committed version under {root}")

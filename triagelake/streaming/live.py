@@ -106,6 +106,7 @@ def start_top_clients(spark: SparkSession, gold_stream: DataFrame, root: str, ch
 
 
 def read_top_clients(spark: SparkSession, root: str) -> DataFrame:
+    """The newest published ranking, busiest first."""
     return read_result(spark, root, TOP_CLIENTS_SCHEMA).orderBy(
         F.desc("qtd_atendimentos"), F.asc_nulls_first("client_id"), F.asc_nulls_first("client_name"))
 
@@ -116,6 +117,7 @@ CHANNEL_COUNTS_SCHEMA = T.StructType([
 
 def start_channel_counts(spark: SparkSession, gold_stream: DataFrame, root: str, checkpoint: str,
                          trigger: dict | None = None) -> StreamingQuery:
+    """Running session counts per exact channel over all gold files seen."""
     counts = gold_stream.groupBy("channel").agg(F.count(F.lit(1)).alias("qtd"))
     return publish_complete(spark, counts, root, checkpoint, "channel_counts_live", trigger)
 
@@ -127,6 +129,7 @@ CLIENT_RATINGS_SCHEMA = T.StructType([
 
 def start_client_ratings(spark: SparkSession, gold_stream: DataFrame, root: str, checkpoint: str,
                          trigger: dict | None = None) -> StreamingQuery:
+    """Running count and mean of non-null ratings per client_id over all gold files seen."""
     ratings = gold_stream.groupBy("client_id").agg(
         F.count("nota_usuario").alias("rated"), F.avg("nota_usuario").cast("double").alias("nota_media"))
     return publish_complete(spark, ratings, root, checkpoint, "client_ratings_live", trigger)
@@ -310,4 +313,5 @@ def run_reports(view: DataFrame, client_id: str | None = None, client_name: str
 
 
 def mirror_paths(run_dir: str) -> tuple[str, str]:
+    """Mirror folder and checkpoint folder of a run folder."""
     return posixpath.join(run_dir, "mirror"), posixpath.join(run_dir, "_checkpoints", "mirror")

@@ -19,6 +19,7 @@ CLIENT_DIRECTORY = "client_directory"
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """The path of a named table in a tables directory."""
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
@@ -38,10 +39,12 @@ def read_gold_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_landed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landed extraction files, read through their declared schema."""
     return spark.read.schema(LANDED_FILE_SCHEMA).parquet(table_path(tables_dir, LANDED_FILES))
 
 
 def read_client_directory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The client directory with its stored schema."""
     return read_table(spark, tables_dir, CLIENT_DIRECTORY)
 
 

@@ -18,6 +18,7 @@ PACKAGE_FOLDER = "triagelake"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
+    """The session's checkpoint directory, registering a private one only when none is set."""
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
