@@ -16,6 +16,7 @@ import hashlib
 import os
 import re
 from array import array
+from itertools import accumulate
 
 import numpy as np
 import sentencepiece
@@ -64,50 +65,48 @@ class Segmenter(dict):
     def reset(self) -> None:
         """Forget all lattices.  Node 0 starts every unit."""
         self.clear()
-        self.nodes = 1
-        #: For each edge: its node plus the summed probability up to it, where it comes from, and its piece.
+        #: The first edge of each node.
+        self.first = array("i", [0])
+        #: For each edge: the summed probability up to it, where it comes from, and its piece.
         self.upto, self.source, self.piece = array("d"), array("i"), array("i")
 
-    def _node(self, edges: list[tuple[float, int, int]], total: float) -> int:
-        summed, node = 0.0, self.nodes
-        for weight, source, piece in edges:
-            summed += weight / total
-            self.upto.append(node + summed)
-            self.source.append(source)
-            self.piece.append(piece)
-        self.upto[-1] = node + 1.0
-        self.nodes += 1
-        return node
+    def _node(self, weights: list[float], sources: list[int], pieces: list[int], total: float) -> int:
+        self.first.append(len(self.upto))
+        self.upto.extend([w / total for w in accumulate(weights)])
+        self.upto[-1] = 1.0
+        self.source.extend(sources)
+        self.piece.extend(pieces)
+        return len(self.first) - 1
 
     def __missing__(self, unit: str) -> int:
         find, n = self.vocabulary.get, len(unit)
-        ways, nodes = [1.0] + [0.0] * n, [0] * (n + 1)
-        edges: list[list] = [[] for _ in range(n + 1)]
+        # edges that end at each place, longest piece first, which is most often the one drawn
+        weights, sources, pieces = ([[] for _ in range(n + 1)] for _ in range(3))
+        way, node = 1.0, 0
         for i in range(n):
             if i:
-                total = ways[i] = sum([e[0] for e in edges[i]])
-                nodes[i] = self._node(edges[i], total)
-                edges[i] = []
-                if total < 1e-100:  # only the last few are still needed
-                    for k in range(max(0, i - self.reach), n + 1):
-                        ways[k] *= 1e100
-                        edges[k] = [(w * 1e100, s, p) for w, s, p in edges[k]] if edges[k] else edges[k]
-            way, node = ways[i], nodes[i]
-            single = find(unit[i])
-            if single is None:  # no piece for this character: one byte after another
-                values = unit[i].encode()
+                way = sum(weights[i])
+                node = self._node(weights[i], sources[i], pieces[i], way)
+                if way < 1e-100:  # keep very long units within the range of numbers
+                    way *= 1e100
+                    for k in range(i + 1, min(n, i + self.reach) + 1):
+                        weights[k] = [w * 1e100 for w in weights[k]]
+            if not find(unit[i]):  # no piece for this character: one byte after another
+                values, last = unit[i].encode(), node
                 for value in values[:-1]:
-                    node = self._node([(1.0, node, self.byte_ids[value])], 1.0)
-                edges[i + 1].append((way * 1e-6, node, self.byte_ids[values[-1]]))
-                node = nodes[i]
+                    last = self._node([1.0], [last], [self.byte_ids[value]], 1.0)
+                weights[i + 1].append(way * 1e-6)
+                sources[i + 1].append(last)
+                pieces[i + 1].append(self.byte_ids[values[-1]])
             for j in range(i + 1, n + 1):
-                part = unit[i:j]
-                known = find(part)
-                if known is not None:
-                    edges[j].append((way * known[1], node, known[0]))
-                elif part not in self.vocabulary:
+                known = find(unit[i:j], 0)
+                if known:
+                    weights[j].append(way * known[1])
+                    sources[j].append(node)
+                    pieces[j].append(known[0])
+                elif known == 0:  # no piece starts like this
                     break
-        last = self[unit] = self._node(edges[n], sum([e[0] for e in edges[n]]))
+        last = self[unit] = self._node(weights[n], sources[n], pieces[n], sum(weights[n]))
         return last
 
     def sample(self, text: str | None, key: int) -> np.ndarray:
@@ -117,13 +116,17 @@ class Segmenter(dict):
         if len(self.upto) > MAX_EDGES:
             self.reset()
         units = UNIT.findall(text)
-        node = np.fromiter(map(self.__getitem__, units), np.int64, len(units))
-        upto, source, piece = np.frombuffer(self.upto), np.frombuffer(self.source, np.int32), np.frombuffer(self.piece, np.int32)
+        node = np.fromiter(map(self.__getitem__, units), np.int32, len(units))
+        upto, source, piece, first = (np.frombuffer(x, x.typecode) for x in (self.upto, self.source, self.piece, self.first))
         unit, steps = np.arange(len(units)), []
         while len(unit):
-            edge = np.searchsorted(upto, node + _uniform(key, unit, len(steps)), side="right")
+            edge, draw = first[node], _uniform(key, unit, len(steps))
+            on = np.flatnonzero(upto[edge] <= draw)
+            while len(on):
+                edge[on] += 1
+                on = on[upto[edge[on]] <= draw[on]]
             steps.append((unit, piece[edge]))
-            node = source[edge].astype(np.int64)
+            node = source[edge]
             more = node > 0
             unit, node = unit[more], node[more]
         sizes = np.zeros(len(units), np.int64)
