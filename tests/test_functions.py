@@ -41,8 +41,10 @@ def test_shift_to_moscow_and_month(spark):
     ts = tf.parse_instant(F.col("v"))
     assert one(spark, tf.shift_timezone(ts), "2024-01-31T22:30:00Z") == dt.datetime(2024, 2, 1, 1, 30)
     assert one(spark, tf.month_bucket(tf.shift_timezone(ts)), "2024-01-31T22:30:00Z") == "2024-02"
-    # Moscow was UTC+4 in 2012
-    assert one(spark, tf.shift_timezone(ts), "2012-01-31T22:30:00Z") == dt.datetime(2012, 2, 1, 2, 30)
+    # three hours at any time, though Moscow itself was at UTC+4 in 2012
+    assert one(spark, tf.shift_timezone(ts), "2012-01-31T22:30:00Z") == dt.datetime(2012, 2, 1, 1, 30)
+    assert one(spark, tf.shift_timezone(ts, "Europe/Moscow"), "2012-01-31T22:30:00Z") == dt.datetime(2012, 2, 1, 2, 30)
+    assert one(spark, ts, "2024-01-31T22:30:00+03") == dt.datetime(2024, 1, 31, 19, 30)
 
 
 def test_time_of_day_trims_trailing_zeros(spark):

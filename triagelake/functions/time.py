@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from triagelake.schemas import CURATED_ZONE
 
 # ISO 8601 date-time with an optional fraction (up to nanoseconds) and a
-# mandatory 'Z' or numeric offset: '+00:00' style first, then '+0000' style.
+# mandatory 'Z' or numeric offset: '+00:00' style first, then '+0000' and '+00'.
 ISO_INSTANT_FORMATS = (
     "yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]XXX",
     "yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]XX",
+    "yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]X",
 )
 
 _EPOCH_NTZ = "1970-01-01 00:00:00"

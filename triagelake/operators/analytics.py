@@ -140,17 +140,19 @@ def top_users_per_client(gold: DataFrame, k: int = 3) -> DataFrame:
 def latest_session_per_client(gold: DataFrame) -> DataFrame:
     """Per client_id, the session with the greatest time, ties by smallest mongo_id (null first).
 
-    A ``min`` over an ordering struct: a partial aggregate, safe for a client
-    holding a large share of the rows.
+    The greatest time per client is a small hash aggregate; only the sessions that have it are
+    then compared by id.
     """
+    newest = (gold.groupBy(F.col("client_id").alias("newest_client"))
+                  .agg(F.max("created_at_utc").alias("newest")))
     best = F.min(F.struct(
-        (-F.unix_micros("created_at_utc")).alias("neg_ts"),
         F.col("mongo_id").isNotNull().alias("has_id"),
         F.col("mongo_id").alias("mongo_id"),
         F.col("name").alias("name"),
         F.col("created_at_utc").alias("created_at_utc"),
     )).alias("best")
-    return (gold.where(F.col("created_at_utc").isNotNull())
+    return (gold.join(newest, F.col("client_id").eqNullSafe(F.col("newest_client"))
+                      & (F.col("created_at_utc") == F.col("newest")))
                 .groupBy("client_id").agg(best)
                 .select("client_id", "best.mongo_id", "best.name", "best.created_at_utc"))
 

@@ -78,10 +78,9 @@ def user_name_variants(docs: DataFrame) -> DataFrame:
     """
     pairs = (docs.where(F.col("user_ID").isNotNull() & F.col("name").isNotNull())
                  .select("user_ID", "name").distinct())
-    multi = (pairs.groupBy("user_ID")
-                  .agg(F.count(_one()).alias("raw_variants"), F.collect_list("name").alias("names"))
+    multi = (pairs.groupBy("user_ID").agg(F.count(_one()).alias("raw_variants"))
                   .where(F.col("raw_variants") >= 2))
-    return (multi.select("user_ID", "raw_variants", F.explode("names").alias("name"))
+    return (pairs.join(multi, "user_ID")
                  .withColumn("normalized", normalize_name(F.col("name")))
                  .groupBy("user_ID", "raw_variants")
                  .agg(F.countDistinct("normalized").alias("normalized_variants")))

@@ -82,12 +82,12 @@ def land_extract(docs: DataFrame, landing_root: str) -> str:
 def landing_mark(spark: SparkSession, landing_root: str) -> int | None:
     """The greatest creation instant over this pipeline's own landing, from the folders' marks.
 
-    A folder without a mark (a stop right after its data was written) is
-    measured from its documents.
+    An extract whose write never finished doesn't count: its documents are extracted again.
+    One that was written but has no mark yet is measured from its documents.
     """
     best = None
     for folder in fs.list_dirs(spark, landing_root):
-        if not posixpath.basename(folder).startswith("extract="):
+        if not posixpath.basename(folder).startswith("extract=") or not fs.exists(spark, posixpath.join(folder, "_SUCCESS")):
             continue
         marker = posixpath.join(folder, MARK_FILE)
         if fs.exists(spark, marker):

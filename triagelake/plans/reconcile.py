@@ -45,13 +45,13 @@ def skipped_by_mark(gold: DataFrame, source: DataFrame, landed_files: DataFrame)
     and the landed documents' ids (each side shuffled once on the id).
     Returns mongo_id, created_at and inserted_at, one row per id.
     """
-    mark = gold.agg(F.max(unshift_timezone("created_at_utc")).alias("m")).first()["m"]
+    mark = gold.agg(F.unix_micros(F.max(unshift_timezone("created_at_utc"))).alias("m")).first()["m"]
     if mark is None:
         return source.select(object_id().alias("mongo_id"), created_instant().alias("created_at"),
                              insert_time_from_object_id(object_id()).alias("inserted_at")).where(F.lit(False))
     candidates = (source.select(object_id().alias("mongo_id"), created_instant().alias("created_at"))
                         .where(F.col("mongo_id").isNotNull() & F.col("created_at").isNotNull()
-                               & (F.col("created_at") <= F.lit(mark)))
+                               & (F.col("created_at") <= F.timestamp_micros(F.lit(mark))))
                         .groupBy("mongo_id").agg(F.min("created_at").alias("created_at")))
     published = gold.select("mongo_id").where(F.col("mongo_id").isNotNull())
     landed = (landed_documents(landed_files, once_per_file=False)

@@ -70,4 +70,4 @@ KNOWN_VALUES = {
 }
 
 # Curated creation times are shown on the wall clock of this zone (UTC+3).
-CURATED_ZONE = "Europe/Moscow"
+CURATED_ZONE = "+03:00"

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -60,12 +60,39 @@ def distinct_landed_files(landed: DataFrame) -> DataFrame:
     return once.unionByName(copies)
 
 
+def json_elements(body: Column) -> Column:
+    """The elements of a body that is one JSON array and nothing else; null for any other body.
+
+    The body is parsed inside brackets of its own, so text after the array makes it invalid.
+    """
+    outer = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]"))).cast("array<variant>")
+    only = F.when(F.size(outer) == 1, F.get(outer, 0))
+    return F.when(F.schema_of_variant(only).startswith("ARRAY"), only.cast("array<variant>"))
+
+
+def _document(element: Column) -> Column:
+    """A JSON element as a document; text fields that hold another type are null, and so is all of a non-object."""
+    typed = F.from_json(F.to_json(element), DOCUMENT_SCHEMA)
+
+    def text(value: Column, path: str) -> Column:
+        return F.when(F.schema_of_variant(F.try_variant_get(element, path, "variant")) == "STRING", value)
+
+    fields = []
+    for field in DOCUMENT_SCHEMA:
+        value = typed.getField(field.name)
+        if isinstance(field.dataType, T.StringType):
+            value = text(value, f"$.{field.name}")
+        elif isinstance(field.dataType, T.StructType):
+            inner = [text(value.getField(f.name), f"$.{field.name}['{f.name}']").alias(f.name) for f in field.dataType]
+            value = F.when(value.isNotNull(), F.struct(*inner))
+        fields.append(value.alias(field.name))
+    return F.struct(*fields)
+
+
 def with_parsed_bodies(landed: DataFrame) -> DataFrame:
-    """Add the parsed documents of each body (declared schema, one parse per body)."""
-    body = F.col("body")
-    docs = F.from_json(body, T.ArrayType(DOCUMENT_SCHEMA, True))
-    is_array = F.ltrim(body).startswith("[") & docs.isNotNull()
-    return landed.withColumn(PARSED_DOCS, F.when(is_array, docs))
+    """Add the parsed documents of each body, read with the declared schema."""
+    elements = landed.withColumn(PARSED_DOCS, json_elements(F.col("body")))
+    return elements.withColumn(PARSED_DOCS, F.transform(PARSED_DOCS, _document))
 
 
 def parse_landed_files(landed: DataFrame) -> DataFrame:
@@ -104,11 +131,11 @@ def invalid_landed_files(landed: DataFrame) -> DataFrame:
 def landed_file_inventory(landed: DataFrame) -> DataFrame:
     """Per UTC landing day: distinct files, unreadable files, empty files and documents.
 
-    Each body is measured where it is read (``json_array_length`` validates
-    the array without building documents); only the small per-file summaries
+    Each body is measured where it is read, without building documents; only the small per-file summaries
     are de-duplicated by file name and shuffled.
     """
-    n_docs = F.when(F.ltrim(F.col("body")).startswith("["), F.json_array_length("body"))
+    elements = json_elements(F.col("body"))
+    n_docs = F.when(elements.isNotNull(), F.size(elements))
     files = (landed.select("file_name", "landed_at", n_docs.alias("n"))
                    .dropDuplicates(["file_name"]))
     return (files.groupBy(utc_date("landed_at").alias("day"))

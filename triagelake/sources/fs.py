@@ -18,6 +18,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def is_dir(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder."""
+    fs, jpath, _ = _fs(spark, path)
+    return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory())
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Full paths of the sub-folders of ``path``, sorted; empty when it does not exist."""
     fs, jpath, _ = _fs(spark, path)

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from triagelake.sources import fs
+from triagelake.tables import table_path
+
 
 def stream_parquet_source(spark: SparkSession, path: str, schema: StructType,
                           glob: str | None = None, max_files: int | None = None) -> DataFrame:
@@ -25,9 +26,9 @@ def stream_parquet_source(spark: SparkSession, path: str, schema: StructType,
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str, schema: StructType,
                  max_files: int | None = None) -> DataFrame:
-    """A table of a tables directory as a stream of its files."""
-    table = os.path.join(tables_dir, f"{name}.parquet")
-    if os.path.isdir(table):
+    """A table of a tables directory, a file or a folder on any file system, as a stream of its files."""
+    table = table_path(tables_dir, name)
+    if fs.is_dir(spark, table):
         return stream_parquet_source(spark, table, schema, max_files=max_files)
     return stream_parquet_source(spark, tables_dir, schema, glob=f"{name}.parquet", max_files=max_files)
 
