@@ -6,8 +6,9 @@ its due probability.  Draws depend on the row's key and the place in the text al
 every run and every retry gives the same pieces.
 
 No piece holds a blank after another character, so a text falls into units, a word with the
-blanks before it, whose lattices are built once and kept.  Characters that no piece covers are
-written as bytes.  Nothing is normalised, so decoding is exact.
+blanks before it.  The lattices of all different units of some documents are built together, one
+byte further at a time.  Characters that no piece covers are written as bytes.  Nothing is
+normalised, so decoding is exact.
 """
 
 from __future__ import annotations
@@ -15,8 +16,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
-from array import array
-from itertools import accumulate
+from itertools import count, pairwise
 
 import numpy as np
 import sentencepiece
@@ -25,9 +25,11 @@ from pyspark.sql import functions as F
 
 from triagelake.llm.text import map_texts
 
-UNIT = re.compile(r" *[^ \n]+| +|\n")
-#: Lattice edges that a task keeps before it starts afresh.
-MAX_EDGES = 6_000_000
+UNIT = re.compile(rb" *[^ \n]+| +|\n")
+#: Bytes of text whose lattices are built together; a longer document stands alone.
+TOGETHER = 2_000_000
+#: Weight of a character written as bytes, below that of any piece.
+AS_BYTES = 1e-5
 MODEL_FILE = "piece_bpe_32k.model"
 
 
@@ -36,14 +38,12 @@ def model_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], MODEL_FILE)
 
 
-class Segmenter(dict):
-    """Maps a unit to the last node of its lattice, which is built when first asked for."""
+class Segmenter:
+    """Samples segmentations of texts, given as UTF-8, by the vocabulary of a model."""
 
     def __init__(self, model: bytes):
-        super().__init__()
         pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
-        self.bytes_of: list[bytes] = [b""] * len(pieces)
-        self.byte_ids, self.vocabulary = {}, {}
+        self.bytes_of, self.byte_ids, ids = [b""] * len(pieces), np.zeros(256, np.int32), {}
         for i in range(len(pieces)):
             piece = pieces.id_to_piece(i)
             if pieces.is_byte(i):
@@ -54,97 +54,120 @@ class Segmenter(dict):
                 if "\n" in piece or " " in piece.lstrip(" "):
                     raise ValueError(f"piece {i} goes over the end of a word")
                 self.bytes_of[i] = piece.encode()
-                # pieces are listed by falling frequency, which follows Zipf's law
-                self.vocabulary[piece] = (i, 1 / (i + 10))
-        for piece in list(self.vocabulary):
-            for n in range(1, len(piece)):
-                self.vocabulary.setdefault(piece[:n], None)
-        self.reach = max(map(len, self.vocabulary))
-        self.reset()
-
-    def reset(self) -> None:
-        """Forget all lattices.  Node 0 starts every unit."""
-        self.clear()
-        #: The first edge of each node.
-        self.first = array("i", [0])
-        #: For each edge: the summed probability up to it, where it comes from, and its piece.
-        self.upto, self.source, self.piece = array("d"), array("i"), array("i")
-
-    def _node(self, weights: list[float], sources: list[int], pieces: list[int], total: float) -> int:
-        self.first.append(len(self.upto))
-        self.upto.extend([w / total for w in accumulate(weights)])
-        self.upto[-1] = 1.0
-        self.source.extend(sources)
-        self.piece.extend(pieces)
-        return len(self.first) - 1
-
-    def __missing__(self, unit: str) -> int:
-        find, n = self.vocabulary.get, len(unit)
-        # edges that end at each place, longest piece first, which is most often the one drawn
-        weights, sources, pieces = ([[] for _ in range(n + 1)] for _ in range(3))
-        way, node = 1.0, 0
-        for i in range(n):
-            if i:
-                way = sum(weights[i])
-                node = self._node(weights[i], sources[i], pieces[i], way)
-                if way < 1e-100:  # keep very long units within the range of numbers
-                    way *= 1e100
-                    for k in range(i + 1, min(n, i + self.reach) + 1):
-                        weights[k] = [w * 1e100 for w in weights[k]]
-            if not find(unit[i]):  # no piece for this character: one byte after another
-                values, last = unit[i].encode(), node
-                for value in values[:-1]:
-                    last = self._node([1.0], [last], [self.byte_ids[value]], 1.0)
-                weights[i + 1].append(way * 1e-6)
-                sources[i + 1].append(last)
-                pieces[i + 1].append(self.byte_ids[values[-1]])
-            for j in range(i + 1, n + 1):
-                known = find(unit[i:j], 0)
-                if known:
-                    weights[j].append(way * known[1])
-                    sources[j].append(node)
-                    pieces[j].append(known[0])
-                elif known == 0:  # no piece starts like this
-                    break
-        last = self[unit] = self._node(weights[n], sources[n], pieces[n], sum(weights[n]))
-        return last
-
-    def sample(self, text: str | None, key: int) -> np.ndarray:
-        """The ids of one segmentation, drawn by ``key``."""
-        if not text:
-            return np.zeros(0, np.int32)
-        if len(self.upto) > MAX_EDGES:
-            self.reset()
-        units = UNIT.findall(text)
-        node = np.fromiter(map(self.__getitem__, units), np.int32, len(units))
-        upto, source, piece, first = (np.frombuffer(x, x.typecode) for x in (self.upto, self.source, self.piece, self.first))
-        unit, steps = np.arange(len(units)), []
+                ids[self.bytes_of[i]] = i
+        # a state for each beginning of a piece; those that go on come first and have a row of next states
+        going_on = sorted({piece[:n] for piece in ids for n in range(len(piece))})
+        states = {piece: k for k, piece in enumerate(dict.fromkeys([*going_on, *ids]))}
+        self.next_state = np.full((len(going_on), 256), -1, np.int32)
+        self.piece_of = np.array([ids.get(piece, -1) for piece in states], np.int32)
+        for piece, k in states.items():
+            if piece:
+                self.next_state[states[piece[:-1]], piece[-1]] = k
+        self.reach = max(map(len, ids))
+
+    def _edges(self, data: np.ndarray, left: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Where each lattice edge starts, its length, piece and weight.
+
+        ``left`` counts the bytes from each place to its unit's end, and ``first`` marks where units start.
+        """
+        starts = first | (data & 0xC0 != 0x80)
+        character = np.cumsum(starts) - 1
+        size, covered = np.bincount(character), np.zeros(character[-1] + 1, bool)
+        at, state, found = np.arange(len(data)), np.zeros(len(data), np.int32), []
+        for length in count(1):
+            state = self.next_state[state, data[at + length - 1]]
+            at, state = at[state >= 0], state[state >= 0]
+            piece = self.piece_of[state]
+            whole = piece >= 0
+            found.append((at[whole], np.full(whole.sum(), length), piece[whole]))
+            inside = character[found[-1][0]]
+            covered[inside[size[inside] == length]] = True
+            more = (state < len(self.next_state)) & (left[at] > length)
+            at, state = at[more], state[more]
+            if not len(at):
+                break
+        at, length, piece = map(np.concatenate, zip(*found, strict=True))
+        # pieces are listed by falling frequency, which follows Zipf's law
+        single = np.flatnonzero(~covered[character])
+        return (np.concatenate([at, single]), np.concatenate([length, np.ones(len(single), np.int64)]),
+                np.concatenate([piece, self.byte_ids[data[single]]]),
+                np.concatenate([1 / (piece + 10), np.where(starts[single], AS_BYTES, 1.0)]))
+
+    def _lattices(self, units: list[bytes]) -> tuple[np.ndarray, ...]:
+        """The last node of each unit's lattice, each node's first edge, and each edge's share, source and piece.
+
+        ``units`` come longest first.  Node 0 starts every unit; then come the nodes after the
+        first byte of each unit, after the second byte, and so on.  The share of an edge is its
+        probability among those that end at the same node.
+        """
+        sizes = np.fromiter(map(len, units), np.int64, len(units))
+        data, unit = np.frombuffer(b"".join(units), np.uint8), np.repeat(np.arange(len(units)), sizes)
+        place = np.arange(len(data)) - (np.cumsum(sizes) - sizes)[unit]
+        going_on = np.bincount(place)
+        base = np.concatenate([[1], 1 + np.cumsum(going_on)])
+        node = base[place] + unit
+        at, length, piece, weight = self._edges(data, sizes[unit] - place, place == 0)
+        target, source = node[at + length - 1], np.where(place[at] > 0, node[at - 1], 0)
+        # the longest piece first, which is most often the one drawn
+        order = np.argsort(target * (self.reach + 1) - length, kind="stable")
+        target, source, piece, weight = target[order], source[order], piece[order], weight[order]
+        ways, share = np.zeros(len(data) + 1), np.empty(len(target))
+        ways[0] = 1.0
+        for k, (a, b) in enumerate(pairwise(np.searchsorted(target, base).tolist())):
+            to, way = target[a:b] - base[k], ways[source[a:b]] * weight[a:b]
+            total = np.bincount(to, way, going_on[k])
+            share[a:b], ways[base[k]:base[k + 1]] = way / total[to], total
+            if k >= self.reach and k % 8 == 0:  # keep very long units within the range of numbers
+                recent = base[k - self.reach + 1:k + 1, None] + np.arange(going_on[k])
+                ways[recent] /= ways[recent].max(axis=0)
+        share[np.flatnonzero(np.diff(target, append=-1))] = 2.0  # the last edge takes what is left
+        return base[sizes - 1] + np.arange(len(units)), np.searchsorted(target, np.arange(len(data) + 1)), share, source, piece
+
+    def _sample(self, texts: list[bytes], keys: list[int]) -> list[np.ndarray]:
+        split = list(map(UNIT.findall, texts))
+        numbers = np.fromiter(map(len, split), np.int64, len(split))
+        units = [u for x in split for u in x]
+        if not units:
+            return [np.zeros(0, np.int32)] * len(texts)
+        different = sorted(set(units), key=len, reverse=True)
+        index = dict(zip(different, range(len(different)), strict=True))
+        last, first, share, source, piece = self._lattices(different)
+        node = last[np.fromiter(map(index.__getitem__, units), np.int64, len(units))]
+        place = np.arange(len(units)) - np.repeat(np.cumsum(numbers) - numbers, numbers)
+        key = np.repeat(np.array([k % (1 << 64) for k in keys], np.uint64), numbers)
+        unit, steps, sizes = np.arange(len(units)), [], np.zeros(len(units), np.int64)
         while len(unit):
-            edge, draw = first[node], _uniform(key, unit, len(steps))
-            on = np.flatnonzero(upto[edge] <= draw)
+            edge, draw = first[node], _uniform(key[unit], place[unit], len(steps))
+            on = np.flatnonzero(share[edge] <= draw)
             while len(on):
+                draw[on] -= share[edge[on]]
                 edge[on] += 1
-                on = on[upto[edge[on]] <= draw[on]]
+                on = on[share[edge[on]] <= draw[on]]
             steps.append((unit, piece[edge]))
-            node = source[edge]
-            more = node > 0
-            unit, node = unit[more], node[more]
-        sizes = np.zeros(len(units), np.int64)
-        for unit, _ in steps:
             sizes[unit] += 1
-        ends, ids = np.cumsum(sizes) - 1, np.empty(sizes.sum(), np.int32)
-        for back, (unit, drawn) in enumerate(steps):
+            node = source[edge]
+            unit, node = unit[node > 0], node[node > 0]
+        ends = np.cumsum(sizes)
+        ids = np.empty(ends[-1], np.int32)
+        for back, (unit, drawn) in enumerate(steps, 1):
             ids[ends[unit] - back] = drawn
-        return ids
+        return np.split(ids, np.concatenate([[0], ends])[np.cumsum(numbers)[:-1]])
+
+    def sample(self, texts: list[bytes | None], keys: list[int]) -> list[np.ndarray]:
+        """For each text the ids of one segmentation, drawn by its key; none for a null."""
+        texts = [t or b"" for t in texts]
+        group = np.cumsum([len(t) for t in texts]) // TOGETHER
+        cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(texts)]
+        return [ids for a, b in pairwise(cuts) for ids in self._sample(texts[a:b], keys[a:b])]
 
-    def decode(self, ids: np.ndarray) -> str:
+    def decode(self, ids: np.ndarray) -> bytes:
         """The text of a segmentation."""
-        return b"".join(map(self.bytes_of.__getitem__, ids.tolist())).decode()
+        return b"".join(map(self.bytes_of.__getitem__, ids.tolist()))
 
 
-def _uniform(key: int, unit: np.ndarray, step: int) -> np.ndarray:
+def _uniform(key: np.ndarray, unit: np.ndarray, step: int) -> np.ndarray:
     """Numbers from 0 to below 1 that depend on the row, the unit and the step alone."""
-    x = unit.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64((key + step * 0xD1B54A32D192ED03) % (1 << 64))
+    x = unit.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + key + np.uint64(step * 0xD1B54A32D192ED03 % (1 << 64))
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
     return ((x ^ (x >> np.uint64(31))) >> np.uint64(14)) * 2.0**-50
@@ -168,13 +191,13 @@ def segment(docs: DataFrame, model: str, keep: list[Column | str], seed: int = 0
         if id(content) not in _open:
             _open[id(content)] = Segmenter(content.value)
         segmenter = _open[id(content)]
-        ids = [segmenter.sample(r["text"], r["key"]) for r in rows]
+        ids = segmenter.sample([r["text"] for r in rows], [r["key"] for r in rows])
         if not digest:
             return [[len(x) for x in ids], ids]
         return [[len(x) for x in ids], [hashlib.sha256(x.astype("<i4").tobytes()).hexdigest() for x in ids],
-                [segmenter.decode(x) == (r["text"] or "") for x, r in zip(ids, rows, strict=True)]]
+                [segmenter.decode(x) == (r["text"] or b"") for x, r in zip(ids, rows, strict=True)]]
 
     kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(*keep).schema)
     key = F.xxhash64(F.lit(seed), F.coalesce(F.col("doc_id").cast("string"), F.lit("none")))
-    return map_texts(docs, keep, F.struct("text", key.alias("key")), f"{kept}, n_pieces long, " + (
+    return map_texts(docs, keep, F.struct(F.col("text").cast("binary").alias("text"), key.alias("key")), f"{kept}, n_pieces long, " + (
         "pieces_sha256 string, lossless boolean" if digest else "pieces array<int>"), measure)
