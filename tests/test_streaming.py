@@ -96,16 +96,6 @@ def test_document_dedup_restart_emits_no_id_twice(spark, odd, scratch_dir):
     assert len(ids) == len(set(ids)) == len({brute.oid(d) for d in brute.table(odd, "chat_sessions")})
 
 
-def test_bounded_document_dedup(spark, odd, scratch_dir):
-    folder, out, ckpt = (os.path.join(scratch_dir, p) for p in ("in", "out", "ckpt"))
-    add = stage(odd, "chat_sessions", folder, 3)
-    run_twice(lambda: live.start_document_dedup(stream_parquet_source(spark, folder, DOCUMENT_SCHEMA), out, ckpt,
-                                                within="400 days"), add)
-    ids = [r[0] for r in spark.read.schema(DOCUMENT_SCHEMA).parquet(out)
-           .select(F.col("_id").getField("$oid")).collect()]
-    assert len(ids) == len(set(ids)) == len({brute.oid(d) for d in brute.table(odd, "chat_sessions")})
-
-
 def test_quality_monitor_equals_batch(spark, odd, scratch_dir):
     folder, root, ckpt = (os.path.join(scratch_dir, p) for p in ("in", "out", "ckpt"))
     add = stage(odd, "chat_sessions", folder, 2)

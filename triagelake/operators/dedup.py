@@ -43,27 +43,3 @@ def deduplicate(df: DataFrame, keys: Sequence[Column | str],
 def deduplicate_any(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key, any one of its rows (``dropDuplicates``: a partial ``first`` aggregate)."""
     return df.dropDuplicates(list(keys))
-
-
-def deduplicate_rare(df: DataFrame, key: str, order_by: Sequence[Column | str] | None = None) -> DataFrame:
-    """:func:`deduplicate` on one key column, for data where repeated keys are rare.
-
-    Only keys are shuffled to find the repeated ones.  When that set passes
-    the broadcast size check, rows with a unique key stay where they are
-    (a map-side anti-join) and only rows of repeated keys, plus rows with a
-    null key, go through :func:`deduplicate`.  Otherwise the whole frame
-    does.  The result is the same either way.
-    """
-    from triagelake.operators.joins import fits_broadcast
-    from triagelake.workspace import checkpoint_root
-    checkpoint_root(df.sparkSession)  # make sure a checkpoint folder is configured
-    # The repeated keys are computed once and checkpointed: both the size check
-    # and the broadcast read that small result instead of scanning the keys again.
-    repeated = (df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
-                  .where(F.col("__n") > 1).select(key).checkpoint(eager=True))
-    if not fits_broadcast(repeated):
-        return deduplicate(df, [key], order_by)
-    marked = F.broadcast(repeated)
-    once = df.where(F.col(key).isNotNull()).join(marked, key, "left_anti").select(*df.columns)
-    rest = df.where(F.col(key).isNull()).unionByName(df.join(marked, key, "left_semi").select(*df.columns))
-    return once.unionByName(deduplicate(rest, [key], order_by))

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from triagelake.functions.time import month_bucket
-from triagelake.operators.dedup import deduplicate_rare
+from triagelake.operators.dedup import deduplicate
 from triagelake.operators.joins import sized_broadcast
 from triagelake.operators.refine import object_id
 from triagelake.schemas import GOLD_COLUMNS
+from triagelake.workspace import write_and_read
 
 
 def _one():
@@ -21,8 +22,9 @@ def not_yet_published(candidates: DataFrame, gold: DataFrame) -> DataFrame:
     """One curated row per non-null mongo_id of ``candidates`` that gold does not hold yet.
 
     Candidates (a delta) are reduced to one row per id: the smallest whole
-    row, so the choice does not depend on partitioning.  Gold is then read
-    only where the delta's ids can be.
+    row, so the choice does not depend on partitioning, and written once, since
+    every later step reads them.  Gold is then read only where the delta's ids
+    can be.
 
     * Its id column is filtered to the delta's id range.  The filter is exact,
       because equal ids lie in any range holding one of them.  Ids begin with
@@ -35,7 +37,7 @@ def not_yet_published(candidates: DataFrame, gold: DataFrame) -> DataFrame:
     delta.  Past the broadcast bound, both sides are shuffled on mongo_id
     instead.
     """
-    fresh = deduplicate_rare(candidates.where(F.col("mongo_id").isNotNull()), "mongo_id")
+    fresh = write_and_read(deduplicate(candidates.where(F.col("mongo_id").isNotNull()), ["mongo_id"]), "candidate_sessions")
     ids = fresh.select("mongo_id")
     bounds = ids.agg(F.min("mongo_id").alias("lo"), F.max("mongo_id").alias("hi")).first()
     published = gold.select("mongo_id").where(F.col("mongo_id").isNotNull())
@@ -49,23 +51,17 @@ def upsert_by_id(gold: DataFrame, incoming: DataFrame) -> DataFrame:
     """One row per non-null mongo_id of gold or incoming; incoming versions replace stored ones.
 
     Both sides are unioned with a priority and reduced per id by a ``min``
-    over (priority, whole row).  Only ids held more than once (incoming
-    revisions of stored sessions, and repeats) are shuffled whole when their
-    set is small enough to broadcast; other rows pass through.
+    over (priority, whole row).
     """
     tagged = (incoming.select(F.lit(0).alias("__src"), *GOLD_COLUMNS)
               .unionByName(gold.select(F.lit(1).alias("__src"), *GOLD_COLUMNS))
               .where(F.col("mongo_id").isNotNull()))
-    return deduplicate_rare(tagged, "mongo_id", order_by=["__src"]).select(*GOLD_COLUMNS)
+    return deduplicate(tagged, ["mongo_id"], order_by=["__src"]).select(*GOLD_COLUMNS)
 
 
 def compact(gold: DataFrame) -> DataFrame:
-    """One row per non-null mongo_id; rows without an id are kept once per distinct full row.
-
-    Only repeated ids are shuffled whole when their set is small enough to
-    broadcast (see :func:`deduplicate_rare`).
-    """
-    keyed = deduplicate_rare(gold.where(F.col("mongo_id").isNotNull()), "mongo_id")
+    """One row per non-null mongo_id; rows without an id are kept once per distinct full row."""
+    keyed = deduplicate(gold.where(F.col("mongo_id").isNotNull()), ["mongo_id"])
     unkeyed = gold.where(F.col("mongo_id").isNull()).distinct()
     return keyed.unionByName(unkeyed)
 

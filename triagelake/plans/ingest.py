@@ -37,7 +37,7 @@ from triagelake.sources.documents import (
 )
 from triagelake.sources import fs
 from triagelake.sources.sinks import parquet_append, parquet_overwrite, raw_json_sink
-from triagelake.tables import read_chat_sessions, read_gold_sessions, read_landed_files
+from triagelake.tables import GOLD_SESSIONS, read_chat_sessions, read_landed_files, table_path
 from triagelake.workspace import new_run_dir
 
 # Marker left in an extract folder once all its sessions are in gold.
@@ -191,9 +191,9 @@ def silver_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- gold
 
-def enforced_schema_scan(spark: SparkSession, path: str) -> DataFrame:
-    """Read a curated table through the gold schema: missing columns are null, extras dropped."""
-    return spark.read.schema(GOLD_SCHEMA).parquet(path)
+def enforced_schema_scan(spark: SparkSession, *paths: str) -> DataFrame:
+    """Read curated tables as one through the gold schema: missing columns are null, extras dropped."""
+    return spark.read.schema(GOLD_SCHEMA).parquet(*paths)
 
 
 def stage_gold(spark: SparkSession, history: DataFrame, gold_path: str) -> None:
@@ -201,20 +201,28 @@ def stage_gold(spark: SparkSession, history: DataFrame, gold_path: str) -> None:
     history.select(*GOLD_COLUMNS).write.mode("errorifexists").parquet(gold_path)
 
 
+def start_additions(spark: SparkSession, path: str) -> None:
+    """Start an empty gold table at ``path`` for sessions added to a history that stays as it is."""
+    stage_gold(spark, spark.createDataFrame([], GOLD_SCHEMA), path)
+
+
 def publish_append(spark: SparkSession, silver_path: str, gold_path: str) -> None:
     """Append the silver delta, read through the gold schema, to the gold history (no key check)."""
     parquet_append(enforced_schema_scan(spark, silver_path), gold_path)
 
 
 def gold_append_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Append the refined landed delta, through the gold schema, to a gold table staged from the history."""
+    """Append the refined landed delta, through the gold schema, to the gold history.
+
+    The delta is written beside the history, and both are read as one table.
+    """
     run = new_run_dir(spark, "gold_append_publish")
     gold_path = posixpath.join(run, "gold")
-    stage_gold(spark, read_gold_sessions(spark, tables_dir), gold_path)
+    start_additions(spark, gold_path)
     silver_path = posixpath.join(run, "silver")
     refine_to_silver(spark, landed_documents(read_landed_files(spark, tables_dir)), silver_path)
     publish_append(spark, silver_path, gold_path)
-    return enforced_schema_scan(spark, gold_path)
+    return enforced_schema_scan(spark, table_path(tables_dir, GOLD_SESSIONS), gold_path)
 
 
 # --------------------------------------------------------------------------- one ETL run
@@ -223,18 +231,24 @@ def gold_append_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
 class EtlPaths:
     """Folders one pipeline owns: its JSON landing, the silver table, the gold history,
     the quality reports, the record of landed files already processed, and per-run
-    staging of newly parsed landed documents."""
+    staging of newly parsed landed documents.  ``history`` is earlier gold that the
+    pipeline reads as part of gold but never writes."""
     landing: str
     silver: str
     gold: str
     reports: str
     processed: str
     staging: str
+    history: str | None = None
+
+    @property
+    def all_gold(self) -> list[str]:
+        return [self.gold] if self.history is None else [self.history, self.gold]
 
     @classmethod
-    def under(cls, root: str) -> "EtlPaths":
+    def under(cls, root: str, history: str | None = None) -> "EtlPaths":
         names = ("landing", "silver", "gold", "quality", "processed_files", "staging")
-        return cls(*(posixpath.join(root, p) for p in names))
+        return cls(*(posixpath.join(root, p) for p in names), history)
 
 
 # Landed files already refined and published, each with the greatest creation
@@ -316,15 +330,15 @@ def run_etl(spark: SparkSession, source: DataFrame, landed_files: DataFrame, pat
         candidates = candidates.unionByName(document_scan(spark, pending).select(*DOCUMENT_COLUMNS))
     silver = refine_to_silver(spark, candidates, paths.silver, posixpath.join(paths.reports, f"run={stamp}"))
 
-    gold = enforced_schema_scan(spark, paths.gold)
+    gold = enforced_schema_scan(spark, *paths.all_gold)
     parquet_append(not_yet_published(silver, gold), paths.gold)
     parquet_append(new_marks, paths.processed)
     _mark_published(spark, pending)
-    return enforced_schema_scan(spark, paths.gold)
+    return enforced_schema_scan(spark, *paths.all_gold)
 
 
 def etl_run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One ETL run over the given tables, publishing into a gold table staged from the history."""
-    paths = EtlPaths.under(new_run_dir(spark, "etl_run"))
-    stage_gold(spark, read_gold_sessions(spark, tables_dir), paths.gold)
+    """One ETL run over the given tables; new sessions are written beside the gold history."""
+    paths = EtlPaths.under(new_run_dir(spark, "etl_run"), table_path(tables_dir, GOLD_SESSIONS))
+    start_additions(spark, paths.gold)
     return run_etl(spark, read_chat_sessions(spark, tables_dir), read_landed_files(spark, tables_dir), paths)

@@ -10,14 +10,13 @@ from __future__ import annotations
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from triagelake.plans.ingest import stage_gold
+from triagelake.plans.ingest import start_additions
 from triagelake.schemas import DOCUMENT_SCHEMA, GOLD_SCHEMA, LANDED_FILE_SCHEMA
 from triagelake.streaming import live
 from triagelake.streaming.sinks import drain
 from triagelake.streaming.sources import stream_table
-from triagelake.tables import CHAT_SESSIONS, GOLD_SESSIONS, LANDED_FILES, read_gold_sessions
+from triagelake.tables import CHAT_SESSIONS, GOLD_SESSIONS, LANDED_FILES, table_path
 from triagelake.workspace import new_run_dir
 
 
@@ -113,17 +112,15 @@ def streaming_quality_monitor(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def streaming_gold_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stream the landed files into a gold table staged from the history; returns the rows added."""
+    """Stream the landed files' new sessions into a table beside the gold history; returns the rows added."""
     run, ckpt = _run(spark, "streaming_gold_load")
     gold_path = posixpath.join(run, "gold")
-    history = read_gold_sessions(spark, tables_dir)
-    stage_gold(spark, history, gold_path)
+    start_additions(spark, gold_path)
     landed = stream_table(spark, tables_dir, LANDED_FILES, LANDED_FILE_SCHEMA)
     drain(live.start_gold_load(spark, landed, gold_path, posixpath.join(run, "quarantine"), ckpt,
-                               quality_path=posixpath.join(run, "quality")))
-    gold = spark.read.schema(GOLD_SCHEMA).parquet(gold_path)
-    return gold.join(history.select("mongo_id").where(F.col("mongo_id").isNotNull()), "mongo_id",
-                     "left_anti").select(*GOLD_SCHEMA.names)
+                               quality_path=posixpath.join(run, "quality"),
+                               history_path=table_path(tables_dir, GOLD_SESSIONS)))
+    return spark.read.schema(GOLD_SCHEMA).parquet(gold_path)
 
 
 def live_view_reports(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from triagelake.operators import history
 from triagelake.operators.audits import null_columns
-from triagelake.operators.dedup import deduplicate, deduplicate_rare
+from triagelake.operators.dedup import deduplicate
 from triagelake.operators.refine import object_id, refine_documents
 from triagelake.plans.ingest import refined_landed
 from triagelake.schemas import GOLD_COLUMNS, GOLD_SCHEMA
@@ -95,7 +95,7 @@ def gold_backfill_from_source(spark: SparkSession, tables_dir: str) -> DataFrame
     """Rebuild a curated table from the whole export, one row per session id, in the gold schema."""
     root = posixpath.join(new_run_dir(spark, "gold_backfill_from_source"), "gold")
     refined = refine_documents(read_chat_sessions(spark, tables_dir))
-    versioned.replace(spark, deduplicate_rare(refined, "mongo_id"), root)
+    versioned.replace(spark, deduplicate(refined, ["mongo_id"]), root)
     return versioned.read_current(spark, root, GOLD_SCHEMA)
 
 
@@ -112,14 +112,9 @@ SELECT mongo_id, sum(c)::BIGINT AS copies, count(*) AS variants FROM v GROUP BY
 
 
 def deduplicate_sessions(spark: SparkSession, tables_dir: str, order_by=None) -> DataFrame:
-    """One raw document per ``_id.$oid``; the first by ``order_by`` when given.
-
-    Only documents whose id repeats are shuffled whole, when their ids fit a
-    broadcast (see :func:`deduplicate_rare`).
-    """
+    """One raw document per ``_id.$oid``; the first by ``order_by`` when given."""
     docs = read_chat_sessions(spark, tables_dir)
-    keyed = docs.withColumn("__oid", object_id())
-    return deduplicate_rare(keyed, "__oid", order_by).select(*docs.columns)
+    return deduplicate(docs, [object_id()], order_by)
 
 
 def quarantine_invalid_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

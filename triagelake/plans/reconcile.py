@@ -12,11 +12,11 @@ from triagelake.functions.time import insert_time_from_object_id, unshift_timezo
 from triagelake.operators import audits, history
 from triagelake.operators.history import not_yet_published
 from triagelake.operators.refine import created_instant, object_id, refine_documents
-from triagelake.plans.ingest import enforced_schema_scan, stage_gold
+from triagelake.plans.ingest import enforced_schema_scan, start_additions
 from triagelake.sources.documents import landed_documents
 from triagelake.sources.sinks import parquet_append
-from triagelake.tables import read_chat_sessions, read_gold_sessions, read_landed_files
-from triagelake.workspace import new_run_dir
+from triagelake.tables import GOLD_SESSIONS, read_chat_sessions, read_gold_sessions, read_landed_files, table_path
+from triagelake.workspace import new_run_dir, write_and_read
 
 
 def resume_marks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -73,16 +73,18 @@ def gold_gap_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     The skipped ids (see :func:`skipped_by_mark`) select their source
     documents, which are refined and appended once per id; the id check
-    against gold makes a rerun add nothing.
+    against gold makes a rerun add nothing.  The skipped ids are written once,
+    so landed bodies are parsed once, and the sessions are written beside the
+    gold history.
     """
     gold_path = posixpath.join(new_run_dir(spark, "gold_gap_backfill"), "gold")
-    stage_gold(spark, read_gold_sessions(spark, tables_dir), gold_path)
-    gold = enforced_schema_scan(spark, gold_path)
+    start_additions(spark, gold_path)
+    gold = read_gold_sessions(spark, tables_dir)
     source = read_chat_sessions(spark, tables_dir)
-    skipped = skipped_by_mark(gold, source, read_landed_files(spark, tables_dir)).select("mongo_id")
+    skipped = write_and_read(skipped_by_mark(gold, source, read_landed_files(spark, tables_dir)).select("mongo_id"), "skipped_sessions")
     documents = source.join(skipped, object_id() == F.col("mongo_id"), "left_semi")
     parquet_append(not_yet_published(refine_documents(documents), gold), gold_path)
-    return enforced_schema_scan(spark, gold_path)
+    return enforced_schema_scan(spark, table_path(tables_dir, GOLD_SESSIONS), gold_path)
 
 
 def gold_source_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:

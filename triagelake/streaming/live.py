@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from triagelake.functions.time import insert_time_from_object_id
 from triagelake.operators import reports
 from triagelake.operators.history import not_yet_published
 from triagelake.operators.refine import created_instant, object_id, refine_documents
@@ -184,23 +183,14 @@ def start_hourly_volume(spark: SparkSession, doc_stream: DataFrame, root: str, c
 # --------------------------------------------------------------------------- documents
 
 def start_document_dedup(doc_stream: DataFrame, path: str, checkpoint: str,
-                         trigger: dict | None = None, within: str | None = None) -> StreamingQuery:
+                         trigger: dict | None = None) -> StreamingQuery:
     """Pass each document id through once, dropping re-exported copies, into a Parquet sink.
 
-    By default the de-duplication state keeps one entry per id seen, so a
-    copy is dropped however late it comes.  With ``within`` (e.g. ``"30 days"``)
-    the state is bounded instead: ids are forgotten once the insert time in
-    the id is older than the newest one seen by more than ``within``, and
-    documents that arrive later than that are dropped as late.  The sink and
-    the checkpoint together make a restart emit no id twice.
+    The de-duplication state keeps one entry per id seen, so a copy is dropped
+    however late it comes.  The sink and the checkpoint together make a restart
+    emit no id twice.
     """
-    keyed = doc_stream.withColumn("__oid", object_id())
-    if within is None:
-        unique = keyed.dropDuplicates(["__oid"])
-    else:
-        unique = (keyed.withColumn("__inserted", insert_time_from_object_id(F.col("__oid")))
-                       .withWatermark("__inserted", within)
-                       .dropDuplicatesWithinWatermark(["__oid"]))
+    unique = doc_stream.withColumn("__oid", object_id()).dropDuplicates(["__oid"])
     return append_to_files(unique.select(*DOCUMENT_COLUMNS), path, checkpoint, "document_dedup", trigger)
 
 
@@ -213,7 +203,7 @@ def incremental_pipeline(spark: SparkSession, landed_stream: DataFrame, gold_pat
 
 def start_gold_load(spark: SparkSession, landed_stream: DataFrame, gold_path: str, quarantine_path: str,
                     checkpoint: str, trigger: dict | None = None,
-                    quality_path: str | None = None) -> StreamingQuery:
+                    quality_path: str | None = None, history_path: str | None = None) -> StreamingQuery:
     """Publish the sessions of newly landed files into the gold table, each session once.
 
     Every micro-batch parses its files, quarantines the unreadable ones,
@@ -223,15 +213,22 @@ def start_gold_load(spark: SparkSession, landed_stream: DataFrame, gold_path: st
     already published and adds nothing.  With ``quality_path``, the rows and
     null counts per curated column of what each batch published are observed
     during the append itself and added to that table, with the batch id.
+    ``history_path`` names earlier gold, whose ids count as published but which
+    is never written.  The quarantine has a folder per batch, which a replay of
+    the batch leaves as it is.
     """
+    published = [gold_path] if history_path is None else [history_path, gold_path]
+
     def publish(batch: DataFrame, batch_id: int) -> None:
         files = with_parsed_bodies(distinct_landed_files(batch).select("file_name", "landed_at", "body")).persist()
         try:
             invalid = files.where(F.col(PARSED_DOCS).isNull()).select("file_name", "landed_at")
-            parquet_append(invalid, quarantine_path)
+            quarantine = posixpath.join(quarantine_path, f"batch={batch_id}")
+            if not fs.exists(spark, posixpath.join(quarantine, "_SUCCESS")):
+                parquet_append(invalid, quarantine)
             docs = (files.select(F.explode(PARSED_DOCS).alias("d"))
                          .select(*[F.col("d").getField(c).alias(c) for c in DOCUMENT_COLUMNS]))
-            gold = spark.read.schema(GOLD_SCHEMA).parquet(gold_path)
+            gold = spark.read.schema(GOLD_SCHEMA).parquet(*published)
             fresh = not_yet_published(refine_documents(docs), gold)
             if quality_path is None:
                 parquet_append(fresh, gold_path)
