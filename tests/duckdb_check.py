@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("chat_sessions", "gold_sessions", "landed_files", "client_directory")
+TABLES = ("chat_sessions", "gold_sessions", "landed_files", "client_directory", "handoffs")
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

@@ -10,13 +10,16 @@ from __future__ import annotations
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from triagelake.plans.ingest import start_additions
+from triagelake.operators import reports
+from triagelake.plans.ingest import refined_landed, start_additions
 from triagelake.schemas import DOCUMENT_SCHEMA, GOLD_SCHEMA, LANDED_FILE_SCHEMA
+from triagelake.sources.sinks import parquet_append
 from triagelake.streaming import live
 from triagelake.streaming.sinks import drain
-from triagelake.streaming.sources import stream_table
-from triagelake.tables import CHAT_SESSIONS, GOLD_SESSIONS, LANDED_FILES, table_path
+from triagelake.streaming.sources import stream_parquet_source, stream_table
+from triagelake.tables import CHAT_SESSIONS, GOLD_SESSIONS, LANDED_FILES, read_gold_sessions, read_landed_files, table_path
 from triagelake.workspace import new_run_dir
 
 
@@ -142,3 +145,62 @@ def live_view_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     finally:
         query.stop()
     return spark.read.parquet(out)
+
+
+FOLLOW_UP_SQL = """
+SELECT mongo_id, client_id, user_ID, created_at_utc FROM gold_sessions
+WHERE diagnostic = 'covid' AND Teve_contato_com_alguem_de_covid AND NOT atendimento_humano
+"""
+
+
+def live_sql_report(spark: SparkSession, tables_dir: str, sql: str = FOLLOW_UP_SQL) -> DataFrame:
+    """Answer a SQL text over the streamed gold files, named ``gold_sessions`` in it.
+
+    By default it lists risky sessions that no human has followed up.  The answer is also the view
+    ``live_answer``.
+    """
+    run, ckpt = _run(spark, "live_sql_report")
+    drain(live.start_sql_answer(spark, _gold_stream(spark, tables_dir), GOLD_SESSIONS, sql, "live_answer",
+                                posixpath.join(run, "answer"), ckpt))
+    return spark.table("live_answer")
+
+
+LIVE_SQL_REPORT_SQL = """
+SELECT mongo_id, client_id, user_ID, created_at_utc AT TIME ZONE 'UTC' AS created_at_utc FROM gold_sessions
+WHERE diagnostic = 'covid' AND Teve_contato_com_alguem_de_covid AND NOT atendimento_humano
+"""
+
+
+def live_views_during_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sessions per client before and after a load, counted by live views that run all the while.
+
+    The views ``gold_live`` and ``client_counts_live`` follow the gold files and a folder beside
+    them, into which the landed sessions are appended.  The result comes from the live counts, which
+    must agree with the live copy.
+    """
+    run, ckpt = _run(spark, "live_views_during_load")
+    added, mirror, every = posixpath.join(run, "added"), posixpath.join(run, "mirror"), {"processingTime": "1 second"}
+    start_additions(spark, added)
+    growing = lambda: _gold_stream(spark, tables_dir).union(stream_parquet_source(spark, added, GOLD_SCHEMA))
+    views = [live.start_gold_mirror(growing(), mirror, posixpath.join(ckpt, "mirror"), every)]
+    out = posixpath.join(run, "moves")
+    try:
+        views.append(live.start_client_counts(spark, growing(), posixpath.join(run, "counts"), posixpath.join(ckpt, "counts"),
+                                              "client_counts_live", every))
+        parquet_append(refined_landed(read_landed_files(spark, tables_dir)), added)
+        for view in views:
+            view.processAllAvailable()
+        copied = reports.sessions_per_client(live.register_mirror(spark, mirror))
+        counted = spark.table("client_counts_live")
+        if not (copied.exceptAll(counted).isEmpty() and counted.exceptAll(copied).isEmpty()):
+            raise RuntimeError("the live copy and the live counts differ")
+        before = reports.sessions_per_client(read_gold_sessions(spark, tables_dir)).toDF("id", "name", "sessions_before")
+        same = F.col("client_id").eqNullSafe(F.col("id")) & F.col("client_name").eqNullSafe(F.col("name"))
+        (counted.join(before, same, "left")
+                .select("client_id", "client_name", F.coalesce("sessions_before", F.lit(0)).alias("sessions_before"),
+                        F.col("qtd_atendimentos").alias("sessions_after"))
+                .write.parquet(out))
+    finally:
+        for view in views:
+            view.stop()
+    return spark.read.parquet(out)

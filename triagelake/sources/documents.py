@@ -28,6 +28,15 @@ def multiline_json_scan(spark: SparkSession, path: str, schema: T.StructType | N
     return reader.json(path)
 
 
+def json_array_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``file_name`` and whole ``body`` of each file under ``folder``, laid out as ``file_name=<name>/<file>``.
+
+    Every file is read by one task, and files are spread over tasks.
+    """
+    return (spark.read.schema("body string, file_name string").option("wholetext", "true").text(folder)
+                 .select("file_name", "body"))
+
+
 def high_water_mark(docs: DataFrame) -> DataFrame:
     """One row, ``mark``: the greatest creation instant (the maximum, not the last); null when none."""
     return docs.agg(F.max(created_instant()).alias("mark"))

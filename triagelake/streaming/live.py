@@ -6,6 +6,7 @@ from __future__ import annotations
 
 import posixpath
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,6 +20,7 @@ from triagelake.sources import fs, versioned
 from triagelake.sources.documents import PARSED_DOCS, distinct_landed_files, with_parsed_bodies
 from triagelake.sources.sinks import parquet_append
 from triagelake.streaming.sinks import append_to_files, publish_complete, unique_name, upsert_updates, with_trigger
+from triagelake.streaming.sources import stream_sql
 
 # Creation instants may trail the newest one seen by this much and still count.
 HOURLY_LATENESS = "11 days"
@@ -110,6 +112,42 @@ def read_top_clients(spark: SparkSession, root: str) -> DataFrame:
         F.desc("qtd_atendimentos"), F.asc_nulls_first("client_id"), F.asc_nulls_first("client_name"))
 
 
+def start_client_counts(spark: SparkSession, gold_stream: DataFrame, root: str, checkpoint: str, view: str,
+                        trigger: dict | None = None) -> StreamingQuery:
+    """Running session counts per (client_id, client_name), always current under the name ``view``."""
+    return start_named_result(spark, reports.sessions_per_client(gold_stream), root, checkpoint, view, trigger)
+
+
+def start_named_result(spark: SparkSession, aggregate: DataFrame, root: str, checkpoint: str, view: str,
+                       trigger: dict | None = None) -> StreamingQuery:
+    """Publish a streaming aggregate after every batch and point the view ``view`` at the newest result."""
+    publisher = versioned.Publisher(spark, root)
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        publisher.replace(batch)
+        read_result(spark, root, aggregate.schema).createOrReplaceTempView(view)
+
+    read_result(spark, root, aggregate.schema).createOrReplaceTempView(view)
+    writer = (aggregate.writeStream.queryName(unique_name(view)).outputMode("complete")
+              .option("checkpointLocation", checkpoint).foreachBatch(publish))
+    return with_trigger(writer, trigger).start()
+
+
+def start_sql_answer(spark: SparkSession, stream: DataFrame, source: str, sql: str, view: str, path: str,
+                     checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Answer ``sql`` over a stream named ``source`` and keep the answer current under the name ``view``.
+
+    Texts that group publish their whole result after every batch; others append their rows.
+    """
+    answer = stream_sql(spark, stream, source, sql)
+    try:
+        return start_named_result(spark, answer, path, checkpoint, view, trigger)
+    except AnalysisException as error:  # complete results exist for aggregates only
+        if "aggregation" not in str(error):
+            raise
+    return stream_append_view(spark, answer, view, path, checkpoint, trigger)
+
+
 CHANNEL_COUNTS_SCHEMA = T.StructType([
     T.StructField("channel", T.StringType()), T.StructField("qtd", T.LongType())])
 
