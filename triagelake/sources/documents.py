@@ -79,9 +79,8 @@ def json_elements(body: Column) -> Column:
     return F.when(F.schema_of_variant(only).startswith("ARRAY"), only.cast("array<variant>"))
 
 
-def _document(element: Column) -> Column:
-    """A JSON element as a document; text fields that hold another type are null, and so is all of a non-object."""
-    typed = F.from_json(F.to_json(element), DOCUMENT_SCHEMA)
+def _document(element: Column, typed: Column) -> Column:
+    """``typed``, a JSON element read as a document, with null for text fields that hold another type in the element."""
 
     def text(value: Column, path: str) -> Column:
         return F.when(F.schema_of_variant(F.try_variant_get(element, path, "variant")) == "STRING", value)
@@ -99,9 +98,21 @@ def _document(element: Column) -> Column:
 
 
 def with_parsed_bodies(landed: DataFrame) -> DataFrame:
-    """Add the parsed documents of each body, read with the declared schema."""
-    elements = landed.withColumn(PARSED_DOCS, json_elements(F.col("body")))
-    return elements.withColumn(PARSED_DOCS, F.transform(PARSED_DOCS, _document))
+    """Add the parsed documents of each body, read with the declared schema; an element that isn't an object is all null.
+
+    The elements are first paired with their typed form, so that each is read once and not once per field.
+    """
+    read = F.transform(json_elements(F.col("body")), lambda e: F.struct(
+        e.alias("element"), F.from_json(F.to_json(e), DOCUMENT_SCHEMA).alias("typed")))
+    return landed.withColumn(PARSED_DOCS, F.transform(read, lambda x: _document(x["element"], x["typed"])))
+
+
+def _exploded(parsed: DataFrame, *keep: str) -> DataFrame:
+    """The ``keep`` columns and a row per parsed document, ``d``.
+
+    For a plain explode Spark would first filter on the size of the array, which parses each body again.
+    """
+    return parsed.select(*keep, F.explode_outer(PARSED_DOCS).alias("d")).where(F.col("d").isNotNull())
 
 
 def parse_landed_files(landed: DataFrame) -> DataFrame:
@@ -113,7 +124,7 @@ def parse_landed_files(landed: DataFrame) -> DataFrame:
     dropped.  Registration copies of one file name count once.
     """
     parsed = with_parsed_bodies(distinct_landed_files(landed).select("file_name", "body"))
-    return (parsed.select("file_name", F.explode(F.col(PARSED_DOCS)).alias("d"))
+    return (_exploded(parsed, "file_name")
                   .select("file_name", *[F.col("d").getField(c).alias(c) for c in DOCUMENT_COLUMNS]))
 
 
@@ -127,7 +138,7 @@ def landed_documents(landed: DataFrame, once_per_file: bool = True) -> DataFrame
     if once_per_file:
         return parse_landed_files(landed).select(*DOCUMENT_COLUMNS)
     parsed = with_parsed_bodies(landed.select("body"))
-    return (parsed.select(F.explode(F.col(PARSED_DOCS)).alias("d"))
+    return (_exploded(parsed)
                   .select(*[F.col("d").getField(c).alias(c) for c in DOCUMENT_COLUMNS]))
 
 
