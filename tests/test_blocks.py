@@ -55,3 +55,11 @@ def test_check_regex(spark, tables_dir):
     row = blocks.check_regex(spark, tables_dir).first()
     assert (row["element_count"], row["unexpected_count"], row["success"]) == (len(values), 0, True)
     assert all(isinstance(v, dt.datetime) for v in values if v is not None)
+
+
+def test_check_regex_counts_bad_values(spark):
+    from triagelake.operators import quality
+    # made-up texts, two of them deliberately malformed
+    texts = ["2025-10-13 08:00:00", "13/10/2025", "soon", None, "2025-10-14 09:30:00.5"]
+    row = quality.check_regex(spark.createDataFrame([(t,) for t in texts], "t string"), "t").first()
+    assert (row["element_count"], row["unexpected_count"], row["unexpected_percent"], row["success"]) == (5, 2, 50.0, False)

@@ -331,7 +331,7 @@ def run_reports(view: DataFrame, client_id: str | None = None, client_name: str
         "sessions_per_client": reports.sessions_per_client(view),
         "top_clients": reports.top_clients(view),
         "sessions_per_channel": reports.sessions_per_channel(view),
-        "session_services": reports.session_services(view),
+        "session_services": view.select("mongo_id", "name", "services").distinct(),  # a union keeps no order
         "service_ranking": reports.service_ranking(view),
         "sessions_per_service": reports.sessions_per_service(view),
         "monthly_trend": reports.monthly_trend(view),
