@@ -16,10 +16,10 @@ from triagelake.tables import read_table
 from triagelake.workspace import write_and_read
 
 
-def _without(docs: DataFrame, gone: DataFrame) -> DataFrame:
-    """The documents but for those that ``gone`` names by ``doc_id`` and ``text_key``."""
+def _without(docs: DataFrame, gone: DataFrame, how: str = "left_anti") -> DataFrame:
+    """The documents but for those that ``gone`` names by ``doc_id`` and ``text_key``; only those with ``left_semi``."""
     named = gone.select(F.col("doc_id").alias("gone_id"), F.col("text_key").alias("gone_key")).distinct()
-    return docs.join(named, docs["doc_id"].eqNullSafe(F.col("gone_id")) & (text_key(docs["text"]) == F.col("gone_key")), "left_anti")
+    return docs.join(named, docs["doc_id"].eqNullSafe(F.col("gone_id")) & (text_key(docs["text"]) == F.col("gone_key")), how)
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,24 +30,22 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies: that with the smallest id.
+    """One document of each group of near copies: that with the smallest id, if any has one.
 
-    Rows that repeat a document exactly count as copies too.
+    The smallest text key decides between equal ids.  Rows that repeat a document exactly count
+    as copies too.
     """
-    rows = write_and_read(simhash.near_duplicates(docs), "near_duplicates")
-    # several rows of a group can share its smallest id; the smallest text key decides between them
-    first = rows.where("doc_id <=> component_id").groupBy("component_id").agg(F.min("text_key").alias("first_key"), F.count("*").alias("n"))
-    named = first.select(F.col("component_id").alias("first_id"), "first_key", "n").where("n > 1")
-    others = rows.where("not doc_id <=> component_id")
-    tied = rows.join(named, rows["doc_id"].eqNullSafe(F.col("first_id")) & rows["component_id"].eqNullSafe(F.col("first_id")))
-    gone = others.select("doc_id", "text_key").union(tied.where("text_key != first_key").select("doc_id", "text_key"))
-    left = _without(docs, gone)
-    same = rows.groupBy("doc_id", "text_key").count().where("count > 1")
+    rows = simhash.near_duplicates(docs).groupBy("root", "doc_id", "text_key").agg(F.count("*").alias("n"))
+    rows = write_and_read(rows, "near_duplicates")
+    order = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "text_key", "n")
+    first = write_and_read(rows.groupBy("root").agg(F.min(order).alias("x")).select("x.*"), "first_copies")
+    gone = rows.join(first.select(F.col("doc_id").alias("first_id"), F.col("text_key").alias("first_key")),
+                     F.col("doc_id").eqNullSafe(F.col("first_id")) & (F.col("text_key") == F.col("first_key")), "left_anti")
+    same = first.where("n > 1")
     if same.isEmpty():
-        return left
-    repeated = _without(docs, gone.union(rows.select("doc_id", "text_key").join(
-        same, ["doc_id", "text_key"], "left_anti"))).dropDuplicates(["doc_id", "text"])
-    return _without(left, same).union(repeated)
+        return _without(docs, gone)
+    repeated = _without(docs, same, "left_semi").dropDuplicates(["doc_id", "text"])
+    return _without(docs, gone.select("doc_id", "text_key").union(same.select("doc_id", "text_key"))).union(repeated)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -162,10 +162,11 @@ def links(points: DataFrame, most: int = BUCKET) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
-    """One row per document: ``doc_id``, ``text_key``, ``fingerprint`` and ``component_id``.
+    """One row per document: ``doc_id``, ``text_key``, ``fingerprint``, ``component_id`` and ``root``.
 
     Documents belong together if a chain of close fingerprints joins them; ``component_id`` is
-    the smallest document id among them.  Null and blank texts share fingerprint zero.  Repeated
+    the smallest document id among them.  Where ids repeat or are null, components can share it;
+    ``root``, the smallest fingerprint, always tells them apart.  Null and blank texts share fingerprint zero.  Repeated
     rows keep a row each.  Rows with a null id count as members, but give a component its id only
     when all are null, which leaves it null.
     """
@@ -175,5 +176,5 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
     rooted = classes.join(roots, "fingerprint", "left").select(
         "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root"))
     ids = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = rooted.join(ids, "root").select("fingerprint", "component_id")
-    return marked.join(named, "fingerprint").select("doc_id", "text_key", "fingerprint", "component_id")
+    named = rooted.join(ids, "root").select("fingerprint", "component_id", "root")
+    return marked.join(named, "fingerprint").select("doc_id", "text_key", "fingerprint", "component_id", "root")
