@@ -3,7 +3,8 @@
 The tagger learns from spans that the patterns find in the corpus, also written with other
 separators.  It reads overlapping windows; a place's scores are averaged over its windows and
 the tags of the whole stretch are then decoded at once.  Each kind of data holds a digit or an @,
-so stretches without either are never read.
+so stretches without either are never read.  Only an e-mail address can lack both, with its @
+written "(at)" or "[at]"; a rule finds these, whatever the tagger learned.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 SIGNS = re.compile(r"[0-9@]")
+WRITTEN_AT = re.compile(r"[(\[](?:(?<=\()at\)|(?<=\[)at\])", re.IGNORECASE)
 
 
 def luhn(digits: str) -> bool:
@@ -65,6 +67,20 @@ def _emails(text: str) -> list[tuple[int, int]]:
     return found
 
 
+def written_emails(text: str) -> list[tuple[str, int, int]]:
+    """Leftmost addresses with "(at)" or "[at]" for the @, with or without a space on either side."""
+    found, done = [], 0
+    for m in WRITTEN_AT.finditer(text):
+        before = text[done:m.start()].removesuffix(" ")
+        start, end = done + len(before.rstrip(LOCAL)), done + len(before)
+        domain = DOMAIN.match(text, m.end() + text.startswith(" ", m.end()))
+        right = start < end and domain and re.search("[A-Za-z]", domain[0].rpartition(".")[2])  # no price or other number
+        if right:
+            found.append(("email", start, domain.end()))
+        done = domain.end() if right else m.end()
+    return found
+
+
 def patterns(text: str) -> list[tuple[str, int, int]]:
     """Spans that the fixed patterns find: kind, start and end, by kind and start."""
     found = [("email", *span) for span in _emails(text)]
@@ -176,14 +192,23 @@ def tagged(texts: list[str], tagger: Tagger) -> list[list[tuple[str, int, int]]]
     return found
 
 
+def _apart(spans: list[tuple[str, int, int]], others: list[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
+    """The spans that overlap none of the others."""
+    return [s for s in spans if all(s[2] <= o[1] or s[1] >= o[2] for o in others)]
+
+
 def find(texts: list[str | None], tagger: Tagger | None) -> list[tuple[list, list]]:
-    """For each text the spans of the patterns, and further ones of the tagger that overlap none of them."""
+    """For each text the spans of the patterns, and further ones that overlap none of them.
+
+    Those are addresses with a written @, and what the tagger finds besides.
+    """
     whole = [t or "" for t in texts]
     more = tagged(whole, tagger) if tagger else [[] for _ in texts]
     result = []
     for text, own in zip(whole, more, strict=True):
         base = patterns(text)
-        result.append((base, [s for s in own if all(s[2] <= b[1] or s[1] >= b[2] for b in base)]))
+        written = _apart(written_emails(text), base)
+        result.append((base, written + _apart(own, base + written)))
     return result
 
 
@@ -198,7 +223,7 @@ def masked(text: str, spans: list[tuple[str, int, int]]) -> str:
 
 
 def spans(docs: DataFrame, tagger: Tagger | None) -> DataFrame:
-    """``doc_id`` and the spans of each document as ``kind:start:end``: ``base``, and ``added`` by the tagger.
+    """``doc_id`` and the spans of each document as ``kind:start:end``: ``base``, and ``added`` in other writing.
 
     Places count characters from 0 and the end is exclusive.  Null and empty texts have none.
     """
