@@ -1,10 +1,11 @@
 """Find licence notices in documents: known phrases, and an exact set-similarity join with templates.
 
-A line of text matches a template if it contains at least ``THRESHOLD`` of the template's
-distinct words.  Words are ordered by how many documents hold them, rarest first.  A matching
-line must then hold one of a template's first few words (its prefix), must be long enough, and
-must have enough words left after the first shared one (its position); only lines that pass are
-compared in full.  The filters never lose a match.
+A text matches a template if some window of its words, up to ``SLACK`` times as long as the
+template, contains at least ``THRESHOLD`` of the template's distinct words.  Windows overlap and
+go on across line breaks, since notices wrap.  Words are ordered by how many documents hold them,
+rarest first.  A matching window must then hold one of a template's first few words (its prefix),
+must have enough known words, and enough of them from the first shared one on (its position);
+only places that pass are compared in full.  The filters never lose a match.
 
 Templates are a short list that goes to every task, so that texts are never shuffled.
 """
@@ -13,6 +14,7 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections import Counter
 
 import pyarrow as pa
@@ -22,6 +24,8 @@ from pyspark.sql import functions as F
 from triagelake.llm.text import ALPHANUMERIC, map_texts, plain_words
 
 THRESHOLD = 0.8
+#: Leaves room for words between those of a template, such as "under the terms of the".
+SLACK = 1.5
 #: Phrases that name a licence wherever they stand, and its label.
 PHRASES = {
     "under the mit license": "mit",
@@ -74,28 +78,46 @@ class Matcher:
             need = max(1, math.ceil(threshold * len(words) - 1e-9))
             for place, w in enumerate(words[:len(words) - need + 1]):
                 self.index.setdefault(w, []).append((len(self.templates), place))
-            self.templates.append((label, frozenset(words), need))
+            self.templates.append((label, frozenset(words), need, int(SLACK * len(plain_words(text.encode())))))
         self.rare = frozenset(ranked[w] for w in self.index)
 
-    def match(self, line: bytes) -> dict[str, float]:
-        """Labels of the templates that a line contains, and the share of their words it has."""
-        words = plain_words(line)
+    def match(self, words: list[bytes]) -> dict[str, float]:
+        """Labels of the templates that a window of the words contains, and the largest share of their words in one."""
         if self.rare.isdisjoint(words):
             return {}
-        own = sorted({self.rank[w] for w in words if w in self.rank})
+        own = [(at, self.rank[w]) for at, w in enumerate(words) if w in self.rank]
         found: dict[str, float] = {}
-        seen = set()
-        for at, w in enumerate(own):
+        for i, (at, w) in enumerate(own):
             for t, place in self.index.get(w, ()):
-                label, whole, need = self.templates[t]
-                if t in seen or len(own) < need:
+                label, whole, need, width = self.templates[t]
+                # every window that holds this word lies within these places
+                first, last = bisect_left(own, (at - width + 1,)), bisect_left(own, (at + width,), i)
+                if last - first < need:
                     continue
-                seen.add(t)
-                # the first shared word: what is left on either side bounds the overlap
-                if min(len(own) - at, len(whole) - place) >= need and (both := len(whole.intersection(own))) >= need:
-                    found[label] = max(found.get(label, 0.0), both / len(whole))
+                # as the first shared word, it bounds the overlap by what is left on either side
+                later = [x for x in own[first:last] if x[1] >= w]
+                if min(len({r for _, r in later}), len(whole) - place) >= need:
+                    both = self._largest([x for x in later if x[1] in whole], width)
+                    if both >= need:
+                        found[label] = max(found.get(label, 0.0), both / len(whole))
         return found
 
+    @staticmethod
+    def _largest(shared: list[tuple[int, int]], width: int) -> int:
+        """The most distinct words in any window of ``width`` places."""
+        inside: Counter = Counter()
+        most = start = 0
+        for at, w in shared:
+            inside[w] += 1
+            while shared[start][0] <= at - width:
+                gone = shared[start][1]
+                inside[gone] -= 1
+                if not inside[gone]:
+                    del inside[gone]
+                start += 1
+            most = max(most, len(inside))
+        return most
+
 
 def scan(docs: DataFrame, phrases: dict[str, str] = PHRASES, templates: list[tuple[str, str]] = TEMPLATES,
          threshold: float = THRESHOLD) -> DataFrame:
@@ -104,7 +126,7 @@ def scan(docs: DataFrame, phrases: dict[str, str] = PHRASES, templates: list[tup
     ``n_words``; ``n_base``, ``first_word`` and ``last_word``: how often and where phrases stand;
     ``base_labels`` and ``labels``: those of phrases, and those of phrases and templates, distinct,
     sorted and joined by commas; ``score``: 1 for a phrase, else the largest share of a template
-    found in a line.  Null and empty texts have no words and no labels.
+    found in a window.  Null and empty texts have no words and no labels.
     """
     matcher = Matcher(templates, word_order(docs, templates), threshold)
     patterns = [(re.compile(b"(?<= )" + re.escape(p.encode()) + b"(?= )"), label) for p, label in phrases.items()]
@@ -119,11 +141,7 @@ def scan(docs: DataFrame, phrases: dict[str, str] = PHRASES, templates: list[tup
                 if places := [m.start() for m in pattern.finditer(spaced)]:
                     labels.add(label)
                     starts += places
-            found: dict[str, float] = {}
-            if not matcher.rare.isdisjoint(words):
-                for line in text.split(b"\n"):
-                    for label, share in matcher.match(line).items():
-                        found[label] = max(found.get(label, 0.0), share)
+            found = matcher.match(words)
             first, last = (spaced.count(b" ", 0, p) - 1 if starts else None for p in (
                 (min(starts), max(starts)) if starts else (0, 0)))
             rows.append((len(words), len(starts), first, last, ",".join(sorted(labels)), ",".join(sorted(labels | set(found))),
