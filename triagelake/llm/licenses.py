@@ -1,7 +1,7 @@
 """Find licence notices in documents: known phrases, and an exact set-similarity join with templates.
 
 A text matches a template if some window of its words, up to ``SLACK`` times as long as the
-template, contains at least ``THRESHOLD`` of the template's distinct words.  Windows overlap and
+template, contains at least ``THRESHOLD`` of the template's distinct words, and among them every one that names the licence.  Windows overlap and
 go on across line breaks, since notices wrap.  Words are ordered by how many documents hold them,
 rarest first.  A matching window must then hold one of a template's first few words (its prefix),
 must have enough known words, and enough of them from the first shared one on (its position);
@@ -26,6 +26,8 @@ from triagelake.llm.text import ALPHANUMERIC, map_texts, plain_words
 THRESHOLD = 0.8
 #: Leaves room for words between those of a template, such as "under the terms of the".
 SLACK = 1.5
+#: Words that tell a licence apart from others whose notices read alike.
+TELLING = frozenset([b"mit", b"apache", b"nc", b"mozilla"])
 #: Phrases that name a licence wherever they stand, and its label.
 PHRASES = {
     "under the mit license": "mit",
@@ -75,10 +77,11 @@ class Matcher:
             words = sorted({self.rank[w] for w in plain_words(text.encode())})
             if not words:
                 continue
+            telling = frozenset(self.rank[w] for w in TELLING.intersection(plain_words(text.encode())))
             need = max(1, math.ceil(threshold * len(words) - 1e-9))
             for place, w in enumerate(words[:len(words) - need + 1]):
                 self.index.setdefault(w, []).append((len(self.templates), place))
-            self.templates.append((label, frozenset(words), need, int(SLACK * len(plain_words(text.encode())))))
+            self.templates.append((label, frozenset(words), telling, need, int(SLACK * len(plain_words(text.encode())))))
         self.rare = frozenset(ranked[w] for w in self.index)
 
     def match(self, words: list[bytes]) -> dict[str, float]:
@@ -89,7 +92,7 @@ class Matcher:
         found: dict[str, float] = {}
         for i, (at, w) in enumerate(own):
             for t, place in self.index.get(w, ()):
-                label, whole, need, width = self.templates[t]
+                label, whole, telling, need, width = self.templates[t]
                 # every window that holds this word lies within these places
                 first, last = bisect_left(own, (at - width + 1,)), bisect_left(own, (at + width,), i)
                 if last - first < need:
@@ -97,14 +100,14 @@ class Matcher:
                 # as the first shared word, it bounds the overlap by what is left on either side
                 later = [x for x in own[first:last] if x[1] >= w]
                 if min(len({r for _, r in later}), len(whole) - place) >= need:
-                    both = self._largest([x for x in later if x[1] in whole], width)
+                    both = self._largest([x for x in later if x[1] in whole], telling, width)
                     if both >= need:
                         found[label] = max(found.get(label, 0.0), both / len(whole))
         return found
 
     @staticmethod
-    def _largest(shared: list[tuple[int, int]], width: int) -> int:
-        """The most distinct words in any window of ``width`` places."""
+    def _largest(shared: list[tuple[int, int]], telling: frozenset[int], width: int) -> int:
+        """The most distinct words in any window of ``width`` places that has all ``telling`` ones."""
         inside: Counter = Counter()
         most = start = 0
         for at, w in shared:
@@ -115,7 +118,8 @@ class Matcher:
                 if not inside[gone]:
                     del inside[gone]
                 start += 1
-            most = max(most, len(inside))
+            if len(inside) > most and telling <= inside.keys():
+                most = len(inside)
         return most
 
 
