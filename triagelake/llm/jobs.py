@@ -34,20 +34,23 @@ def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def corpus_token_totals(spark: SparkSession, tables: str) -> DataFrame:
-    """Token totals by source, language and tokenizer after all documents came in and exact copies went.
+    """Token totals by source, language and tokenizer, of distinct texts and of all documents.
 
-    The first batch inserts every document.  The second one deletes those whose text an earlier
-    document has, so that the totals are those of distinct texts.
+    The first batch inserts every document, which gives ``all_documents`` and ``all_tokens``.  The
+    second one leaves one document of each text, so that ``documents`` and ``tokens`` are those of
+    distinct texts; they are zero where every text has an earlier document elsewhere.
     """
     docs = read_table(spark, tables, "documents").select("doc_id", "source", "lang", "text")
     counted = write_and_read(token_counts.count_tokens(docs, token_counts.ranks_path()), "token_counts")
     ledger = new_run_dir(spark, "token_ledger")
     token_counts.commit(token_counts.changes(None, counted), ledger, "inserts")
-    copies = docs.select("doc_id", F.sha2("text", 256).alias("text")).groupBy("text").agg(F.min("doc_id").alias("first"))
-    kept = copies.where("text is not null and first is not null").select(F.col("first").alias("doc_id"))
-    gone = counted.join(kept, "doc_id", "left_anti")
-    token_counts.commit(token_counts.changes(gone, None), ledger, "copies")
-    return token_counts.totals(spark, ledger)
+    whole = token_counts.totals(spark, ledger)
+    token_counts.commit(token_counts.changes(counted, token_counts.first_of_each_text(counted)), ledger, "copies")
+    parts = [whole.select(*token_counts.KEYS, F.lit(0).cast("long").alias("documents"), F.lit(0).cast("long").alias("tokens"),
+                          F.col("documents").alias("all_documents"), F.col("tokens").alias("all_tokens")),
+             token_counts.totals(spark, ledger).withColumns({c: F.lit(0).cast("long") for c in ("all_documents", "all_tokens")})]
+    sums = [F.sum(c).alias(c) for c in ("documents", "tokens", "all_documents", "all_tokens")]
+    return parts[0].union(parts[1]).groupBy(*token_counts.KEYS).agg(*sums)
 
 
 def personal_data_spans(spark: SparkSession, tables: str) -> DataFrame:

@@ -35,7 +35,7 @@ def ranks_path(folder: str | None = None) -> str:
 
 
 def count_tokens(docs: DataFrame, ranks: str, version: str | None = None) -> DataFrame:
-    """``doc_id``, ``source``, ``lang``, ``tokenizer`` and ``n_tokens`` for each document.
+    """``doc_id``, ``source``, ``lang``, ``tokenizer``, ``text_sha256`` and ``n_tokens`` for each document.
 
     ``version`` names the tokenizer, by default by its file.  Null and empty texts have no tokens.
     """
@@ -50,8 +50,9 @@ def count_tokens(docs: DataFrame, ranks: str, version: str | None = None) -> Dat
         return [[len(encode(t)) if t else 0 for t in texts]]
 
     version = version or posixpath.basename(ranks)
-    keep = ["doc_id", "source", "lang", F.lit(version).alias("tokenizer")]
-    return map_texts(docs, keep, F.col("text"), "doc_id long, source string, lang string, tokenizer string, n_tokens long", measure)
+    keep = ["doc_id", "source", "lang", F.lit(version).alias("tokenizer"), F.sha2("text", 256).alias("text_sha256")]
+    schema = "doc_id long, source string, lang string, tokenizer string, text_sha256 string, n_tokens long"
+    return map_texts(docs, keep, F.col("text"), schema, measure)
 
 
 def changes(before: DataFrame | None, after: DataFrame | None) -> DataFrame:
@@ -64,6 +65,12 @@ def changes(before: DataFrame | None, after: DataFrame | None) -> DataFrame:
     return signed[0] if len(signed) == 1 else signed[0].union(signed[1])
 
 
+def first_of_each_text(counted: DataFrame) -> DataFrame:
+    """One counted document per distinct text: that with the smallest id, if any has one.  Nulls are no text."""
+    order = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", *KEYS, "n_tokens")
+    return counted.where("text_sha256 is not null").groupBy("text_sha256").agg(F.min(order).alias("x")).select("text_sha256", "x.*")
+
+
 def _committed(spark: SparkSession, ledger: str, batch: str) -> str | None:
     """The folder that counts for a batch: the first whose write was completed."""
     attempts = fs.list_dirs(spark, posixpath.join(ledger, f"batch={batch}"))
