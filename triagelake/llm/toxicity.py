@@ -12,6 +12,7 @@ regression on labelled documents.
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 
 import numpy as np
@@ -27,6 +28,8 @@ INSULTS = ["clown", "disgusting", "idiot", "loser", "moron", "pathetic", "scum",
 REPORTING = [b"said", b"says", b"called", b"wrote", b"word", b"term", b"quote", b"quoted", b"means"]
 ADDRESS = [b"you", b"your", b"youre", b"u", b"ur"]
 CONTEXT = 5
+#: Words, blank lines, and quotation marks; an apostrophe within a word is neither an opening nor a closing one.
+TOKENS = re.compile(rb"""[0-9A-Za-z\x80-\xff]+|(?P<opens>(?<![^\s(\[{,:-])["'](?=\S))|["'](?![0-9A-Za-z\x80-\xff])|\n\s*\n""")
 MIN_SUPPORT = 3
 MAX_TERMS = 400
 
@@ -84,6 +87,24 @@ class Lexicon:
             edits == 0 or len(term) >= self.exact_below)), default=None)
 
 
+def _quoted(text: bytes) -> set[int]:
+    """Numbers of the words between an opening quotation mark and the closing one of its paragraph."""
+    opened: dict[bytes, int] = {}
+    found: set[int] = set()
+    at = 0
+    for m in TOKENS.finditer(text):
+        token = m[0]
+        if token[0] == 10:
+            opened.clear()
+        elif m["opens"]:
+            opened[token] = at
+        elif token not in (b'"', b"'"):
+            at += 1
+        elif token in opened:
+            found.update(range(opened.pop(token), at))
+    return found
+
+
 def _features(text: bytes | None, lexicon: Lexicon, seen: dict) -> list[float]:
     """Exact terms, misspelled terms, quoted terms, terms at somebody, and terms per word."""
     words = plain_words(text)
@@ -97,11 +118,12 @@ def _features(text: bytes | None, lexicon: Lexicon, seen: dict) -> list[float]:
             found.append(word)
     if not found:
         return [0.0] * 5
-    totals, terms, lower = np.zeros(4), set(found), text.lower()
+    totals, terms = np.zeros(4), set(found)
+    in_marks = _quoted(text) if b'"' in text or b"'" in text else set()
     for at, word in enumerate(words):
         if word in terms:
             around = words[max(0, at - CONTEXT):at + CONTEXT + 1]
-            quoted = any(w in around for w in REPORTING) or b'"' + word in lower or b"'" + word in lower
+            quoted = at in in_marks or any(w in around for w in REPORTING)
             totals += [seen[word] == 0, seen[word] > 0, quoted, any(w in around for w in ADDRESS)]
     return [*np.log1p(totals), float(np.log1p(100 * totals[:2].sum() / len(words)))]
 
