@@ -35,7 +35,13 @@ MAX_TERMS = 400
 
 
 class Lexicon:
-    """Finds the words within one edit of any term; short terms must match exactly."""
+    """Finds the words within one edit of any term; short terms must match exactly.
+
+    Two swapped neighbouring letters are one edit.  A state's nodes come with the letter that must
+    follow to complete a swap, or with ``ANY``.
+    """
+
+    ANY = -1
 
     def __init__(self, terms: list[str], edits: int = 1, exact_below: int = 5):
         self.children, self.ends = [{}], [None]
@@ -50,24 +56,29 @@ class Lexicon:
             self.ends[node] = term
         self.edits, self.exact_below = edits, exact_below
         self.steps: dict = {}
-        self.start = self._closed({0: 0})
+        self.start = self._closed({(0, self.ANY): 0})
 
-    def _closed(self, nodes: dict[int, int]) -> tuple:
+    def _closed(self, nodes: dict[tuple[int, int], int]) -> tuple:
         """Trie nodes with their fewest edits, and those reached by leaving letters of a term out."""
         waiting = list(nodes.items())
         while waiting:
-            node, edits = waiting.pop()
-            if edits < self.edits and edits == nodes[node]:
+            (node, due), edits = waiting.pop()
+            if due == self.ANY and edits < self.edits and edits == nodes[node, due]:
                 for child in self.children[node].values():
-                    if edits + 1 < nodes.get(child, self.edits + 1):
-                        nodes[child] = edits + 1
-                        waiting.append((child, edits + 1))
+                    if edits + 1 < nodes.get((child, due), self.edits + 1):
+                        nodes[child, due] = edits + 1
+                        waiting.append(((child, due), edits + 1))
         return tuple(sorted(nodes.items()))
 
     def _step(self, state: tuple, letter: int) -> tuple:
-        nodes: dict[int, int] = {}
-        for node, edits in state:
-            reached = [(node, edits + 1)] + [(c, edits + (x != letter)) for x, c in self.children[node].items()]
+        nodes: dict[tuple[int, int], int] = {}
+        for (node, due), edits in state:
+            if due != self.ANY:
+                reached = [((node, self.ANY), edits)] if due == letter else []
+            else:
+                reached = [((node, due), edits + 1)] + [((c, due), edits + (x != letter)) for x, c in self.children[node].items()]
+                reached += [((self.children[c][letter], x), edits + 1) for x, c in self.children[node].items()
+                            if x != letter and letter in self.children[c]]
             for to, cost in reached:
                 if cost <= self.edits and cost < nodes.get(to, self.edits + 1):
                     nodes[to] = cost
@@ -83,7 +94,7 @@ class Lexicon:
                 state = steps[key] = self._step(*key)
             if not state:
                 return None
-        return min((edits for node, edits in state if (term := self.ends[node]) and (
+        return min((edits for (node, due), edits in state if due == self.ANY and (term := self.ends[node]) and (
             edits == 0 or len(term) >= self.exact_below)), default=None)
 
 
