@@ -19,7 +19,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from triagelake.llm.text import map_texts, plain_words
+from triagelake.llm.text import map_texts, plain_words, text_key
 
 #: Labelled documents to learn from at most.
 LABELLED_DOCUMENTS = 20_000
@@ -147,10 +147,14 @@ def learn_terms(docs: DataFrame, labels: DataFrame, known: list[str] = INSULTS)
     the lexicon with its own words.
     """
     words = F.array_distinct(F.split(F.lower("text"), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"))
-    held = docs.join(F.broadcast(labels), "doc_id").select("doc_id", "toxic", F.explode(words).alias("word"))
-    counts = held.where("length(word) >= 4").groupBy("word").agg(F.count_if(F.col("toxic") == 1).alias("toxic"), F.count("*").alias("all"))
+    labelled = docs.join(F.broadcast(labels), "doc_id").select("doc_id", "toxic", "text")
+    held = labelled.select("doc_id", "toxic", F.explode(words).alias("word"))
+    texts = labelled.groupBy(text_key(F.col("text")), "toxic").agg(F.count("*").alias("n"), F.first("text").alias("text"))
+    counts = texts.select("toxic", "n", F.explode(words).alias("word")).where("length(word) >= 4").groupBy("word").agg(
+        F.sum(F.when(F.col("toxic") == 1, F.col("n")).otherwise(0)).alias("toxic"), F.sum("n").alias("all"),
+        F.count_if(F.col("toxic") == 1).alias("texts"))
     telling = counts.where((F.col("toxic") >= MIN_SUPPORT) & (F.col("toxic") >= 0.95 * F.col("all")))
-    telling = telling.orderBy(F.desc("toxic"), "word").limit(20 * MAX_TERMS)
+    telling = telling.orderBy(F.desc("texts"), F.desc("toxic"), "word").limit(20 * MAX_TERMS)
     members = (held.where("toxic = 1").join(F.broadcast(telling.select("word")), "word")
                .groupBy("word").agg(F.collect_set("doc_id").alias("ids")).collect())
     of = {r.word: r.ids for r in members}
