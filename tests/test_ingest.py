@@ -3,6 +3,7 @@
 import os
 from collections import Counter
 
+import pytest
 import pytest
 from pyspark.sql import functions as F
 
@@ -204,3 +205,33 @@ def test_observed_report_equals_the_scanning_report(spark, request, tables, scra
     observed = brute.rows_of(spark.read.parquet(scratch_dir + "/report"))
     scanned = brute.rows_of(ingest.quality_report(spark, silver))
     assert Counter(observed) == Counter(scanned) and len(observed) == 30
+
+
+# what a run does after landing, in order; the second append is that of the file names
+STEPS = [("refine_to_silver", 1), ("parquet_append", 1), ("parquet_append", 2), ("_mark_published", 1)]
+
+
+@pytest.mark.parametrize("step,call", STEPS)
+def test_etl_stopped_at_any_step_loses_and_repeats_nothing(spark, odd, scratch_dir, monkeypatch, step, call):
+    from triagelake.tables import read_chat_sessions, read_gold_sessions, read_landed_files
+    chat, landed, gold = read_chat_sessions(spark, odd), read_landed_files(spark, odd), read_gold_sessions(spark, odd)
+    paths = ingest.EtlPaths.under(scratch_dir)
+    ingest.stage_gold(spark, gold, paths.gold)
+    whole, calls = getattr(ingest, step), []
+
+    def stopping(*args, **kwargs):
+        calls.append(args)
+        if len(calls) == call:
+            raise KeyboardInterrupt
+        return whole(*args, **kwargs)
+
+    with monkeypatch.context() as stop:
+        stop.setattr(ingest, step, stopping)
+        with pytest.raises(KeyboardInterrupt):
+            ingest.run_etl(spark, chat, landed, paths)
+    ids = Counter(r.mongo_id for r in ingest.run_etl(spark, chat, landed, paths).select("mongo_id").collect())
+    stored = Counter(r.mongo_id for r in gold.select("mongo_id").collect())
+    instants = [t for d in brute.landed_docs(odd) if (t := brute.created(d)) is not None]
+    later = [d for d in brute.table(odd, "chat_sessions") if (t := brute.created(d)) is not None and t > max(instants)]
+    new = {brute.oid(d) for d in brute.landed_docs(odd) + later} - {None} - set(stored)
+    assert ids == stored + Counter(new)

@@ -5,15 +5,16 @@ from __future__ import annotations
 
 import posixpath
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from triagelake.functions.text import nfc, trim_whitespace
 from triagelake.functions.time import month_bucket, utc_date
 from triagelake.operators.joins import sized_broadcast
 from triagelake.schemas import GOLD_COLUMNS
 from triagelake.sources import fs, versioned
-from triagelake.sources.documents import json_elements
+from triagelake.sources.json_arrays import read_arrays, valid_text
 from triagelake.workspace import write_and_read
 
 
@@ -100,22 +101,20 @@ def read_summary(spark: SparkSession, root: str) -> DataFrame:
     return parts.groupBy("client_id", "day").agg(*[F.sum(c).alias(c) for c in ("sessions", "handed", "rated", "rating_sum")])
 
 
-def _json_type(value: Column) -> Column:
-    """The JSON type of a variant, in JSON's own words."""
-    kind = F.regexp_extract(F.schema_of_variant(value), "^[A-Z]+", 0)
-    names = {"STRING": "string", "BOOLEAN": "boolean", "OBJECT": "object", "ARRAY": "array", "VOID": "null"}
-    return F.coalesce(F.element_at(F.create_map(*[F.lit(x) for pair in names.items() for x in pair]), kind), F.lit("number"))
+def _json_type(value: object) -> str:
+    """The JSON type of a decoded value, in JSON's own words."""
+    names = {str: "string", bool: "boolean", dict: "object", list: "array", type(None): "null"}
+    return names.get(type(value), "number")
 
 
 def schema_drift(files: DataFrame) -> DataFrame:
     """Fields and JSON types that the documents of JSON array files hold, how often, and since when.
 
     ``files`` has a row per file with ``body``, ``first_landed_at`` and ``last_landed_at``.  No list of
-    fields is assumed.
+    fields is assumed.  Of a repeated field the last value counts; elements that aren't objects are skipped.
     """
     times = ["first_landed_at", "last_landed_at"]
-    fields = (files.select(*times, F.explode(json_elements(F.col("body"))).alias("document"))
-                   .where(F.schema_of_variant("document").startswith("OBJECT"))
-                   .select(*times, F.explode(F.col("document").cast("map<string,variant>")).alias("field", "value")))
-    return fields.groupBy("field", _json_type(F.col("value")).alias("json_type")).agg(
-        F.count("*").alias("documents"), F.min(times[0]).alias(times[0]), F.max(times[1]).alias(times[1]))
+    read = lambda value, _: [(valid_text(k), _json_type(v)) for k, v in value.items()] if isinstance(value, dict) else None
+    documents = read_arrays(files.select(*times, "body"), "body", T.MapType(T.StringType(), T.StringType()), read)
+    return (documents.select(*times, F.explode("element").alias("field", "json_type")).groupBy("field", "json_type")
+                     .agg(F.count("*").alias("documents"), F.min(times[0]).alias(times[0]), F.max(times[1]).alias(times[1])))

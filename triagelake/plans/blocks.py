@@ -18,18 +18,14 @@ from triagelake.sources import documents
 from triagelake.tables import read_chat_sessions, read_gold_sessions, read_landed_files
 
 
-def _landed_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return documents.landed_documents(read_landed_files(spark, tables_dir), once_per_file=False)
-
-
 def high_water_mark(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row, ``mark``: the greatest creation instant over the landed documents."""
-    return documents.high_water_mark(_landed_docs(spark, tables_dir))
+    return documents.high_water_mark(documents.landed_creation_times(read_landed_files(spark, tables_dir)))
 
 
 def incremental_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export documents created strictly after the landed mark (all of them without one)."""
-    mark = landed_mark(_landed_docs(spark, tables_dir))
+    mark = landed_mark(documents.landed_creation_times(read_landed_files(spark, tables_dir)))
     return documents.incremental_scan(read_chat_sessions(spark, tables_dir), mark)
 
 

@@ -25,15 +25,16 @@ from triagelake.operators import quality
 from triagelake.operators.history import not_yet_published
 from triagelake.operators.joins import sized_broadcast
 from triagelake.operators.refine import created_instant, refine_documents
-from triagelake.schemas import DOCUMENT_COLUMNS, DOCUMENT_SCHEMA, GOLD_COLUMNS, GOLD_SCHEMA, MANDATORY_COLUMNS
+from triagelake.schemas import DOCUMENT_COLUMNS, DOCUMENT_SCHEMA, GOLD_COLUMNS, GOLD_SCHEMA, LANDED_FILE_SCHEMA, MANDATORY_COLUMNS
 from triagelake.sources.documents import (
-    PARSED_DOCS,
     distinct_landed_files,
     document_scan,
     incremental_scan,
+    landed_creation_times,
     landed_documents,
-    parse_landed_files,
-    with_parsed_bodies,
+    parse_bodies,
+    parsed_documents,
+    unreadable_files,
 )
 from triagelake.sources import fs
 from triagelake.sources.sinks import parquet_append, parquet_overwrite, raw_json_sink
@@ -104,7 +105,7 @@ def bronze_incremental_extract(spark: SparkSession, tables_dir: str) -> DataFram
     """Land the source documents created after the landed mark; returns the landing read back."""
     landing = posixpath.join(new_run_dir(spark, "bronze_incremental_extract"), "landing")
     selected = extract_after_mark(read_chat_sessions(spark, tables_dir),
-                                  landed_documents(read_landed_files(spark, tables_dir), once_per_file=False))
+                                  landed_creation_times(read_landed_files(spark, tables_dir)))
     folder = land_extract(selected, landing)
     return document_scan(spark, folder)
 
@@ -117,13 +118,11 @@ def landed_file_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     run = new_run_dir(spark, "landed_file_parse")
     parsed_path = posixpath.join(run, "parsed")
-    files = distinct_landed_files(read_landed_files(spark, tables_dir)).select("file_name", "landed_at", "body")
-    with_parsed_bodies(files).drop("body").write.mode("errorifexists").parquet(parsed_path)
+    files = distinct_landed_files(read_landed_files(spark, tables_dir))
+    parse_bodies(files).write.mode("errorifexists").parquet(parsed_path)
     parsed = spark.read.parquet(parsed_path)
-    (parsed.where(F.col(PARSED_DOCS).isNull()).select("file_name", "landed_at")
-           .write.mode("errorifexists").parquet(posixpath.join(run, "quarantine")))
-    return (parsed.select("file_name", F.explode(F.col(PARSED_DOCS)).alias("d"))
-                  .select("file_name", *[F.col("d").getField(c).alias(c) for c in DOCUMENT_COLUMNS]))
+    unreadable_files(parsed).write.mode("errorifexists").parquet(posixpath.join(run, "quarantine"))
+    return parsed_documents(parsed, "file_name")
 
 
 # --------------------------------------------------------------------------- silver
@@ -255,7 +254,8 @@ class EtlPaths:
 # instant of its documents (epoch microseconds; null when it has none).
 PROCESSED_SCHEMA = T.StructType([T.StructField("file_name", T.StringType(), True),
                                  T.StructField("mark", T.LongType(), True)])
-STAGED_SCHEMA = T.StructType([T.StructField("file_name", T.StringType(), True), *DOCUMENT_SCHEMA.fields])
+STAGED_SCHEMA = T.StructType([*LANDED_FILE_SCHEMA.fields[:2], T.StructField("readable", T.BooleanType(), True),
+                              T.StructField("document", DOCUMENT_SCHEMA, True)])
 
 
 def _pending_extracts(spark: SparkSession, landing_root: str) -> list[str]:
@@ -293,7 +293,8 @@ def run_etl(spark: SparkSession, source: DataFrame, landed_files: DataFrame, pat
     """One pipeline run; returns the gold history afterwards.
 
     1. Landed files not processed before are parsed once into this run's
-       staging folder, with each file's greatest creation instant.
+       staging folder, with each file's greatest creation instant and the names
+       of unreadable files.
     2. The mark is the greatest creation instant over all landed documents
        (recorded marks of processed files plus the new ones) and this
        pipeline's own landing (each extract's recorded mark), so a rerun
@@ -311,11 +312,12 @@ def run_etl(spark: SparkSession, source: DataFrame, landed_files: DataFrame, pat
     stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + f"{time.time_ns() % 1_000_000_000:09d}"
     staging = posixpath.join(paths.staging, f"run={stamp}")
     new_files = unprocessed_files(spark, landed_files, paths.processed)
-    parse_landed_files(new_files).write.mode("errorifexists").parquet(posixpath.join(staging, "documents"))
-    staged = spark.read.schema(STAGED_SCHEMA).parquet(posixpath.join(staging, "documents"))
-    per_file = staged.groupBy("file_name").agg(F.max(F.unix_micros(created_instant())).alias("mark"))
-    (new_files.select("file_name").distinct().join(per_file, "file_name", "left")
-              .write.mode("errorifexists").parquet(posixpath.join(staging, "files")))
+    parse_bodies(distinct_landed_files(new_files)).write.mode("errorifexists").parquet(posixpath.join(staging, "bodies"))
+    staged = spark.read.schema(STAGED_SCHEMA).parquet(posixpath.join(staging, "bodies"))
+    unreadable_files(staged).write.mode("errorifexists").parquet(posixpath.join(staging, "quarantine"))
+    (staged.select("file_name", "document.created_at").groupBy("file_name")
+           .agg(F.max(F.unix_micros(created_instant())).alias("mark"))
+           .write.mode("errorifexists").parquet(posixpath.join(staging, "files")))
     new_marks = spark.read.schema(PROCESSED_SCHEMA).parquet(posixpath.join(staging, "files"))
 
     marks = [m for m in (_recorded_mark(spark, paths.processed),
@@ -325,7 +327,7 @@ def run_etl(spark: SparkSession, source: DataFrame, landed_files: DataFrame, pat
     land_extract(incremental_scan(source, mark).select(*DOCUMENT_COLUMNS), paths.landing)
 
     pending = _pending_extracts(spark, paths.landing)
-    candidates = staged.select(*DOCUMENT_COLUMNS)
+    candidates = parsed_documents(staged)
     if pending:
         candidates = candidates.unionByName(document_scan(spark, pending).select(*DOCUMENT_COLUMNS))
     silver = refine_to_silver(spark, candidates, paths.silver, posixpath.join(paths.reports, f"run={stamp}"))

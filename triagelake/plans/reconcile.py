@@ -13,7 +13,7 @@ from triagelake.operators import audits, history
 from triagelake.operators.history import not_yet_published
 from triagelake.operators.refine import created_instant, object_id, refine_documents
 from triagelake.plans.ingest import enforced_schema_scan, start_additions
-from triagelake.sources.documents import landed_documents
+from triagelake.sources.documents import landed_creation_times, landed_documents
 from triagelake.sources.sinks import parquet_append
 from triagelake.tables import GOLD_SESSIONS, read_chat_sessions, read_gold_sessions, read_landed_files, table_path
 from triagelake.workspace import new_run_dir, write_and_read
@@ -25,7 +25,7 @@ def resume_marks(spark: SparkSession, tables_dir: str) -> DataFrame:
     One job: both inputs are unioned as two columns and reduced by one
     aggregate, so no join is needed.
     """
-    landed = landed_documents(read_landed_files(spark, tables_dir), once_per_file=False).select(
+    landed = landed_creation_times(read_landed_files(spark, tables_dir)).select(
         created_instant().alias("landed"), F.lit(None).cast("timestamp").alias("published"))
     gold = read_gold_sessions(spark, tables_dir).select(
         F.lit(None).cast("timestamp").alias("landed"), unshift_timezone("created_at_utc").alias("published"))
@@ -54,7 +54,7 @@ def skipped_by_mark(gold: DataFrame, source: DataFrame, landed_files: DataFrame)
                                & (F.col("created_at") <= F.timestamp_micros(F.lit(mark))))
                         .groupBy("mongo_id").agg(F.min("created_at").alias("created_at")))
     published = gold.select("mongo_id").where(F.col("mongo_id").isNotNull())
-    landed = (landed_documents(landed_files, once_per_file=False)
+    landed = (landed_documents(landed_files, once_per_file=False, columns=["_id"])
               .select(object_id().alias("mongo_id")).where(F.col("mongo_id").isNotNull()))
     return (candidates.join(published, "mongo_id", "left_anti")
                       .join(landed, "mongo_id", "left_anti")

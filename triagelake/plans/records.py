@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triagelake.operators import records
+from triagelake.operators.joins import sized_broadcast
 from triagelake.operators.refine import refine_documents
 from triagelake.plans.ingest import refined_landed
 from triagelake.sources import versioned
-from triagelake.sources.documents import json_array_files
+from triagelake.sources.documents import distinct_landed_files, json_array_files, write_array_files
 from triagelake.tables import read_chat_sessions, read_gold_sessions, read_landed_files
 from triagelake.workspace import new_run_dir
 
@@ -45,12 +46,13 @@ def client_daily_summary_refresh(spark: SparkSession, tables_dir: str) -> DataFr
     return records.read_summary(spark, root)
 
 
-def landed_schema_drift(landed_files: DataFrame, folder: str) -> DataFrame:
-    """Fields and value types in a folder of JSON array files, with the times at which ``landed_files`` registers them."""
-    times = landed_files.groupBy(F.col("file_name").alias("name")).agg(
-        F.min("landed_at").alias("first_landed_at"), F.max("landed_at").alias("last_landed_at"))
-    files = json_array_files(landed_files.sparkSession, folder)
-    return records.schema_drift(files.join(times, F.col("file_name").eqNullSafe(F.col("name"))))
+def landed_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fields and value types of the landed documents, read from a folder with a file per landed array."""
+    landed = read_landed_files(spark, tables_dir)
+    folder = posixpath.join(new_run_dir(spark, "landed_schema_drift"), "files")
+    write_array_files(distinct_landed_files(landed), folder)
+    times = landed.groupBy("file_name").agg(F.min("landed_at").alias("first_landed_at"), F.max("landed_at").alias("last_landed_at"))
+    return records.schema_drift(json_array_files(spark, folder).join(sized_broadcast(times), "file_name"))
 
 
 RESEARCH_EXPORT_SQL = """

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -10,9 +12,7 @@ from triagelake.functions.time import utc_date
 from triagelake.operators.joins import sized_broadcast
 from triagelake.operators.refine import created_instant
 from triagelake.schemas import DOCUMENT_COLUMNS, DOCUMENT_SCHEMA
-
-# Column holding the parsed documents of a landed file; null when its body is not a JSON array.
-PARSED_DOCS = "__docs"
+from triagelake.sources.json_arrays import fitted, read_arrays
 
 
 def document_scan(spark: SparkSession, path: str, schema: T.StructType = DOCUMENT_SCHEMA) -> DataFrame:
@@ -28,13 +28,21 @@ def multiline_json_scan(spark: SparkSession, path: str, schema: T.StructType | N
     return reader.json(path)
 
 
-def json_array_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_name`` and whole ``body`` of each file under ``folder``, laid out as ``file_name=<name>/<file>``.
+def write_array_files(files: DataFrame, folder: str) -> None:
+    """Write each ``body`` as a file of its own: its ``file_name`` on the first line, then the JSON array.
 
-    Every file is read by one task, and files are spread over tasks.
+    All files lie in one folder, so that their number doesn't burden the file system's listing.
     """
-    return (spark.read.schema("body string, file_name string").option("wholetext", "true").text(folder)
-                 .select("file_name", "body"))
+    (files.select(F.concat_ws("\n", "file_name", "body").alias("value"))
+          .write.mode("errorifexists").option("maxRecordsPerFile", 1).text(folder))
+
+
+def json_array_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``file_name`` and ``body`` of each file that :func:`write_array_files` wrote to ``folder``."""
+    name_end = F.locate("\n", "value")
+    return (spark.read.option("wholetext", "true").text(folder)
+                 .select(F.substr("value", F.lit(1), name_end - 1).alias("file_name"),
+                         F.substr("value", name_end + 1).alias("body")))
 
 
 def high_water_mark(docs: DataFrame) -> DataFrame:
@@ -69,97 +77,68 @@ def distinct_landed_files(landed: DataFrame) -> DataFrame:
     return once.unionByName(copies)
 
 
-def json_elements(body: Column) -> Column:
-    """The elements of a body that is one JSON array and nothing else; null for any other body.
+def parse_bodies(landed: DataFrame, columns: Sequence[str] = DOCUMENT_COLUMNS) -> DataFrame:
+    """The other columns of ``landed``, ``readable``, and a ``document`` for each element of each ``body``.
 
-    The body is parsed inside brackets of its own, so text after the array makes it invalid.
+    A body is readable if it is one JSON array.  A field that is missing, JSON null or of the wrong JSON
+    type is null while the document's other fields keep their values; unknown fields are dropped.
+    An element that isn't an object is a document without values.  Only the ``columns`` are built.
+    Unreadable and empty bodies have one row, whose ``document`` is null.
     """
-    outer = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]"))).cast("array<variant>")
-    only = F.when(F.size(outer) == 1, F.get(outer, 0))
-    return F.when(F.schema_of_variant(only).startswith("ARRAY"), only.cast("array<variant>"))
-
-
-def _document(element: Column, typed: Column) -> Column:
-    """``typed``, a JSON element read as a document, with null for text fields that hold another type in the element."""
-
-    def text(value: Column, path: str) -> Column:
-        return F.when(F.schema_of_variant(F.try_variant_get(element, path, "variant")) == "STRING", value)
+    kind = T.StructType([f for f in DOCUMENT_SCHEMA if f.name in columns])
+    read, nothing = fitted(kind), dict.fromkeys(kind.names)
+    return read_arrays(landed, "body", kind, lambda value, _: read(value) or nothing).withColumnRenamed("element", "document")
 
-    fields = []
-    for field in DOCUMENT_SCHEMA:
-        value = typed.getField(field.name)
-        if isinstance(field.dataType, T.StringType):
-            value = text(value, f"$.{field.name}")
-        elif isinstance(field.dataType, T.StructType):
-            inner = [text(value.getField(f.name), f"$.{field.name}['{f.name}']").alias(f.name) for f in field.dataType]
-            value = F.when(value.isNotNull(), F.struct(*inner))
-        fields.append(value.alias(field.name))
-    return F.struct(*fields)
 
+def parsed_documents(parsed: DataFrame, *keep: str) -> DataFrame:
+    """The ``keep`` columns and the fields of each document of :func:`parse_bodies`."""
+    return parsed.where(F.col("document").isNotNull()).select(*keep, "document.*")
 
-def with_parsed_bodies(landed: DataFrame) -> DataFrame:
-    """Add the parsed documents of each body, read with the declared schema; an element that isn't an object is all null.
 
-    The elements are first paired with their typed form, so that each is read once and not once per field.
-    """
-    read = F.transform(json_elements(F.col("body")), lambda e: F.struct(
-        e.alias("element"), F.from_json(F.to_json(e), DOCUMENT_SCHEMA).alias("typed")))
-    return landed.withColumn(PARSED_DOCS, F.transform(read, lambda x: _document(x["element"], x["typed"])))
-
-
-def _exploded(parsed: DataFrame, *keep: str) -> DataFrame:
-    """The ``keep`` columns and a row per parsed document, ``d``.
+def parse_landed_files(landed: DataFrame) -> DataFrame:
+    """``file_name`` and the fields of every document of every readable landed file.
 
-    For a plain explode Spark would first filter on the size of the array, which parses each body again.
+    Registration copies of one file name count once.
     """
-    return parsed.select(*keep, F.explode_outer(PARSED_DOCS).alias("d")).where(F.col("d").isNotNull())
+    return parsed_documents(parse_bodies(distinct_landed_files(landed).select("file_name", "body")), "file_name")
 
 
-def parse_landed_files(landed: DataFrame) -> DataFrame:
-    """One row per document of every landed file whose body is a JSON array.
+def landed_documents(landed: DataFrame, once_per_file: bool = True, columns: Sequence[str] = DOCUMENT_COLUMNS) -> DataFrame:
+    """The documents of :func:`parse_landed_files` without the file name, or only some ``columns`` of them.
 
-    Bodies are parsed once with the declared document schema (not an inferred
-    one).  A field that is missing, JSON null or of the wrong JSON type is null
-    while the document's other fields keep their values; unknown fields are
-    dropped.  Registration copies of one file name count once.
+    ``once_per_file=False`` skips the de-duplication of registration copies for uses that copies
+    cannot change, such as a maximum or a set of ids.
     """
-    parsed = with_parsed_bodies(distinct_landed_files(landed).select("file_name", "body"))
-    return (_exploded(parsed, "file_name")
-                  .select("file_name", *[F.col("d").getField(c).alias(c) for c in DOCUMENT_COLUMNS]))
+    files = distinct_landed_files(landed) if once_per_file else landed
+    return parsed_documents(parse_bodies(files.select("body"), columns))
 
 
-def landed_documents(landed: DataFrame, once_per_file: bool = True) -> DataFrame:
-    """The documents of :func:`parse_landed_files` without the file name.
-
-    ``once_per_file=False`` skips the de-duplication of registration copies
-    (a shuffle of whole bodies) for uses that copies cannot change, such as a
-    maximum or a set of ids.
-    """
-    if once_per_file:
-        return parse_landed_files(landed).select(*DOCUMENT_COLUMNS)
-    parsed = with_parsed_bodies(landed.select("body"))
-    return (_exploded(parsed)
-                  .select(*[F.col("d").getField(c).alias(c) for c in DOCUMENT_COLUMNS]))
+def landed_creation_times(landed: DataFrame) -> DataFrame:
+    """``created_at`` of every landed document, copies included: all that a mark needs."""
+    return landed_documents(landed, once_per_file=False, columns=["created_at"])
 
 
 def invalid_landed_files(landed: DataFrame) -> DataFrame:
     """Names (and landing times) of files whose body is not a JSON array."""
-    parsed = with_parsed_bodies(distinct_landed_files(landed).select("file_name", "landed_at", "body"))
-    return parsed.where(F.col(PARSED_DOCS).isNull()).select("file_name", "landed_at")
+    return unreadable_files(parse_bodies(distinct_landed_files(landed).select("file_name", "landed_at", "body"), ["_id"]))
+
+
+def unreadable_files(parsed: DataFrame) -> DataFrame:
+    """Names and landing times of the unreadable files of :func:`parse_bodies`."""
+    return parsed.where(~F.col("readable")).select("file_name", "landed_at")
 
 
 def landed_file_inventory(landed: DataFrame) -> DataFrame:
     """Per UTC landing day: distinct files, unreadable files, empty files and documents.
 
-    Each body is measured where it is read, without building documents; only the small per-file summaries
-    are de-duplicated by file name and shuffled.
+    No document is built; elements are counted where their file is read.
     """
-    elements = json_elements(F.col("body"))
-    n_docs = F.when(elements.isNotNull(), F.size(elements))
-    files = (landed.select("file_name", "landed_at", n_docs.alias("n"))
-                   .dropDuplicates(["file_name"]))
+    counted = read_arrays(distinct_landed_files(landed).select("file_name", "landed_at", "body"), "body", T.BooleanType(),
+                          lambda *_: True)
+    files = (counted.groupBy("file_name", "landed_at")
+                    .agg(F.bool_and("readable").alias("readable"), F.count("element").alias("n")))
     return (files.groupBy(utc_date("landed_at").alias("day"))
                  .agg(F.count(F.lit(1)).alias("files"),
-                      F.count_if(F.col("n").isNull()).alias("invalid_files"),
-                      F.count_if(F.col("n") == 0).alias("empty_files"),
-                      F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("documents")))
+                      F.count_if(~F.col("readable")).alias("invalid_files"),
+                      F.count_if(F.col("readable") & (F.col("n") == 0)).alias("empty_files"),
+                      F.sum("n").alias("documents")))

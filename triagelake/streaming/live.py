@@ -17,7 +17,7 @@ from triagelake.operators.history import not_yet_published
 from triagelake.operators.refine import created_instant, object_id, refine_documents
 from triagelake.schemas import DOCUMENT_COLUMNS, GOLD_COLUMNS, GOLD_SCHEMA, MANDATORY_COLUMNS
 from triagelake.sources import fs, versioned
-from triagelake.sources.documents import PARSED_DOCS, distinct_landed_files, with_parsed_bodies
+from triagelake.sources.documents import distinct_landed_files, parse_bodies, parsed_documents, unreadable_files
 from triagelake.sources.sinks import parquet_append
 from triagelake.streaming.sinks import append_to_files, publish_complete, unique_name, upsert_updates, with_trigger
 from triagelake.streaming.sources import stream_sql
@@ -258,16 +258,13 @@ def start_gold_load(spark: SparkSession, landed_stream: DataFrame, gold_path: st
     published = [gold_path] if history_path is None else [history_path, gold_path]
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        files = with_parsed_bodies(distinct_landed_files(batch).select("file_name", "landed_at", "body")).persist()
+        files = parse_bodies(distinct_landed_files(batch)).persist()
         try:
-            invalid = files.where(F.col(PARSED_DOCS).isNull()).select("file_name", "landed_at")
             quarantine = posixpath.join(quarantine_path, f"batch={batch_id}")
             if not fs.exists(spark, posixpath.join(quarantine, "_SUCCESS")):
-                parquet_append(invalid, quarantine)
-            docs = (files.select(F.explode(PARSED_DOCS).alias("d"))
-                         .select(*[F.col("d").getField(c).alias(c) for c in DOCUMENT_COLUMNS]))
+                parquet_append(unreadable_files(files), quarantine)
             gold = spark.read.schema(GOLD_SCHEMA).parquet(*published)
-            fresh = not_yet_published(refine_documents(docs), gold)
+            fresh = not_yet_published(refine_documents(parsed_documents(files)), gold)
             if quality_path is None:
                 parquet_append(fresh, gold_path)
                 return
