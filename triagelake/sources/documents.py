@@ -40,7 +40,7 @@ def write_array_files(files: DataFrame, folder: str) -> None:
 def json_array_files(spark: SparkSession, folder: str) -> DataFrame:
     """``file_name`` and ``body`` of each file that :func:`write_array_files` wrote to ``folder``."""
     name_end = F.locate("\n", "value")
-    return (spark.read.option("wholetext", "true").text(folder)
+    return (spark.read.text(folder, wholetext=True)
                  .select(F.substr("value", F.lit(1), name_end - 1).alias("file_name"),
                          F.substr("value", name_end + 1).alias("body")))
 
