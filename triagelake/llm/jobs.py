@@ -1,7 +1,7 @@
 """One job per corpus operator, each over whole tables of a tables directory.
 
 ``documents`` holds the corpus, ``labels`` marks some documents as good or toxic, ``benchmark``
-holds test items and ``pages`` URLs.
+holds test items, ``pages`` URLs and ``embeddings`` vectors.
 """
 
 from __future__ import annotations
@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from triagelake.llm import (decontamination, language, licenses, personal_data, quality, segmentation, simhash,
-                            token_counts, toxicity, url_filter)
+from triagelake.llm import (archives, conversations, decontamination, language, licenses, personal_data, quality, segmentation,
+                            simhash, token_counts, toxicity, url_filter, whitening)
+from triagelake.operators.joins import sized_broadcast
 from triagelake.tables import read_table
 from triagelake.workspace import new_run_dir, write_and_read
 
@@ -100,3 +101,35 @@ def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
 def license_notices(spark: SparkSession, tables: str) -> DataFrame:
     """The licences that each document names."""
     return licenses.scan(read_table(spark, tables, "documents"))
+
+
+def archived_pages(spark: SparkSession, arcs: str, warcs: str) -> DataFrame:
+    """Convert ARC archives of pages to WARC, and tell how each page is stored there.
+
+    A page's id is the header ``X-Page-Id`` of its HTTP response.  Of pages with equal content that
+    with the smallest id keeps it; ``refers_to`` names it for the others.
+    """
+    page = F.regexp_extract(F.col("http").cast("string"), r"\r\nX-Page-Id: ([0-9-]+)\r\n", 1).try_cast("long")
+    archives.convert(spark, arcs, warcs, first=page)
+    stored = archives.read_warc(spark, warcs).select("record_id", "type", "refers_to", "payload_bytes", "payload_digest", page.alias("page_id"))
+    stored = write_and_read(stored, "archived_pages")
+    kept = stored.select(F.col("record_id").alias("refers_to"), F.col("page_id").alias("kept_page")).join(
+        stored.select("refers_to").distinct(), "refers_to", "left_semi")
+    return stored.join(sized_broadcast(kept), "refers_to", "left").select(
+        "page_id", "payload_bytes", "payload_digest", F.col("type").alias("record_type"), F.col("kept_page").alias("refers_to"))
+
+
+def repaired_conversations(turns: DataFrame, ids: DataFrame) -> DataFrame:
+    """What is wrong with each conversation and what its repair costs; those of ``ids`` without turns have nothing wrong."""
+    found = conversations.report(turns)
+    nothing = {f.name: F.lit(0).cast("long") for f in found.schema if f.dataType.typeName() == "long"}
+    nothing |= {"audit": F.lit(""), "repaired_sha256": F.sha2(F.lit(""), 256)}
+    every = ids.select(F.col("conv_id").alias("id")).distinct()
+    return every.join(found, F.col("id").eqNullSafe(F.col("conv_id")), "left").select(
+        F.col("id").alias("conv_id"), *[F.coalesce(c, nothing[c]).alias(c) for c in found.columns if c != "conv_id"])
+
+
+def whitened_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """Each vector's place along the main directions of all vectors."""
+    vectors = read_table(spark, tables, "embeddings").select("vec_id", whitening.in_steps(F.col("embedding")).alias("x"))
+    return whitening.whiten(vectors, whitening.fit(vectors))
