@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from triagelake.llm.tagger import PADDING, Tagger, classes
 from triagelake.llm.text import map_texts
@@ -44,8 +45,8 @@ def valid(kind: str, text: str) -> bool:
     """Whether a span can be what it looks like."""
     digits = re.sub("[^0-9]", "", text)
     if kind == "ip":
-        numbers = re.findall("[0-9]+", text)
-        return len(numbers) == 4 and all(len(n.lstrip("0")) <= 3 and int(n) <= 255 for n in numbers)
+        numbers = [n.lstrip("0") for n in re.findall("[0-9]+", text)]
+        return len(numbers) == 4 and all(len(n) <= 3 and int(n or 0) <= 255 for n in numbers)
     if kind == "card":
         return 13 <= len(digits) <= 19 and luhn(digits)
     if kind == "phone":
@@ -122,9 +123,13 @@ def labelled_windows(docs: DataFrame) -> list[tuple[str, list[tuple[str, int, in
             for text in batch.columns[0].to_pylist():
                 spans = patterns(text)
                 for start, end in _stretches(text):
-                    part = text[start:min(end, start + WINDOW)]
-                    inside = [(k, a - start, b - start) for k, a, b in spans if start <= a and b <= start + len(part)]
-                    parts.append({"part": part, "spans": [f"{k}:{a}:{b}" for k, a, b in inside]})
+                    while start < end:
+                        stop = min(end, start + WINDOW)
+                        # a window ends before a span that it can't hold whole, unless the span is longer than a window
+                        stop = min((a for _, a, b in spans if start < a < stop < b), default=stop)
+                        inside = [f"{k}:{a - start}:{b - start}" for k, a, b in spans if start <= a and b <= stop]
+                        parts.append({"part": text[start:stop], "spans": inside})
+                        start = stop
             yield pa.RecordBatch.from_pylist(parts, schema=pa.schema([("part", pa.string()), ("spans", pa.list_(pa.string()))]))
 
     rows = (docs.where(F.col("text").rlike("[0-9@]")).select("text").mapInArrow(cut, "part string, spans array<string>")
@@ -241,6 +246,6 @@ def mask(docs: DataFrame, tagger: Tagger | None) -> DataFrame:
     def measure(texts: list) -> list:
         return [[None if t is None else masked(t, base + added) for t, (base, added) in zip(texts, find(texts, tagger), strict=True)]]
 
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in others) + ", text string"
-    return map_texts(docs, [F.col(f"`{f.name}`") for f in others], F.col("text"), schema.removeprefix(", "), measure).select(
+    schema = T.StructType([*others, T.StructField("text", T.StringType())])
+    return map_texts(docs, [F.col(f"`{f.name}`") for f in others], F.col("text"), schema, measure).select(
         *[f"`{c}`" for c in docs.columns])

@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
 #: Lower-cases A-Z and blanks every ASCII character that is neither a letter nor a digit.
@@ -41,14 +42,16 @@ def text_key(text: Column) -> Column:
     return F.xxhash64(text)
 
 
-def map_texts(docs: DataFrame, keep: list[Column | str], text: Column, schema: str,
+def map_texts(docs: DataFrame, keep: list[Column | str], text: Column, schema: str | T.StructType,
               measure: Callable[[list], list]) -> DataFrame:
     """One row per document: the ``keep`` columns, then the columns that ``measure`` returns.
 
     ``schema`` names all columns of the result.  ``measure`` gets the texts of up to
     ``SLICE`` documents and returns one list or array per new column.
     """
-    source = docs.select(*keep, text.alias("text_to_measure"))
+    # names of the tables' own, which may repeat or hold any character, stay outside
+    columns = [*(F.col(k) if isinstance(k, str) else k for k in keep), text]
+    source = docs.select(*[c.alias(f"column_{i}") for i, c in enumerate(columns)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -58,7 +61,7 @@ def map_texts(docs: DataFrame, keep: list[Column | str], text: Column, schema: s
                     [*part.columns[:-1], *[x if isinstance(x, pa.Array) else pa.array(x, t) for x, t in
                                            zip(measure(part.columns[-1].to_pylist()), types, strict=True)]], names=names)
 
-    parsed = docs.sparkSession.createDataFrame([], schema).schema
+    parsed = schema if isinstance(schema, T.StructType) else docs.sparkSession.createDataFrame([], schema).schema
     names = parsed.names
     from pyspark.sql.pandas.types import to_arrow_type
     types = [to_arrow_type(f.dataType) for f in parsed.fields[len(source.columns) - 1:]]
