@@ -31,7 +31,8 @@ CONTEXT = 5
 #: Words, blank lines, and quotation marks; an apostrophe within a word is neither an opening nor a closing one.
 TOKENS = re.compile(rb"""[0-9A-Za-z\x80-\xff]+|(?P<opens>(?<![^\s(\[{,:-])["'](?=\S))|["'](?![0-9A-Za-z\x80-\xff])|\n\s*\n""")
 MIN_SUPPORT = 3
-MAX_TERMS = 400
+#: Terms to learn at most; of more, those that mark the most toxic documents not yet marked are kept.
+LEARNED_TERMS = 400
 
 
 class Lexicon:
@@ -139,12 +140,13 @@ def _features(text: bytes | None, lexicon: Lexicon, seen: dict) -> list[float]:
     return [*np.log1p(totals), float(np.log1p(100 * totals[:2].sum() / len(words)))]
 
 
-def learn_terms(docs: DataFrame, labels: DataFrame, known: list[str] = INSULTS) -> list[str]:
+def learn_terms(docs: DataFrame, labels: DataFrame, known: list[str] = INSULTS, most: int = LEARNED_TERMS) -> list[str]:
     """The known terms and those that tell toxic documents from others in the labelled ones.
 
     A term must stand in at least ``MIN_SUPPORT`` toxic documents and in next to no others.  A
     document counts half as much for each term chosen from it, so a group of copies can't fill
-    the lexicon with its own words.
+    the lexicon with its own words.  Beyond ``most`` terms, and beyond the 20 times as many candidates
+    that stand in the most toxic texts, rarer ones are left out.
     """
     words = F.array_distinct(F.split(F.lower("text"), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"))
     labelled = docs.join(F.broadcast(labels), "doc_id").select("doc_id", "toxic", "text")
@@ -154,13 +156,13 @@ def learn_terms(docs: DataFrame, labels: DataFrame, known: list[str] = INSULTS)
         F.sum(F.when(F.col("toxic") == 1, F.col("n")).otherwise(0)).alias("toxic"), F.sum("n").alias("all"),
         F.count_if(F.col("toxic") == 1).alias("texts"))
     telling = counts.where((F.col("toxic") >= MIN_SUPPORT) & (F.col("toxic") >= 0.95 * F.col("all")))
-    telling = telling.orderBy(F.desc("texts"), F.desc("toxic"), "word").limit(20 * MAX_TERMS)
+    telling = telling.orderBy(F.desc("texts"), F.desc("toxic"), "word").limit(20 * most)
     members = (held.where("toxic = 1").join(F.broadcast(telling.select("word")), "word")
                .groupBy("word").agg(F.collect_set("doc_id").alias("ids")).collect())
     of = {r.word: r.ids for r in members}
     share: Counter = Counter()
     terms = []
-    while of and len(terms) < MAX_TERMS:
+    while of and len(terms) < most:
         gain = {w: sum(0.5 ** share[i] for i in ids) for w, ids in of.items()}
         best = max(gain, key=lambda w: (gain[w], w))
         if gain[best] < MIN_SUPPORT - 1:
@@ -175,9 +177,10 @@ def fit(docs: DataFrame, labels: DataFrame) -> tuple[list[str], list[float]]:
     """The lexicon and the weights of a document's features, the constant first.
 
     ``labels`` has ``doc_id`` and ``toxic``; of more than ``LABELLED_DOCUMENTS`` rows the same
-    ones are used in each run.  Without labels a document with any term counts as toxic.
+    ones are used in each run.  A document with several labels is toxic if one of them says so.  Without labels a document with any term counts as toxic.
     """
-    some = (labels.where("doc_id is not null and toxic is not null").select("doc_id", "toxic").dropDuplicates(["doc_id"])
+    docs = docs.select("doc_id", "text")
+    some = (labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
             .orderBy(F.xxhash64("doc_id"), "doc_id").limit(LABELLED_DOCUMENTS))
     terms = learn_terms(docs, some)
     rows = features(docs.join(F.broadcast(some), "doc_id"), terms, ["doc_id", "toxic"]).select("toxic", "features").collect()
