@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from triagelake.llm.text import LOWER, map_texts
+from triagelake.operators.joins import sized_broadcast
 
 SLOTS = 2048
 CENTROIDS = 4
@@ -93,9 +94,12 @@ def fit(docs: DataFrame) -> Model | None:
     if not df[-1]:
         return None
     idf = np.log((1 + df[-1]) / (1 + df[:-1])).astype(np.float32) + 0.1
-    # the texts with the smallest hashes; only hashes are sorted
+    # the texts with the smallest hashes: those below a bound that some more than enough texts pass are ranked
+    hashed = labelled.select("lang", F.xxhash64("text").alias("hash"))
+    texts = hashed.groupBy("lang").agg(F.approx_count_distinct("hash").alias("texts"))
+    place = F.col("hash") / 2.0**64 + 0.5
     first = Window.partitionBy("lang").orderBy("hash")
-    hashes = (labelled.select("lang", F.xxhash64("text").alias("hash")).distinct()
+    hashes = (hashed.join(sized_broadcast(texts), "lang").where(place * F.col("texts") <= 2 * SAMPLE).select("lang", "hash").distinct()
               .withColumn("n", F.row_number().over(first)).where(F.col("n") <= SAMPLE).select("lang", "hash"))
     rows = (labelled.withColumn("hash", F.xxhash64("text")).join(F.broadcast(hashes), ["lang", "hash"])
             .select("lang", "hash", F.col("text").cast("binary").alias("text"))
