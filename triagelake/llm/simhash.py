@@ -94,13 +94,14 @@ def buckets(points: DataFrame, most: int = BUCKET) -> DataFrame:
         large = write_and_read(large, "large_buckets")
         small = dealt.join(large, ["way", "key"], "left_anti").select("fingerprint", "way", "key")
         done = small if done is None else done.union(small)
-        finer, again, next_first = [], None, first + len(ways)
-        for k, equal in enumerate(ways):
-            parts = [equal + p for p in _parts([b for b in range(64) if b not in equal])]
-            members = dealt.join(large.where(F.col("way") == first + k), ["way", "key"], "left_semi")
-            part = _dealt(members, parts, next_first + len(finer))
-            again, finer = part if again is None else again.union(part), finer + parts
-        ways, first, dealt = finer, next_first, write_and_read(again, "finer_buckets")
+        finer = [equal + part for equal in ways for part in _parts([b for b in range(64) if b not in equal])]
+        masks = F.array(*[F.lit(_mask(bits)) for bits in finer])
+        place = lambda k: 4 * (F.col("way") - first) + k
+        again = dealt.join(large, ["way", "key"], "left_semi").select("fingerprint", F.explode(F.transform(
+            F.sequence(F.lit(0), F.lit(3)), lambda k: F.struct(
+                (place(k) + (first + len(ways))).alias("way"), F.col("fingerprint").bitwiseAND(F.get(masks, place(k))).alias("key"))))
+            .alias("x")).select("fingerprint", "x.*")
+        ways, first, dealt = finer, first + len(ways), write_and_read(again, "finer_buckets")
     return dealt if done is None else done.union(dealt.select("fingerprint", "way", "key"))
 
 
