@@ -2,8 +2,8 @@
 
 Everything is DataFrame functions and Spark's own trees.  The features are lexical: lengths,
 depth, digits, entropy, parameters, and how
-common a host's last two labels are.  The trees learn from labelled URLs; by default a list
-of words in host names labels them.
+common a host's last two labels are.  The trees learn from labelled URLs; by default these are
+the ones that a rule decides.
 """
 
 from __future__ import annotations
@@ -13,6 +13,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from triagelake.workspace import write_and_read
+
 #: A host with its subdomains and the start of a path, and what happens to such URLs.
 RULES = {
     "com/": "allow",
@@ -21,8 +23,10 @@ RULES = {
     "net/es/": "block",
     "net/fr/": "block",
 }
-#: Words in host names of unwanted sites, which label URLs to learn from.
-UNWANTED = ["ads-", "adult", "bets", "casino", "cheap", "pills", "poker", "porn", "replica", "spam", "viagra", "xxx"]
+#: A host suffix with more than this share of all pages is joined apart from the others.
+FREQUENT = 0.001
+#: How likely the trees must find a URL to be one to block; a wrong block loses a page for good.
+SURE = 0.8
 #: Labelled URLs to learn from at most.
 LABELLED_URLS = 20_000
 FEATURES = ["url_length", "host_length", "path_length", "depth", "labels", "digit_ratio", "hyphens", "entropy",
@@ -56,9 +60,13 @@ def lexical(pages: DataFrame) -> DataFrame:
     share = lambda c: F.length(F.replace(url, c, F.lit(""))) / n
     entropy = F.aggregate(F.array_distinct("letters"), F.lit(0.0), lambda s, c: s - (1 - share(c)) * F.log2(1 - share(c) + 1e-12))
     own = pages.withColumn("letters", letters).withColumn("suffix", F.substring_index("host", ".", -2))
-    suffixes = own.groupBy("suffix").agg(F.count("*").alias("pages"))
-    shares = suffixes.select("suffix", F.log2(F.col("pages") / F.lit(max(1, pages.count()))).alias("suffix_share"))
-    return own.join(shares, "suffix").select(
+    total = max(1, pages.count())
+    suffixes = write_and_read(own.groupBy("suffix").agg(F.count("*").alias("pages")), "host_suffixes")
+    shares = suffixes.select("suffix", F.log2(F.col("pages") / total).alias("suffix_share"), (F.col("pages") > FREQUENT * total).alias("frequent"))
+    # at most a thousand suffixes are frequent; those that hold many pages never meet in one task
+    frequent = F.broadcast(shares.where("frequent").drop("frequent"))
+    joined = own.join(frequent, "suffix").union(own.join(frequent, "suffix", "left_anti").join(shares.where("not frequent").drop("frequent"), "suffix"))
+    return joined.select(
         *pages.columns, F.length(url).alias("url_length"), F.length("host").alias("host_length"), F.length("path").alias("path_length"),
         F.size(F.array_remove(F.split("path", "/"), "")).alias("depth"), F.size(F.split("host", r"\.")).alias("labels"),
         (F.length(F.regexp_replace(url, "[^0-9]", "")) / n).alias("digit_ratio"),
@@ -76,26 +84,22 @@ def fit(labelled: DataFrame):
     try:
         if some.select("block").distinct().count() < 2:
             return None
-        return GBTClassifier(featuresCol="features", labelCol="block", maxDepth=4, maxIter=20, seed=7).fit(some)
+        return GBTClassifier(featuresCol="features", labelCol="block", maxDepth=4, maxIter=20, seed=7).setThresholds([1 - SURE, SURE]).fit(some)
     finally:
         some.unpersist()
 
 
-def unwanted(words: list[str] = UNWANTED) -> Column:
-    """1 for hosts whose names hold one of the words, else 0."""
-    return F.col("host").rlike("|".join(words)).cast("int")
-
-
 def judge(pages: DataFrame, rules: dict[str, str] = RULES, label: Column | None = None) -> DataFrame:
     """``page_id``, ``host``, ``path``, ``rule`` and ``verdict`` (allow or block) for each page.
 
     Null and malformed URLs have no host and no path; they fit no rule and are left to the trees.
     Repeated rows get a row each.  ``label`` gives a URL's label to learn from: 1 to block, 0 to
-    allow, null for none.  If all labels are equal, URLs without a rule are allowed.
+    allow, null for none; by default it is the verdict of the rule that fits.  If all labels are equal,
+    URLs without a rule are allowed.
     """
     read = lexical(parts(pages.select("page_id", "url")).withColumn("rule", rule_of(rules)))
     ruled = F.coalesce(*[F.when(F.col("rule") == r, F.lit(v)) for r, v in rules.items()])
-    model = fit(read.withColumn("block", unwanted() if label is None else label).where("host != '' and block is not null"))
+    model = fit(read.withColumn("block", (ruled == "block").cast("int") if label is None else label).where("host != '' and block is not null"))
     if model is None:
         judged = read.withColumn("prediction", F.lit(0.0))
     else:
