@@ -18,8 +18,9 @@ from triagelake.workspace import write_and_read
 
 def _without(docs: DataFrame, gone: DataFrame, how: str = "left_anti") -> DataFrame:
     """The documents but for those that ``gone`` names by ``doc_id`` and ``text_key``; only those with ``left_semi``."""
-    named = gone.select(F.col("doc_id").alias("gone_id"), F.col("text_key").alias("gone_key")).distinct()
-    return docs.join(named, docs["doc_id"].eqNullSafe(F.col("gone_id")) & (text_key(docs["text"]) == F.col("gone_key")), how)
+    mark = max(map(len, docs.columns)) * "_"  # longer than any column's name
+    named = gone.select(F.col("doc_id").alias(mark + "id"), F.col("text_key").alias(mark + "key")).distinct()
+    return docs.join(named, F.col("doc_id").eqNullSafe(F.col(mark + "id")) & (text_key(F.col("text")) == F.col(mark + "key")), how)
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
