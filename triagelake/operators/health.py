@@ -99,3 +99,60 @@ def handoff_waits(docs: DataFrame, handoffs: DataFrame) -> DataFrame:
                    .select("hour", "wait", "rank", (F.col("before") + within).alias("upto"))
                    .where("upto >= rank").groupBy("hour").agg((F.min("wait") / 1e6).alias("p90_wait")))
     return totals.join(F.broadcast(p90), "hour", "left").select("hour", "handed", "unanswered", "mean_wait", "p90_wait")
+
+
+def wave_onsets(gold: DataFrame, diagnostic: str = "covid", baseline: int = 28, drift: float = 0.5, alarm: float = 5.0) -> DataFrame:
+    """Per client the day on which daily cases have clearly risen, and the day on which the rise began.
+
+    Cases above those of the first ``baseline`` days, in standard deviations and less ``drift``, add up
+    and never fall below zero; the alarm comes when they reach ``alarm``.
+    """
+    dated = gold.where(F.col("created_at_utc").isNotNull()).withColumn("day", utc_date("created_at_utc"))
+    first, last = (F.lit(day) for day in dated.agg(F.min("day"), F.max("day")).first())
+    daily = (dated.where(F.col("client_id").isNotNull() & (F.col("diagnostic") == diagnostic))
+                  .groupBy("client_id", "day").agg(F.countDistinct("mongo_id").alias("cases")))
+    calendar = daily.select("client_id").distinct().select("client_id", F.explode(F.sequence(first.cast("date"), last.cast("date"))).alias("day"))
+    number = F.date_diff("day", first)
+    whole, by_day = Window.partitionBy("client_id"), Window.partitionBy("client_id").orderBy("day")
+    early = F.when(number < baseline, F.col("cases"))
+    rise = (F.col("cases") - F.avg(early).over(whole)) / F.greatest(F.stddev_pop(early).over(whole), F.lit(1.0)) - drift
+    steps = (calendar.join(daily, ["client_id", "day"], "left").fillna(0, ["cases"])
+                     .withColumn("rise", rise).where(number >= baseline)
+                     .withColumn("sum", F.sum("rise").over(by_day)))
+    above = F.round(F.col("sum") - F.least(F.lit(0.0), F.min("sum").over(by_day)), 6)
+    steps = steps.withColumn("above", above)
+    start = F.coalesce(F.date_add(F.max(F.when(F.col("above") <= 0, F.col("day"))).over(by_day), 1), F.date_add(first, baseline))
+    return (steps.withColumn("wave_start", start).where(F.col("above") >= alarm).groupBy("client_id")
+                 .agg(F.min(F.struct("day", "wave_start")).alias("x"))
+                 .select("client_id", "x.wave_start", F.col("x.day").alias("alarm_day")))
+
+
+def queue_peaks(docs: DataFrame, handoffs: DataFrame) -> DataFrame:
+    """Per hour the most users who waited for a human at once, and how many waited on average.
+
+    Users join the queue when their session starts and leave it with the first answer.  Changes are
+    added up within each hour, on top of what the hours before left: only one row per hour passes
+    through a single task.
+    """
+    starts = (docs.select(object_id().alias("mongo_id"), created_instant().alias("start")).dropna()
+                  .groupBy("mongo_id").agg(F.unix_micros(F.min("start")).alias("start")))
+    answers = handoffs.dropna(subset=["mongo_id", "handed_at"]).groupBy("mongo_id").agg(F.unix_micros(F.min("handed_at")).alias("answer"))
+    hour = 3_600_000_000
+    moves = (starts.join(answers, "mongo_id").where("answer > start")
+                   .select(F.inline(F.array(F.struct(F.col("start").alias("at"), F.lit(1).alias("change")),
+                                            F.struct(F.col("answer").alias("at"), F.lit(-1).alias("change")))))
+                   .withColumn("hour", F.floor(F.col("at") / hour))
+                   .groupBy("hour", "at").agg(F.sum("change").alias("change")))
+    by_hour = Window.orderBy("hour")
+    hours = (moves.groupBy("hour").agg(F.sum("change").alias("change"))
+                  .withColumns({"left": F.sum("change").over(by_hour), "next": F.coalesce(F.lead("hour").over(by_hour), F.col("hour") + 1)}))
+    # each hour begins with those whom the hour before left waiting
+    begun = hours.select("hour", (F.col("left") - F.col("change")).alias("waiting"), "left", F.explode(F.sequence("hour", F.col("next") - 1)).alias("of"))
+    opening = begun.select(F.col("of").alias("hour"), (F.col("of") * hour).alias("at"),
+                           F.when(F.col("of") == F.col("hour"), F.col("waiting")).otherwise(F.col("left")).alias("change"))
+    by_time = Window.partitionBy("hour").orderBy("at")
+    counted = (moves.union(opening).groupBy("hour", "at").agg(F.sum("change").alias("change"))
+                    .select("hour", F.sum("change").over(by_time).alias("waiting"),
+                            (F.coalesce(F.lead("at").over(by_time), (F.col("hour") + 1) * hour) - F.col("at")).alias("lasts")))
+    return (counted.groupBy("hour").agg(F.max("waiting").alias("peak"), (F.sum(F.col("waiting") * F.col("lasts")) / hour).alias("mean_waiting"))
+                   .where("peak > 0").select(F.timestamp_micros(F.col("hour") * hour).alias("hour_start"), "peak", "mean_waiting"))

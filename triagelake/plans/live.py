@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from triagelake.operators import reports
 from triagelake.plans.ingest import refined_landed, start_additions
-from triagelake.schemas import DOCUMENT_SCHEMA, GOLD_SCHEMA, LANDED_FILE_SCHEMA
+from triagelake.schemas import DOCUMENT_SCHEMA, GOLD_SCHEMA, HANDOFF_SCHEMA, LANDED_FILE_SCHEMA
 from triagelake.sources.sinks import parquet_append
-from triagelake.streaming import live
+from triagelake.streaming import live, waits
 from triagelake.streaming.sinks import drain
 from triagelake.streaming.sources import stream_parquet_source, stream_table
 from triagelake.tables import CHAT_SESSIONS, GOLD_SESSIONS, LANDED_FILES, read_gold_sessions, read_landed_files, table_path
@@ -204,3 +204,45 @@ def live_views_during_load(spark: SparkSession, tables_dir: str) -> DataFrame:
         for view in views:
             view.stop()
     return spark.read.parquet(out)
+
+
+def live_handoff_waits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long each user waited for the human who answered, from the streams of sessions and hand-offs."""
+    run, ckpt = _run(spark, "live_handoff_waits")
+    out = posixpath.join(run, "waits")
+    drain(waits.start_handoff_waits(_chat_stream(spark, tables_dir), stream_table(spark, tables_dir, "handoffs", HANDOFF_SCHEMA), out, ckpt))
+    return live.read_sink(spark, out, waits.WAITS_SCHEMA)
+
+
+def unanswered_handoff_alerts(spark: SparkSession, tables_dir: str, minutes: int = 30) -> DataFrame:
+    """Alerts for users who were handed over to a human and had no answer for some minutes.
+
+    Once both streams are drained the clock is set far ahead, and the query goes on from its
+    checkpoint, so that every deadline passes.
+    """
+    run, ckpt = _run(spark, "unanswered_handoff_alerts")
+    out, clock = posixpath.join(run, "alerts"), posixpath.join(run, "clock")
+    for time in ("1970-01-01 00:00:00", "2200-01-01 00:00:00"):
+        waits.tick(spark, clock, time)
+        drain(waits.start_unanswered_alerts(
+            _chat_stream(spark, tables_dir), stream_table(spark, tables_dir, "handoffs", HANDOFF_SCHEMA),
+            stream_parquet_source(spark, clock, spark.read.parquet(clock).schema), out, ckpt, minutes))
+    return live.read_sink(spark, out, waits.ALERTS_SCHEMA)
+
+
+LIVE_HANDOFF_WAITS_SQL = """
+WITH s AS (SELECT DISTINCT _id."$oid" AS mongo_id, client_id, try_cast(created_at."$date" AS TIMESTAMPTZ) AS started_at
+           FROM chat_sessions WHERE regexp_full_match(created_at."$date", '.+T.+(Z|[+-][0-9:]+)'))
+SELECT DISTINCT mongo_id, client_id, started_at, handed_at, (epoch_us(handed_at) - epoch_us(started_at)) / 1e6 AS wait_seconds
+FROM s JOIN handoffs USING (mongo_id)
+WHERE epoch_us(handed_at) - epoch_us(started_at) BETWEEN -60000000 AND 86400000000
+"""
+
+UNANSWERED_HANDOFF_ALERTS_SQL = """
+WITH s AS (SELECT _id."$oid" AS mongo_id, bool_or(atendimento_humano) AS handed,
+                  min(CASE WHEN regexp_full_match(created_at."$date", '.+T.+(Z|[+-][0-9:]+)') THEN try_cast(created_at."$date" AS TIMESTAMPTZ) END) AS t
+           FROM chat_sessions GROUP BY 1)
+SELECT mongo_id, t AS started_at, t + INTERVAL 30 MINUTE AS due_at FROM s
+WHERE handed AND t IS NOT NULL AND mongo_id NOT IN (
+    SELECT mongo_id FROM s JOIN handoffs h USING (mongo_id) WHERE handed_at <= t + INTERVAL 30 MINUTE)
+"""

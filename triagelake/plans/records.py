@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import posixpath
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from triagelake.operators import records
+from triagelake.operators import mending, records
 from triagelake.operators.joins import sized_broadcast
-from triagelake.operators.refine import refine_documents
+from triagelake.operators.refine import object_id, refine_documents
+from triagelake.schemas import GOLD_COLUMNS, GOLD_SCHEMA
 from triagelake.plans.ingest import refined_landed
 from triagelake.sources import versioned
-from triagelake.sources.documents import distinct_landed_files, json_array_files, write_array_files
+from triagelake.sources.documents import distinct_landed_files, json_array_files, landed_documents, write_array_files
 from triagelake.tables import read_chat_sessions, read_gold_sessions, read_landed_files
 from triagelake.workspace import new_run_dir
 
@@ -55,6 +58,53 @@ def landed_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     return records.schema_drift(json_array_files(spark, folder).join(sized_broadcast(times), "file_name"))
 
 
+def landed_file_salvage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole documents of landed files that were cut off, which no later extraction fetches again.
+
+    They are landed anew as JSON lines with all their fields, beside a report of what each file gave.
+    """
+    run = new_run_dir(spark, "landed_file_salvage")
+    found = mending.whole_documents(distinct_landed_files(read_landed_files(spark, tables_dir)))
+    found.write.parquet(posixpath.join(run, "found"))
+    found = spark.read.schema(found.schema).parquet(posixpath.join(run, "found"))
+    documents = found.where(F.col("element").isNotNull())
+    # line breaks stand only between a document's values, never within them
+    documents.select(F.translate("element.text", "\r\n", "  ")).write.text(posixpath.join(run, "landing"))
+    found.groupBy("file_name").agg(F.count("element").alias("documents")).write.parquet(posixpath.join(run, "report"))
+    return documents.select("file_name", "element.document.*")
+
+
+def gold_answer_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold with the triage answers that were lost because a document listed them in another order.
+
+    The repaired history replaces the table as a whole; the number of restored answers is written beside it.
+    """
+    run = new_run_dir(spark, "gold_answer_repair")
+    repaired = mending.with_source_answers(read_gold_sessions(spark, tables_dir), read_chat_sessions(spark, tables_dir))
+    kinds, restored = ["restored_days", "restored_contact"], Observation("restored_answers")
+    versioned.replace(spark, repaired.observe(restored, *[F.count_if(k).alias(k) for k in kinds]).select(*GOLD_COLUMNS), posixpath.join(run, "gold"))
+    counts = [(k, restored.get.get(k, 0)) for k in kinds]
+    spark.createDataFrame(counts, "kind string, answers long").write.parquet(posixpath.join(run, "report"))
+    return versioned.read_current(spark, posixpath.join(run, "gold"), GOLD_SCHEMA)
+
+
+def user_erasure(spark: SparkSession, tables_dir: str, users: Sequence[str] | None = None) -> DataFrame:
+    """Write gold and the landed files anew without some users, and count what both hold afterwards.
+
+    By default these are the ten users with most sessions in gold.
+    """
+    run = new_run_dir(spark, "user_erasure")
+    gold, files = read_gold_sessions(spark, tables_dir), distinct_landed_files(read_landed_files(spark, tables_dir))
+    users = mending.busiest_users(gold, 10) if users is None else users
+    kept, rewritten = mending.without_users(gold, files, users)
+    versioned.replace(spark, kept, posixpath.join(run, "gold"))
+    versioned.replace(spark, rewritten, posixpath.join(run, "landed_files"))
+    documents = landed_documents(versioned.read_current(spark, posixpath.join(run, "landed_files")), columns=["_id", "user_ID"])
+    sessions = versioned.read_current(spark, posixpath.join(run, "gold")).select(F.lit("gold").alias("layer"), "mongo_id", "user_ID")
+    return (sessions.union(documents.select(F.lit("landed"), object_id(), "user_ID"))
+                    .groupBy("layer", "mongo_id", "user_ID").agg(F.count("*").alias("rows")))
+
+
 RESEARCH_EXPORT_SQL = """
 WITH g AS (SELECT *, strftime(created_at_utc AT TIME ZONE 'UTC', '%Y-%m') AS period FROM gold_sessions),
      k AS (SELECT client_id, period FROM g GROUP BY 1, 2 HAVING count(DISTINCT user_ID) >= 5)

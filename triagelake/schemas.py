@@ -56,6 +56,12 @@ LANDED_FILE_SCHEMA = T.StructType([
     T.StructField("body", T.StringType(), True),
 ])
 
+# One row per time a session was passed to a human; ``handed_at`` is null when the user left before.
+HANDOFF_SCHEMA = T.StructType([
+    T.StructField("mongo_id", T.StringType(), True),
+    T.StructField("handed_at", T.TimestampType(), True),
+])
+
 # Known values of the categorical fields, as the chatbot emits them.
 CHANNELS = ["WhatsApp", "Telegram", "Site"]
 SERVICES = ["exame_covid_online", "marcar_consulta_presencial", "marcar_consulta_online"]

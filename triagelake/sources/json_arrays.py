@@ -82,6 +82,23 @@ def valid_text(text: str) -> str:
     return text if text.isascii() else text.encode("utf-8", "replace").decode()
 
 
+def filter_arrays(texts: DataFrame, column: str, keep: Callable[[object, object], bool], given: str) -> DataFrame:
+    """The rows with only those elements of each readable array that ``keep`` accepts, their text unchanged.
+
+    ``keep`` gets an element's value and the row's value of ``given``, which is dropped.
+    """
+    others = [c for c in texts.columns if c not in (column, given)]
+    source = texts.select(*others, given, column)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pairs = zip(batch.columns[-1], batch.columns[-2], strict=True)
+            kept = [f"[{', '.join(own for value, own in elements(text.as_py()) if keep(value, known.as_py()))}]" for text, known in pairs]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-2], pa.array(kept, pa.string())], names=[*others, column])
+
+    return source.mapInArrow(run, texts.select(*others, column).schema)
+
+
 def read_arrays(texts: DataFrame, column: str, kind: T.DataType, read: Callable[[object, str], object],
                 cut_off: bool = False) -> DataFrame:
     """A row per element of each text: the other columns, ``readable``, and ``element`` as ``read`` returns it.

@@ -63,7 +63,7 @@ def register_mirror(spark: SparkSession, mirror_path: str, view: str = "gold_liv
     return mirror
 
 
-def read_sink(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_sink(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     """Rows committed to a Parquet file sink; empty when the stream has not written yet."""
     if not fs.exists(spark, path):
         return spark.createDataFrame([], schema)
