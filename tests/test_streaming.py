@@ -199,3 +199,33 @@ def test_stream_sql_and_append_view(spark, sf001, scratch_dir):
     gold = spark.read.schema(GOLD_SCHEMA).parquet(folder)
     want = Counter(brute.rows_of(gold.where("channel = 'Site'").select("mongo_id", "channel")))
     assert Counter(brute.rows_of(spark.table("site_sessions_test"))) == want
+
+
+@pytest.mark.parametrize("job", ["live_handoff_waits", "unanswered_handoff_alerts"])
+def test_waits_from_files_that_arrive_one_at_a_time(spark, sf001, scratch_dir, monkeypatch, job):
+    from triagelake.plans import live as jobs
+    from triagelake.streaming import sources
+    want = Counter(brute.rows_of(getattr(jobs, job)(spark, sf001)))
+    for name in ("chat_sessions", "handoffs"):
+        path = os.path.join(scratch_dir, f"{name}.parquet")
+        table = spark.read.parquet(os.path.join(sf001, f"{name}.parquet")).coalesce(1)
+        table.write.option("maxRecordsPerFile", table.count() // 3).parquet(path)
+    one = lambda spark, path, schema, glob=None, max_files=None: sources_read(spark, path, schema, glob, 1)
+    sources_read = sources.stream_parquet_source
+    monkeypatch.setattr(sources, "stream_parquet_source", one)
+    assert Counter(brute.rows_of(getattr(jobs, job)(spark, scratch_dir))) == want and want
+
+
+STREAMS = ["live_gold_mirror", "live_top_clients", "live_sql_report", "streaming_channel_counts", "streaming_client_ratings",
+           "streaming_hourly_volume", "streaming_dedup_documents", "streaming_quality_monitor", "streaming_gold_load"]
+
+
+def test_every_stream_reads_tables_that_are_folders(spark, sf001, scratch_dir):
+    from triagelake.plans import live as jobs
+    for name in ("gold_sessions", "chat_sessions", "landed_files"):
+        spark.read.parquet(os.path.join(sf001, f"{name}.parquet")).repartition(3).write.parquet(os.path.join(scratch_dir, f"{name}.parquet"))
+    keys = {"streaming_dedup_documents": ["_id"], "streaming_gold_load": ["mongo_id"]}  # which copy of an id stays is open
+    for job in STREAMS:
+        found = [getattr(jobs, job)(spark, folder) for folder in (sf001, f"file://{scratch_dir}")]
+        rows = [Counter(brute.rows_of(f.select(*keys.get(job, f.columns)))) for f in found]
+        assert rows[0] == rows[1], job

@@ -20,7 +20,9 @@ if TYPE_CHECKING:
 LATENESS = "30 days"
 WAITS_SCHEMA = "mongo_id string, client_id string, started_at timestamp, handed_at timestamp, wait_seconds double"
 ALERTS_SCHEMA = "mongo_id string, started_at timestamp, due_at timestamp"
-_DAY_MS = 86_400_000
+#: Stands for a time that isn't known.
+NEVER = 2**62
+_DAY = 86_400_000_000  # microseconds
 
 
 def start_handoff_waits(docs: DataFrame, handoffs: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
@@ -41,52 +43,56 @@ def start_handoff_waits(docs: DataFrame, handoffs: DataFrame, path: str, checkpo
 
 
 def _watch(minutes: int):
-    """Follows one session: ``state`` holds whether it was handed over, its start and its first answer, in microseconds."""
+    """Follows the sessions of a bucket, whose state holds for each its id, whether it was handed over, its start and first answer."""
     def watch(key: tuple, rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         import pandas as pd
 
-        handed, start, answer = state.get if state.exists else (False, None, None)
-        if not state.hasTimedOut:
-            for part in rows:
-                handed = handed or bool(part["handed"].any())
-                start, answer = (min([int(t) for t in part[name].dropna()] + ([] if known is None else [known]), default=None)
-                                 for name, known in (("start", start), ("answer", answer)))
+        columns = ["mongo_id", "handed", "start", "answer"]
+        parts = [part[columns] for part in rows]
+        if state.exists:
+            parts.append(pd.DataFrame(dict(zip(columns, state.get, strict=True))))
+        own = pd.concat(parts).groupby("mongo_id", as_index=False).agg({"handed": "max", "start": "min", "answer": "min"})
         watermark = state.getCurrentWatermarkMs()
-        due = None if start is None else start + minutes * 60_000_000
-        waits = handed and due is not None and (answer is None or answer > due)
-        if waits and due // 1000 < watermark:
-            # copies of the session are older than the watermark from here on, so none can raise the alert again
+        due = own["start"].where(own["start"] == NEVER, own["start"] + minutes * 60_000_000)
+        waits = own["handed"].astype(bool) & (own["start"] < NEVER) & (own["answer"] > due)
+        # a session without an open deadline is kept for a day longer, in case that more of it comes
+        known = own[["start", "answer"]].replace(NEVER, 0).max(axis=1)
+        ends = due.where(waits, known + _DAY) // 1000
+        over = ends < watermark
+        alerts = own[over & waits]
+        yield pd.DataFrame({"mongo_id": alerts["mongo_id"], "started_us": alerts["start"], "due_us": due[alerts.index]})
+        # copies of these are older than the watermark from here on, so none can raise an alert again
+        if over.all():
             if state.exists:
                 state.remove()
-            yield pd.DataFrame({"mongo_id": [key[0]], "started_us": [start], "due_us": [due]})
-        elif state.hasTimedOut:
-            state.remove()
-        else:
-            state.update((handed, start, answer))
-            last = max(t for t in (start, answer, 0) if t is not None) // 1000 + _DAY_MS
-            state.setTimeoutTimestamp(max(due // 1000 + 1 if waits else last, watermark + 1))
+            return
+        state.update(tuple(own.loc[~over, c].tolist() for c in columns))
+        state.setTimeoutTimestamp(max(int(ends[~over].min()), watermark) + 1)
 
     return watch
 
 
 def start_unanswered_alerts(docs: DataFrame, handoffs: DataFrame, clock: DataFrame, path: str, checkpoint: str, minutes: int = 30,
-                            trigger: dict | None = None) -> StreamingQuery:
+                            buckets: int = 200, trigger: dict | None = None) -> StreamingQuery:
     """Append an alert for each session that was handed over and has had no answer ``minutes`` after its start.
 
-    Each session has a timer, so its alert needs no further row of it, only that time goes on: with new
-    rows of other sessions, or with those of ``clock``, a stream of plain times (``at``).
+    Deadlines have timers, so an alert needs no further row of its session, only that time goes on: with
+    rows of other sessions, or with those of ``clock``, a stream of plain times (``at``).  Sessions
+    share a state and a timer in ``buckets``; take more of them the more sessions start within ``LATENESS``.
     """
-    nothing = F.lit(None).cast("long")
+    never = F.lit(NEVER)
     created = created_instant()
-    known = F.col("at").between("1700-01-01", "2250-01-01")  # times that pandas can hold
     rows = (docs.select(object_id().alias("mongo_id"), created.alias("at"), F.coalesce("atendimento_humano", F.lit(False)).alias("handed"),
-                        F.unix_micros(created).alias("start"), nothing.alias("answer"))
-            .union(handoffs.select("mongo_id", "handed_at", F.lit(False), nothing, F.unix_micros("handed_at")))
+                        F.coalesce(F.unix_micros(created), never).alias("start"), never.alias("answer"))
+            .union(handoffs.select("mongo_id", "handed_at", F.lit(False), never, F.coalesce(F.unix_micros("handed_at"), never)))
             .where(F.col("mongo_id").isNotNull())
-            .union(clock.select(F.lit(None).cast("string"), "at", F.lit(False), nothing, nothing)))
-    alerts = (rows.withColumn("at", F.when(known, F.col("at"))).withWatermark("at", LATENESS).groupBy("mongo_id")
+            .union(clock.select(F.lit(None).cast("string"), "at", F.lit(False), never, never)))
+    known = F.col("at").between("1700-01-01", "2250-01-01")  # times that pandas can hold
+    alerts = (rows.withColumn("at", F.when(known, F.col("at"))).withWatermark("at", LATENESS)
+                  .withColumn("bucket", F.pmod(F.xxhash64("mongo_id"), F.lit(buckets))).groupBy("bucket")
                   .applyInPandasWithState(_watch(minutes), "mongo_id string, started_us long, due_us long",
-                                          "handed boolean, start long, answer long", "append", "EventTimeTimeout"))
+                                          "ids array<string>, handed array<boolean>, start array<long>, answer array<long>",
+                                          "append", "EventTimeTimeout"))
     return append_to_files(alerts.select("mongo_id", F.timestamp_micros("started_us").alias("started_at"), F.timestamp_micros("due_us").alias("due_at")),
                            path, checkpoint, "unanswered_handoffs", trigger)
 
