@@ -28,6 +28,8 @@ from triagelake.llm.text import map_texts
 UNIT = re.compile(rb" *[^ \n]+| +|\n")
 #: Bytes of text whose lattices are built together; a longer document stands alone.
 TOGETHER = 2_000_000
+#: As many units or fewer are taken one at a time, since arrays of them cost more than they save.
+FEW = 8
 #: Weight of a character written as bytes, below that of any piece.
 AS_BYTES = 1e-5
 MODEL_FILE = "piece_bpe_32k.model"
@@ -113,16 +115,41 @@ class Segmenter:
         target, source, piece, weight = target[order], source[order], piece[order], weight[order]
         ways, share = np.zeros(len(data) + 1), np.empty(len(target))
         ways[0] = 1.0
-        for k, (a, b) in enumerate(pairwise(np.searchsorted(target, base).tolist())):
+        few = max(self.reach, int(np.searchsorted(-going_on, -FEW)))
+        for k, (a, b) in enumerate(pairwise(np.searchsorted(target, base[:few + 1]).tolist())):
             to, way = target[a:b] - base[k], ways[source[a:b]] * weight[a:b]
             total = np.bincount(to, way, going_on[k])
             share[a:b], ways[base[k]:base[k + 1]] = way / total[to], total
             if k >= self.reach and k % 8 == 0:  # keep very long units within the range of numbers
                 recent = base[k - self.reach + 1:k + 1, None] + np.arange(going_on[k])
                 ways[recent] /= ways[recent].max(axis=0)
+        if few < len(going_on):
+            self._go_on(ways, share, target, source, weight, base.tolist(), few)
         share[np.flatnonzero(np.diff(target, append=-1))] = 2.0  # the last edge takes what is left
         return base[sizes - 1] + np.arange(len(units)), np.searchsorted(target, np.arange(len(data) + 1)), share, source, piece
 
+    def _go_on(self, ways: np.ndarray, share: np.ndarray, target: np.ndarray, source: np.ndarray, weight: np.ndarray,
+               base: list[int], step: int) -> None:
+        """Fills in the shares of all edges from ``step`` on, a node at a time."""
+        first = int(np.searchsorted(target, base[step]))
+        targets, sources, weights = (x[first:].tolist() for x in (target, source, weight))
+        way, shares, at = ways.tolist(), [], 0
+        while at < len(targets):
+            node, own = targets[at], []
+            while at < len(targets) and targets[at] == node:
+                own.append(way[sources[at]] * weights[at])
+                at += 1
+            total = sum(own)
+            if total < 1e-150:  # keep within the range of numbers all that later nodes of the unit can start from
+                while base[step + 1] <= node:
+                    step += 1
+                for back in range(1, self.reach + 1):
+                    way[base[step - back] + node - base[step]] *= 1e150
+                total, own = total * 1e150, [w * 1e150 for w in own]
+            way[node] = total
+            shares += [w / total for w in own]
+        share[first:] = shares
+
     def _sample(self, texts: list[bytes], keys: list[int]) -> list[np.ndarray]:
         split = list(map(UNIT.findall, texts))
         numbers = np.fromiter(map(len, split), np.int64, len(split))
@@ -136,8 +163,8 @@ class Segmenter:
         place = np.arange(len(units)) - np.repeat(np.cumsum(numbers) - numbers, numbers)
         key = np.repeat(np.array([k % (1 << 64) for k in keys], np.uint64), numbers)
         unit, steps, sizes = np.arange(len(units)), [], np.zeros(len(units), np.int64)
-        while len(unit):
-            edge, draw = first[node], _uniform(key[unit], place[unit], len(steps))
+        while len(unit) > FEW:
+            edge, draw = first[node], _uniform(key[unit], place[unit], np.uint64(len(steps)))
             on = np.flatnonzero(share[edge] <= draw)
             while len(on):
                 draw[on] -= share[edge[on]]
@@ -147,10 +174,15 @@ class Segmenter:
             sizes[unit] += 1
             node = source[edge]
             unit, node = unit[node > 0], node[node > 0]
+        rest = [(u, _walk(int(n), first, share, source, piece, key[u], place[u], len(steps))) for u, n in zip(unit, node, strict=True)]
+        for u, drawn in rest:
+            sizes[u] += len(drawn)
         ends = np.cumsum(sizes)
         ids = np.empty(ends[-1], np.int32)
         for back, (unit, drawn) in enumerate(steps, 1):
             ids[ends[unit] - back] = drawn
+        for u, drawn in rest:
+            ids[ends[u] - len(steps) - len(drawn):ends[u] - len(steps)] = drawn[::-1]
         return np.split(ids, np.concatenate([[0], ends])[np.cumsum(numbers)[:-1]])
 
     def sample(self, texts: list[bytes | None], keys: list[int]) -> list[np.ndarray]:
@@ -165,9 +197,27 @@ class Segmenter:
         return b"".join(map(self.bytes_of.__getitem__, ids.tolist()))
 
 
-def _uniform(key: np.ndarray, unit: np.ndarray, step: int) -> np.ndarray:
+def _walk(node: int, first: np.ndarray, share: np.ndarray, source: np.ndarray, piece: np.ndarray, key: np.uint64, unit: int,
+          step: int) -> list[int]:
+    """The pieces drawn for one unit from ``node`` back to its start; ``step`` have been drawn before."""
+    found: list[int] = []
+    while node > 0:
+        for draw in _uniform(key, np.int64(unit), np.arange(step, step + 1024, dtype=np.uint64)).tolist():
+            edge = int(first[node])
+            while (own := share[edge]) <= draw:
+                draw -= own
+                edge += 1
+            found.append(int(piece[edge]))
+            node = int(source[edge])
+            if node == 0:
+                break
+        step += 1024
+    return found
+
+
+def _uniform(key: np.ndarray, unit: np.ndarray, step: np.ndarray) -> np.ndarray:
     """Numbers from 0 to below 1 that depend on the row, the unit and the step alone."""
-    x = unit.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + key + np.uint64(step * 0xD1B54A32D192ED03 % (1 << 64))
+    x = np.atleast_1d(unit.astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15) + key + np.atleast_1d(step) * np.uint64(0xD1B54A32D192ED03)
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
     return ((x ^ (x >> np.uint64(31))) >> np.uint64(14)) * 2.0**-50
