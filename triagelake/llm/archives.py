@@ -216,4 +216,4 @@ def convert(spark: SparkSession, arcs: str, warcs: str, first: Column | None = N
     block = F.concat("http", F.when(revisit, F.lit(b"")).otherwise(F.col("payload")))
     # the writer ends each row with the last line feed of the two empty lines after a record
     (joined.select(F.concat(about.cast("binary"), block, F.lit(b"\r\n\r")).cast("string").alias("value"))
-           .write.mode("errorifexists").option("compression", "gzip").text(warcs, lineSep="\n"))
+           .write.mode("errorifexists").options(**{"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}).text(warcs, lineSep="\n"))
