@@ -2,8 +2,8 @@
 
 Everything is DataFrame functions and Spark's own trees.  The features are lexical: lengths,
 depth, digits, entropy, parameters, and how
-common a host's last two labels are.  The trees learn from labelled URLs; by default these are
-the ones that a rule decides.
+common a host's last two labels are.  The trees learn from labelled URLs; by default a rule
+that fits labels a URL, and a list of words in host names labels the others.
 """
 
 from __future__ import annotations
@@ -23,6 +23,8 @@ RULES = {
     "net/es/": "block",
     "net/fr/": "block",
 }
+#: Words in host names of unwanted sites.
+UNWANTED = ["ads-", "adult", "bets", "casino", "cheap", "pills", "poker", "porn", "replica", "spam", "viagra", "xxx"]
 #: A host suffix with more than this share of all pages is joined apart from the others.
 FREQUENT = 0.001
 #: How likely the trees must find a URL to be one to block; a wrong block loses a page for good.
@@ -94,12 +96,14 @@ def judge(pages: DataFrame, rules: dict[str, str] = RULES, label: Column | None
 
     Null and malformed URLs have no host and no path; they fit no rule and are left to the trees.
     Repeated rows get a row each.  ``label`` gives a URL's label to learn from: 1 to block, 0 to
-    allow, null for none; by default it is the verdict of the rule that fits.  If all labels are equal,
-    URLs without a rule are allowed.
+    allow, null for none.  By default it is the verdict of the rule that fits; without one, hosts with an
+    unwanted word are to block.  Rules alone won't do, since they say nothing good of whole domains.
+    If all labels are equal, URLs without a rule are allowed.
     """
     read = lexical(parts(pages.select("page_id", "url")).withColumn("rule", rule_of(rules)))
     ruled = F.coalesce(*[F.when(F.col("rule") == r, F.lit(v)) for r, v in rules.items()])
-    model = fit(read.withColumn("block", (ruled == "block").cast("int") if label is None else label).where("host != '' and block is not null"))
+    known = F.coalesce(ruled == "block", F.col("host").rlike("|".join(UNWANTED))).cast("int")
+    model = fit(read.withColumn("block", known if label is None else label).where("host != '' and block is not null"))
     if model is None:
         judged = read.withColumn("prediction", F.lit(0.0))
     else:
