@@ -13,15 +13,15 @@ regression on labelled documents.
 from __future__ import annotations
 
 import re
-from collections import Counter
+from heapq import heapify, heappop, heappush
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from triagelake.llm.text import map_texts, plain_words, text_key
 
-#: Labelled documents to learn from at most.
+#: Labelled documents to learn from at most; a word's documents are marked in a bitmap, which holds 32,768.
 LABELLED_DOCUMENTS = 20_000
 #: Terms that are known beforehand; others come from labelled documents.
 INSULTS = ["clown", "disgusting", "idiot", "loser", "moron", "pathetic", "scum", "stupid", "trash", "worthless"]
@@ -146,7 +146,8 @@ def learn_terms(docs: DataFrame, labels: DataFrame, known: list[str] = INSULTS,
     A term must stand in at least ``MIN_SUPPORT`` toxic documents and in next to no others.  A
     document counts half as much for each term chosen from it, so a group of copies can't fill
     the lexicon with its own words.  Beyond ``most`` terms, and beyond the 20 times as many candidates
-    that stand in the most toxic texts, rarer ones are left out.
+    that stand in the most toxic texts, rarer ones are left out.  Of each candidate, only a bitmap
+    of 4 kB leaves the tasks.  ``labels`` has each document once.
     """
     words = F.array_distinct(F.split(F.lower("text"), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"))
     labelled = docs.join(F.broadcast(labels), "doc_id").select("doc_id", "toxic", "text")
@@ -157,19 +158,27 @@ def learn_terms(docs: DataFrame, labels: DataFrame, known: list[str] = INSULTS,
         F.count_if(F.col("toxic") == 1).alias("texts"))
     telling = counts.where((F.col("toxic") >= MIN_SUPPORT) & (F.col("toxic") >= 0.95 * F.col("all")))
     telling = telling.orderBy(F.desc("texts"), F.desc("toxic"), "word").limit(20 * most)
-    members = (held.where("toxic = 1").join(F.broadcast(telling.select("word")), "word")
-               .groupBy("word").agg(F.collect_set("doc_id").alias("ids")).collect())
-    of = {r.word: r.ids for r in members}
-    share: Counter = Counter()
-    terms = []
-    while of and len(terms) < most:
-        gain = {w: sum(0.5 ** share[i] for i in ids) for w, ids in of.items()}
-        best = max(gain, key=lambda w: (gain[w], w))
-        if gain[best] < MIN_SUPPORT - 1:
-            break
-        terms.append(best)
-        share.update(of.pop(best))
-        of = {w: ids for w, ids in of.items() if gain[w] >= MIN_SUPPORT - 1}
+    place = F.row_number().over(Window.orderBy("doc_id")) - 1  # of at most LABELLED_DOCUMENTS rows
+    places = labels.where("toxic = 1").select("doc_id", place.cast("long").alias("place"))
+    marked = (held.where("toxic = 1").join(F.broadcast(telling.select("word")), "word").join(F.broadcast(places), "doc_id")
+              .groupBy("word").agg(F.bitmap_construct_agg("place").alias("marks")).orderBy(F.desc("word")).collect())
+    marks = [np.frombuffer(r.marks, np.uint8) for r in marked]
+    votes = np.ones(8 * len(marks[0]) if marks else 0)
+    gain = lambda i: float(votes[np.unpackbits(marks[i]).view(bool)].sum())
+    # gains only fall, so a word whose gain still is what it was when last worked out is the best one
+    waiting = [(-gain(i), i) for i in range(len(marks))]
+    heapify(waiting)
+    terms: list[str] = []
+    while waiting and len(terms) < most:
+        before, i = heappop(waiting)
+        now = gain(i)
+        if now < MIN_SUPPORT - 1:
+            continue
+        if now < -before:
+            heappush(waiting, (-now, i))
+        else:
+            terms.append(marked[i].word)
+            votes[np.unpackbits(marks[i]).view(bool)] /= 2
     return sorted({*known, *terms})
 
 
