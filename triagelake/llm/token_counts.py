@@ -4,7 +4,7 @@ Each change to a document is a row with the difference it makes: an insert adds
 delete takes them away, and a revised text or count does both.  Totals are sums, so a batch is
 first summed by itself and only these few rows are stored.  A batch is committed under its id,
 once: running it again after a success changes nothing, and one that was stopped half way is
-not counted.
+not counted.  A ledger of many batches can be compacted into a new one.
 """
 
 from __future__ import annotations
@@ -26,6 +26,9 @@ RANKS_FILE = "byte_bpe_50k.tiktoken"
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 KEYS = ["source", "lang", "tokenizer"]
 
+#: Where a compacted ledger keeps the ids of the batches that its first one stands for.
+COMPACTED = "compacted_batches"
+
 _encodings: dict[int, tiktoken.Encoding] = {}
 
 
@@ -71,28 +74,58 @@ def first_of_each_text(counted: DataFrame) -> DataFrame:
     return counted.where("text_sha256 is not null").groupBy("text_sha256").agg(F.min(order).alias("x")).select("text_sha256", "x.*")
 
 
-def _committed(spark: SparkSession, ledger: str, batch: str) -> str | None:
+def _batches(spark: SparkSession, ledger: str) -> list[str]:
+    """Ids of the batches with a folder in the ledger, complete or not."""
+    return [name.removeprefix("batch=") for name in fs.list_names(spark, ledger) if name.startswith("batch=")]
+
+
+def _complete(spark: SparkSession, ledger: str, batch: str) -> str | None:
     """The folder that counts for a batch: the first whose write was completed."""
     attempts = fs.list_dirs(spark, posixpath.join(ledger, f"batch={batch}"))
     return next((a for a in attempts if fs.exists(spark, posixpath.join(a, "_SUCCESS"))), None)
 
 
+def _compacted(spark: SparkSession, ledger: str) -> DataFrame:
+    """Ids, as ``batch``, of the batches that were compacted into this ledger."""
+    folder = posixpath.join(ledger, COMPACTED)
+    return spark.read.schema("batch string").parquet(folder) if fs.exists(spark, folder) else spark.createDataFrame([], "batch string")
+
+
 def commit(signed: DataFrame, ledger: str, batch: str) -> None:
     """Add a batch of signed changes to the ledger, unless one with this id is there already."""
     spark = signed.sparkSession
-    if _committed(spark, ledger, batch) is None:
+    if _complete(spark, ledger, batch) is None and _compacted(spark, ledger).where(F.col("batch") == batch).isEmpty():
         totals = signed.groupBy(*KEYS).agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"))
         totals.write.parquet(posixpath.join(ledger, f"batch={batch}", f"attempt-{uuid.uuid4().hex}"))
 
 
+def _summed(spark: SparkSession, folders: list[str]) -> DataFrame:
+    """The sums of some batches, without groups that have no document left."""
+    schema = "source string, lang string, tokenizer string, documents long, tokens long"
+    rows = spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+    summed = rows.groupBy(*KEYS).agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"))
+    return summed.where("documents != 0 or tokens != 0")
+
+
 def totals(spark: SparkSession, ledger: str) -> DataFrame:
     """``source``, ``lang``, ``tokenizer``, ``documents`` and ``tokens`` over all committed batches.
 
     Groups that have no document left are gone.  Null sources and languages form groups of their own.
     """
-    batches = [b.rsplit("batch=", 1)[1] for b in fs.list_dirs(spark, ledger)]
-    folders = [f for b in batches if (f := _committed(spark, ledger, b))]
-    schema = "source string, lang string, tokenizer string, documents long, tokens long"
-    rows = spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
-    summed = rows.groupBy(*KEYS).agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"))
-    return summed.where("documents != 0 or tokens != 0")
+    folders = [f for b in _batches(spark, ledger) if (f := _complete(spark, ledger, b))]
+    return _summed(spark, folders)
+
+
+def compact(spark: SparkSession, ledger: str, into: str) -> None:
+    """Write the totals as one batch of a new ledger, so that later reads needn't list all past batches.
+
+    The new ledger knows the batches it stands for: committing one of them again changes nothing.
+    One that was committed to the old ledger meanwhile can so be committed to the new one too.
+    The old ledger stays as it is.  After a stop, start again with another new folder.
+    """
+    if fs.exists(spark, into):
+        raise FileExistsError(f"{into} exists already")
+    folders = {b: f for b in _batches(spark, ledger) if (f := _complete(spark, ledger, b))}
+    known = spark.createDataFrame([(b,) for b in folders], "batch string").union(_compacted(spark, ledger))
+    known.write.parquet(posixpath.join(into, COMPACTED))
+    commit(_summed(spark, list(folders.values())), into, f"compacted-{uuid.uuid4().hex}")
