@@ -24,8 +24,8 @@ def _fold(parts: int) -> Column:
 def quality_rules(spark: SparkSession, tables: str) -> DataFrame:
     """Counts, score and verdict of each document against the trusted ones."""
     docs = read_table(spark, tables, "documents")
-    weights = quality.fit_weights(docs, quality.trusted_ids(read_table(spark, tables, "labels")))
-    return quality.judge(docs, weights, ["doc_id"])
+    weights, least = quality.fit(docs, read_table(spark, tables, "labels"))
+    return quality.judge(docs, weights, ["doc_id"], least)
 
 
 def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
