@@ -25,8 +25,8 @@ def _without(docs: DataFrame, gone: DataFrame, how: str = "left_anti") -> DataFr
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    weights = quality.fit_weights(docs, quality.trusted_ids(read_table(spark, sf_dir, "labels")))
-    judged = quality.judge(docs.withColumn("document", F.struct(*[f"`{c}`" for c in docs.columns])), weights, ["document"])
+    weights, least = quality.fit(docs, read_table(spark, sf_dir, "labels"))
+    judged = quality.judge(docs.withColumn("document", F.struct(*[f"`{c}`" for c in docs.columns])), weights, ["document"], least)
     return judged.where("kept").select("document.*")
 
 
