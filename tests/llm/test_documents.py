@@ -291,6 +291,14 @@ def test_copies_cannot_fill_the_lexicon(spark):
     assert "grumblefish" in toxicity.learn_terms(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"), [])
 
 
+def test_toxic_terms_of_a_text_while_known_words_are_emptied():
+    # made-up terms, all of them read before; the text's only new word empties the full store of known words
+    terms = [f"grumble{i}" for i in range(200)]
+    seen = dict.fromkeys(map(str, range(500_001))) | {t.encode(): 0 for t in terms}
+    counts = toxicity._features(" ".join([*terms, "river"]).encode(), toxicity.Lexicon(terms), seen)
+    assert np.expm1(counts[:4]).round(6).tolist() == [200, 0, 0, 0]
+
+
 def test_toxicity(spark):
     rows = [(i, "quiet river stone " * 5 + ("grumblefish you" if i % 3 == 0 else "lamp"), int(i % 3 == 0)) for i in range(90)]
     docs = spark.createDataFrame([*rows, (None, None, None), (900, "", None)], "doc_id long, text string, toxic int")

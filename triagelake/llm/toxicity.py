@@ -120,23 +120,23 @@ def _quoted(text: bytes) -> set[int]:
 def _features(text: bytes | None, lexicon: Lexicon, seen: dict) -> list[float]:
     """Exact terms, misspelled terms, quoted terms, terms at somebody, and terms per word."""
     words = plain_words(text)
-    found = []
+    found: dict[bytes, int] = {}  # not looked up in ``seen`` again, which may be emptied meanwhile
     for word in set(words):
         if word not in seen:
             if len(seen) > 500_000:
                 seen.clear()
             seen[word] = lexicon.find(word)
         if seen[word] is not None:
-            found.append(word)
+            found[word] = seen[word]
     if not found:
         return [0.0] * 5
-    totals, terms = np.zeros(4), set(found)
+    totals = np.zeros(4)
     in_marks = _quoted(text) if b'"' in text or b"'" in text else set()
     for at, word in enumerate(words):
-        if word in terms:
+        if word in found:
             around = words[max(0, at - CONTEXT):at + CONTEXT + 1]
             quoted = at in in_marks or any(w in around for w in REPORTING)
-            totals += [seen[word] == 0, seen[word] > 0, quoted, any(w in around for w in ADDRESS)]
+            totals += [found[word] == 0, found[word] > 0, quoted, any(w in around for w in ADDRESS)]
     return [*np.log1p(totals), float(np.log1p(100 * totals[:2].sum() / len(words)))]
 
 
