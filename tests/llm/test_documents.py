@@ -77,6 +77,15 @@ def test_least_score_parts_labelled_documents(spark):
     assert scored((False, -0.1), (False, -0.9), (True, 0.2)) == -0.099
 
 
+def test_least_score_counts_every_labelled_document(spark, monkeypatch):
+    compared = []
+    monkeypatch.setattr(quality, "least_score", lambda scored: compared.append(scored.count()) or quality.MIN_SCORE)
+    docs = spark.range(12_000).selectExpr("id as doc_id", "array_join(transform(sequence(1, 60), i -> concat('river', i, 'x', id % 7)), ' ') as text")
+    quality.fit(docs, docs.selectExpr("doc_id", "0 as quality"))
+    assert compared == [12_000]
+    assert quality.trusted_ids(spark.range(30_000).selectExpr("id as doc_id", "1 as quality")).count() == 30_000
+
+
 def brute_fingerprint(text):
     words = SPACED.findall(lower(text))
     shingles = [" ".join(words[i:i + 3]) for i in range(max(1, len(words) - 2))] if words else []

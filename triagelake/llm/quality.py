@@ -19,12 +19,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from triagelake.operators.joins import sized_broadcast
+
 BUCKET_BITS = 14
 BUCKETS = 1 << BUCKET_BITS
-#: Trusted documents to count at most; the corpus side counts every document.
-TRUSTED_DOCUMENTS = 20_000
-#: Labelled documents that the least score is chosen by at most.
-COMPARED_DOCUMENTS = 10_000
 #: The least score is never below this one, which also holds where no labels are known.
 MIN_SCORE = -0.25
 #: A good document lost counts as much as so many bad ones kept.
@@ -60,10 +58,9 @@ def _grams(hashes: str) -> Column:
     return F.transform(F.concat(F.col(hashes), pairs), lambda h: F.shiftrightunsigned(h, 64 - BUCKET_BITS).cast("int"))
 
 
-def trusted_ids(labels: DataFrame, limit: int = TRUSTED_DOCUMENTS) -> DataFrame:
-    """Ids of documents labelled as good: at most ``limit``, the same ones in each run."""
-    return (labels.where("quality = 1 and doc_id is not null").select("doc_id").distinct()
-            .orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit))
+def trusted_ids(labels: DataFrame) -> DataFrame:
+    """Ids of all documents labelled as good."""
+    return labels.where("quality = 1 and doc_id is not null").select("doc_id").distinct()
 
 
 def fit_weights(docs: DataFrame, trusted: DataFrame) -> list[float]:
@@ -72,8 +69,8 @@ def fit_weights(docs: DataFrame, trusted: DataFrame) -> list[float]:
     The trusted side is smoothed towards the corpus by one count per bucket, so a bucket that
     it has hardly seen weighs about nothing.  Without trusted documents all weights are zero.
     """
-    marked = (docs.select("doc_id", _hashes("text").alias("hashes"))
-              .join(F.broadcast(trusted.withColumn("trusted", F.lit(1))), "doc_id", "left"))
+    marked = (docs.select("doc_id", "text").join(sized_broadcast(trusted.withColumn("trusted", F.lit(1))), "doc_id", "left")
+              .select("trusted", _hashes("text").alias("hashes")))
     counts = (marked.select("trusted", _grams("hashes").alias("grams"))
               .select("trusted", F.explode_outer("grams").alias("bucket")).where("bucket is not null")
               .groupBy("bucket").agg(F.count("*").alias("corpus"), F.count("trusted").alias("trusted")).collect())
@@ -106,13 +103,13 @@ def fit(docs: DataFrame, labels: DataFrame) -> tuple[list[float], float]:
 
     ``labels`` has ``doc_id`` and ``quality``, 1 for good documents and 0 for bad ones.  A fifth of
     the good ones don't count as trusted text: their scores tell how good text scores that isn't known.
+    The least score is chosen by all of these and all bad ones.
     """
     held_out = F.pmod(F.xxhash64("doc_id", F.lit("held out")), F.lit(5)) == 0
     weights = fit_weights(docs, trusted_ids(labels.where(~held_out)))
     compared = (labels.where("doc_id is not null and quality is not null").where(held_out | (F.col("quality") != 1))
-                .groupBy("doc_id").agg((F.min("quality") == 1).alias("good"))
-                .orderBy(F.xxhash64("doc_id"), "doc_id").limit(COMPARED_DOCUMENTS))
-    scored = judge(docs.select("doc_id", "text").join(F.broadcast(compared), "doc_id"), weights, ["good"])
+                .groupBy("doc_id").agg((F.min("quality") == 1).alias("good")))
+    scored = judge(docs.select("doc_id", "text").join(sized_broadcast(compared), "doc_id"), weights, ["good"])
     return weights, least_score(scored.where("not base_failed"))
 
 
