@@ -15,17 +15,21 @@ from triagelake.workspace import write_and_read
 def volume_with_subtotals(gold: DataFrame) -> DataFrame:
     """Distinct sessions and users by client, channel and diagnosis, with every subtotal and the grand total.
 
-    ``by_client``, ``by_channel`` and ``by_diagnostic`` tell a subtotal from a null value.  Repeated
-    ids are dropped before each row is counted in its eight groups.
+    ``by_client``, ``by_channel`` and ``by_diagnostic`` tell a subtotal from a null value.  The
+    different values that an id has are gathered first.  So each id names its groups once, and these
+    are merely counted: no task remembers the ids of a group.
     """
     keys = {"client_id": "by_client", "channel": "by_channel", "diagnostic": "by_diagnostic"}
-    ids = F.inline(F.array(F.struct(F.lit(True).alias("session"), F.col("mongo_id").alias("id")),
-                           F.struct(F.lit(False).alias("session"), F.col("user_ID").alias("id"))))
-    sets = [[F.col(c) for c in (*some, "session")] for n in range(4) for some in combinations(keys, n)]
-    grouped = gold.select(*keys, ids).distinct().groupingSets(sets, *keys, "session").agg(
-        F.countDistinct("id").alias("n"), *[(F.grouping(c) == 0).alias(flag) for c, flag in keys.items()])
-    number = lambda session: F.max(F.when(F.col("session") == session, F.col("n")))
-    return grouped.groupBy(*keys.values(), *keys).agg(number(True).alias("sessions"), number(False).alias("users"))
+    ids = [gold.select(F.lit(session).alias("session"), F.col(c).alias("id"), F.struct(*keys).alias("values"))
+           for session, c in ((True, "mongo_id"), (False, "user_ID"))]
+    held = ids[0].union(ids[1].where("id is not null")).groupBy("session", "id").agg(F.collect_set("values").alias("held"))
+    group = lambda some: lambda values: F.struct(
+        *[F.lit(c in some).alias(flag) for c, flag in keys.items()],
+        *[(values[c] if c in some else F.lit(None).cast("string")).alias(c) for c in keys])
+    groups = [F.array_distinct(F.transform("held", group(some))) for n in range(4) for some in combinations(keys, n)]
+    number = lambda session: F.count(F.when(F.col("session") == session, F.col("id")))
+    return (held.select("session", "id", F.inline(F.concat(*groups))).groupBy(*keys.values(), *keys)
+                .agg(number(True).alias("sessions"), number(False).alias("users")))
 
 
 def symptom_set_rules(gold: DataFrame, min_share: str = "0.01") -> DataFrame:
