@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import posixpath
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,17 +26,27 @@ def _values(rows: DataFrame) -> DataFrame:
     return rows.select("mongo_id", F.inline(F.array(*columns))).distinct()
 
 
+def _row_hash() -> Column:
+    """A hash of all columns but the id.  Nulls count by their place, which Spark's hash alone passes over."""
+    columns = [c for c in GOLD_COLUMNS if c != "mongo_id"]
+    return F.xxhash64(*columns, *map(F.isnull, columns), F.transform("symptoms", F.isnull))
+
+
 def stale_sessions(gold: DataFrame, refined: DataFrame) -> DataFrame:
     """Sessions of both inputs with the columns in which ``refined`` holds a value that gold lacks.
 
-    Rows that gold holds exactly as they are drop out first, so that only changed sessions are
-    compared column by column.
+    Sessions of one input only, and those whose rows all have the same 64-bit hash, drop out first.
+    That takes an id and two hashes per session; only the others are compared column by column.
     """
-    known = F.col("mongo_id").isNotNull()
-    changed = write_and_read(refined.select(*GOLD_COLUMNS).where(known).subtract(gold.select(*GOLD_COLUMNS).where(known)), "changed_sessions")
-    stored = gold.join(changed.select("mongo_id").distinct(), "mongo_id", "left_semi")
-    new = _values(changed).join(_values(stored), ["mongo_id", "column", "value"], "left_anti")
-    return (new.join(stored.select("mongo_id").distinct(), "mongo_id", "left_semi")
+    marked = lambda rows, published: rows.where("mongo_id is not null").select(
+        "mongo_id", _row_hash().alias("hash"), F.lit(published).alias("published"))
+    sessions = marked(gold, True).union(marked(refined, False)).groupBy("mongo_id").agg(
+        F.min("hash").alias("least"), F.max("hash").alias("most"),
+        F.bool_or("published").alias("in_gold"), F.bool_and("published").alias("only_in_gold"))
+    differing = write_and_read(sessions.where("least != most and in_gold and not only_in_gold").select("mongo_id"), "differing_sessions")
+    differing = sized_broadcast(differing)
+    stored, new = (_values(rows.join(differing, "mongo_id", "left_semi")) for rows in (gold, refined))
+    return (new.join(stored, ["mongo_id", "column", "value"], "left_anti")
                .groupBy("mongo_id").agg(F.array_sort(F.collect_set("column")).alias("stale_columns")))
 
 
