@@ -53,21 +53,19 @@ def partitioned_rewrite(gold: DataFrame, path: str, rows_per_file: int = ROWS_PE
     Rows per month are counted first: one small aggregate over the time
     column, one row per month.  Each month is then split into
     ``ceil(rows / rows_per_file)`` buckets by a deterministic hash of the
-    row, and rows are shuffled on (period, bucket).  A busy month is
+    row, and each bucket is a shuffle partition of its own.  A busy month is
     written by proportionally many tasks and a quiet one by one, so files
-    stay near the target size however the months are skewed, and a retried
-    task rewrites exactly the same rows.
+    and tasks stay near the target size however the months are skewed, and a
+    retried task rewrites exactly the same rows.
     """
     dated = history.with_period(gold)
     counts = {r["period"]: r["n"] for r in dated.groupBy("period").agg(F.count(F.lit(1)).alias("n")).collect()}
     buckets = {period: max(1, math.ceil(n / rows_per_file)) for period, n in counts.items()}
-    per_month = F.lit(1)
+    row_hash, place, first = F.xxhash64(*GOLD_COLUMNS), F.lit(0), 0
     for period, n in buckets.items():
-        if n > 1:
-            match = F.col("period").isNull() if period is None else F.col("period") == F.lit(period)
-            per_month = F.when(match, F.lit(n)).otherwise(per_month)
-    bucket = F.pmod(F.xxhash64(*GOLD_COLUMNS), per_month)
-    (dated.repartition(max(1, sum(buckets.values())), F.col("period"), bucket)
+        place = F.when(F.col("period").eqNullSafe(F.lit(period)), first + F.pmod(row_hash, F.lit(n))).otherwise(place)
+        first += n
+    (dated.repartitionById(max(1, first), place.cast("int"))
           .write.mode("errorifexists").partitionBy("period").parquet(path))
 
 
