@@ -216,6 +216,24 @@ def test_waits_from_files_that_arrive_one_at_a_time(spark, sf001, scratch_dir, m
     assert Counter(brute.rows_of(getattr(jobs, job)(spark, scratch_dir))) == want and want
 
 
+def test_a_timer_keeps_the_types_of_the_waiting_sessions():
+    import pandas as pd
+    from pyspark.sql.streaming.state import GroupState
+    from triagelake.streaming import waits
+    start, hour = 1_700_000_000_000_000, 3_600_000_000
+    known = [("late", True, start, waits.NEVER), ("answered", True, start, start + 1), ("bot", False, start, waits.NEVER),
+             ("open", True, start + 48 * hour, waits.NEVER), ("undated", True, waits.NEVER, waits.NEVER)]
+    state = GroupState(optionalValue=tuple(map(list, zip(*known))), batchProcessingTimeMs=0, eventTimeWatermarkMs=(start + hour) // 1000,
+                       timeoutConf="EventTimeTimeout", hasTimedOut=True, watermarkPresent=True, defined=True, updated=False, removed=False,
+                       timeoutTimestamp=-1, keyAsUnsafe=b"", valueSchema=None)
+    # Spark gives a timer's call a frame without rows, whose columns have no type
+    nothing = pd.DataFrame(columns=["mongo_id", "at", "handed", "start", "answer", "bucket"])
+    alerts, = waits._watch(30)((0,), iter([nothing]), state)
+    assert alerts.values.tolist() == [["late", start, start + hour // 2]]
+    assert alerts.dtypes["started_us"] == alerts.dtypes["due_us"] == "int64"
+    assert sorted(state.get[0]) == ["answered", "bot", "open"]
+
+
 STREAMS = ["live_gold_mirror", "live_top_clients", "live_sql_report", "streaming_channel_counts", "streaming_client_ratings",
            "streaming_hourly_volume", "streaming_dedup_documents", "streaming_quality_monitor", "streaming_gold_load"]
 

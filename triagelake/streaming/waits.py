unanswered_handoff_alerts: keep column types when a timer fires

Symptom: Alerts took 3106 CPU seconds per input GB, nearly all of it in Python, in the micro-batches that only fire timers.
Evidence: A timer's call gets an empty frame of untyped columns; joined to the stored sessions it made every column an object column, so pandas reduced each session in a Python call of its own. The stage without input rows took 144 of about 193 task seconds.
Fix: Leave out frames without rows, so the stored times stay integers and pandas reduces them in compiled code.
Effect: at 1 GB of input CPU 4628 -> 850 s, shuffle 0.47 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 72 -> 10 s, peak JVM execution memory of a task 50 -> 50 MB; at 6 GB of input CPU 25952 -> 3947 s, shuffle 2.82 -> 2.82 GB, spill 0.00 -> 0.00 GB, read 1.41 -> 1.41 GB, longest task 386 -> 38 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 4792 -> 1168 s, shuffle 0.47 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 70 -> 16 s, peak JVM execution memory of a task 50 -> 50 MB.

@@ -48,7 +48,8 @@ def _watch(minutes: int):
         import pandas as pd
 
         columns = ["mongo_id", "handed", "start", "answer"]
-        parts = [part[columns] for part in rows]
+        # a timer comes with an empty frame of untyped columns, which would have pandas reduce the state's groups one by one in Python
+        parts = [part[columns] for part in rows if len(part)]
         if state.exists:
             parts.append(pd.DataFrame(dict(zip(columns, state.get, strict=True))))
         own = pd.concat(parts).groupby("mongo_id", as_index=False).agg({"handed": "max", "start": "min", "answer": "min"})
