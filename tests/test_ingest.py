@@ -143,6 +143,20 @@ def test_landing_mark_without_a_recorded_mark(spark, sf001, scratch_dir):
     assert ingest.landing_mark(spark, scratch_dir + "/landing") == ingest.landed_mark(chat)
 
 
+def test_an_extract_is_not_read_again_for_its_mark(spark, sf001, scratch_dir, monkeypatch):
+    from triagelake.tables import read_chat_sessions
+    chat = read_chat_sessions(spark, sf001)
+    undated, nothing = chat.where("created_at is null or created_at.`$date` not like '2%'"), spark.createDataFrame([], chat.schema)
+    late = chat.where("created_at.`$date` > '2100'")
+    marks = [ingest.landed_mark(docs) for docs in (chat, undated, nothing, late)]
+    monkeypatch.setattr(ingest, "document_scan", None)
+    for i, docs in enumerate((chat, undated, nothing, late)):
+        folder = ingest.land_extract(docs, f"{scratch_dir}/{i}")
+        with open(os.path.join(folder.removeprefix("file:"), ingest.MARK_FILE)) as file:
+            assert file.read() == ("" if marks[i] is None else str(marks[i]))
+    assert marks[0] is not None and marks[1:] == [None] * 3
+
+
 def test_etl_processes_only_new_landed_files(spark, odd, scratch_dir):
     from triagelake.tables import read_chat_sessions, read_gold_sessions, read_landed_files
     paths = ingest.EtlPaths.under(scratch_dir)

etl_run: take the extract's mark while it is written

Symptom: Each run parsed the JSON it had just landed a second time, only to find the latest creation time in it.
Evidence: On 0.11 GB, a stage of its own read all 534,310 landed documents again and returned one number.
Fix: Observe the latest creation time while the documents are written. Extracts that were written without a mark are still measured from their files.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1285 -> 1136 s, shuffle 2.80 -> 2.80 GB, spill 0.00 -> 0.00 GB, read 8.16 -> 5.53 GB, longest task 19 -> 15 s, peak JVM execution memory of a task 285 -> 285 MB; at 6 GB of input CPU 4853 -> 4576 s, shuffle 16.69 -> 16.69 GB, spill 0.00 -> 0.00 GB, read 49.25 -> 33.39 GB, longest task 60 -> 61 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 1060 -> 1270 s, shuffle 2.79 -> 2.79 GB, spill 0.00 -> 0.00 GB, read 8.18 -> 5.53 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 285 -> 285 MB.

@@ -47,13 +47,17 @@ PUBLISHED_MARKER = "_PUBLISHED"
 
 # --------------------------------------------------------------------------- bronze
 
+def _mark():
+    return F.max(F.unix_micros(created_instant())).alias("m")
+
+
 def landed_mark(docs: DataFrame) -> int | None:
     """The greatest creation instant over documents, in epoch microseconds, or None.
 
     One scalar reaches the driver; as an integer it means the same instant
     whatever the session or process time zone.
     """
-    return docs.agg(F.max(F.unix_micros(created_instant())).alias("m")).first()["m"]
+    return docs.agg(_mark()).first()["m"]
 
 
 def extract_after_mark(source: DataFrame, landed: DataFrame) -> DataFrame:
@@ -69,13 +73,14 @@ MARK_FILE = "_MARK"
 def land_extract(docs: DataFrame, landing_root: str) -> str:
     """Land documents unchanged as JSON lines in a new ``extract=<time>`` folder; returns it.
 
-    The folder's high-water mark is then recorded beside the data.
+    The folder's high-water mark is observed during the write and then recorded beside the data.
     """
     spark = docs.sparkSession
     folder = posixpath.join(landing_root, f"extract={time.strftime('%Y%m%dT%H%M%S', time.gmtime())}"
                                           f"{time.time_ns() % 1_000_000_000:09d}")
-    raw_json_sink(docs.select(*DOCUMENT_COLUMNS), folder)
-    mark = landed_mark(document_scan(spark, folder))
+    landed = Observation("landed_mark")
+    raw_json_sink(docs.select(*DOCUMENT_COLUMNS).observe(landed, _mark()), folder)
+    mark = landed.get["m"]
     fs.write_text(spark, posixpath.join(folder, MARK_FILE), "" if mark is None else str(mark))
     return folder
 
