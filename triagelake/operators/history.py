etl_run: don't shuffle new sessions again to compare them with gold

Symptom: After the new sessions were reduced to one row per id, their whole rows were shuffled and sorted a second time to drop those that gold already holds.
Evidence: On 0.11 GB, the run shuffled 263 MB, and its plan had a sort-merge join of whole sessions with a list of ids. Spark sized that list by the history's files, not by the few ids left in it.
Fix: Where the new sessions' ids are few enough to be broadcast, broadcast the distinct ids that gold holds of them too, as they can't be more. Larger loads are still shuffled.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1285 -> 1136 s, shuffle 2.80 -> 2.80 GB, spill 0.00 -> 0.00 GB, read 8.16 -> 5.53 GB, longest task 19 -> 15 s, peak JVM execution memory of a task 285 -> 285 MB; at 6 GB of input CPU 4853 -> 4576 s, shuffle 16.69 -> 16.69 GB, spill 0.00 -> 0.00 GB, read 49.25 -> 33.39 GB, longest task 60 -> 61 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 1060 -> 1270 s, shuffle 2.79 -> 2.79 GB, spill 0.00 -> 0.00 GB, read 8.18 -> 5.53 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 285 -> 285 MB.

@@ -33,9 +33,10 @@ def not_yet_published(candidates: DataFrame, gold: DataFrame) -> DataFrame:
     * The delta's ids, counted and then broadcast, meet that column map-side,
       so the history is never shuffled.
 
-    Only the delta-sized set of ids gold already holds is anti-joined with the
-    delta.  Past the broadcast bound, both sides are shuffled on mongo_id
-    instead.
+    Only the set of ids gold already holds is anti-joined with the delta.  It is
+    part of the delta's ids, so where those were broadcast it is too, and the
+    delta's rows aren't shuffled again.  Past the broadcast bound, both sides are
+    shuffled on mongo_id instead.
     """
     fresh = write_and_read(deduplicate(candidates.where(F.col("mongo_id").isNotNull()), ["mongo_id"]), "candidate_sessions")
     ids = fresh.select("mongo_id")
@@ -43,7 +44,10 @@ def not_yet_published(candidates: DataFrame, gold: DataFrame) -> DataFrame:
     published = gold.select("mongo_id").where(F.col("mongo_id").isNotNull())
     if bounds["lo"] is not None:
         published = published.where(F.col("mongo_id").between(F.lit(bounds["lo"]), F.lit(bounds["hi"])))
-    already = published.join(sized_broadcast(ids), "mongo_id", "left_semi")
+    near = sized_broadcast(ids)
+    already = published.join(near, "mongo_id", "left_semi")
+    if near is not ids:
+        already = F.broadcast(already.distinct())
     return fresh.join(already, "mongo_id", "left_anti").select(*GOLD_COLUMNS)
 
 
