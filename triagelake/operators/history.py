etl_run: take the new sessions' id range while they are written

Symptom: The new sessions were written once and then read again only to find their lowest and highest id, which limit what is read of gold.
Evidence: On 0.11 GB, an aggregate of its own read the ids of all 773,105 new sessions.
Fix: Observe both ids during the write, as is already done for the quality counters.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1285 -> 1136 s, shuffle 2.80 -> 2.80 GB, spill 0.00 -> 0.00 GB, read 8.16 -> 5.53 GB, longest task 19 -> 15 s, peak JVM execution memory of a task 285 -> 285 MB; at 6 GB of input CPU 4853 -> 4576 s, shuffle 16.69 -> 16.69 GB, spill 0.00 -> 0.00 GB, read 49.25 -> 33.39 GB, longest task 60 -> 61 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 1060 -> 1270 s, shuffle 2.79 -> 2.79 GB, spill 0.00 -> 0.00 GB, read 8.18 -> 5.53 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 285 -> 285 MB.

@@ -3,7 +3,7 @@ merging revisions, compaction and reconciliation with the source."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from triagelake.functions.time import month_bucket
@@ -26,10 +26,10 @@ def not_yet_published(candidates: DataFrame, gold: DataFrame) -> DataFrame:
     every later step reads them.  Gold is then read only where the delta's ids
     can be.
 
-    * Its id column is filtered to the delta's id range.  The filter is exact,
-      because equal ids lie in any range holding one of them.  Ids begin with
-      their insert time and gold is stored roughly in insert order, so Parquet
-      statistics skip most row groups.
+    * Its id column is filtered to the delta's id range, observed while the delta
+      is written.  The filter is exact, because equal ids lie in any range holding
+      one of them.  Ids begin with their insert time and gold is stored roughly in
+      insert order, so Parquet statistics skip most row groups.
     * The delta's ids, counted and then broadcast, meet that column map-side,
       so the history is never shuffled.
 
@@ -38,12 +38,13 @@ def not_yet_published(candidates: DataFrame, gold: DataFrame) -> DataFrame:
     delta's rows aren't shuffled again.  Past the broadcast bound, both sides are
     shuffled on mongo_id instead.
     """
-    fresh = write_and_read(deduplicate(candidates.where(F.col("mongo_id").isNotNull()), ["mongo_id"]), "candidate_sessions")
-    ids = fresh.select("mongo_id")
-    bounds = ids.agg(F.min("mongo_id").alias("lo"), F.max("mongo_id").alias("hi")).first()
+    bounds = Observation("candidate_ids")
+    unique = deduplicate(candidates.where(F.col("mongo_id").isNotNull()), ["mongo_id"])
+    fresh = write_and_read(unique.observe(bounds, F.min("mongo_id").alias("lo"), F.max("mongo_id").alias("hi")), "candidate_sessions")
+    ids, (lo, hi) = fresh.select("mongo_id"), (bounds.get["lo"], bounds.get["hi"])
     published = gold.select("mongo_id").where(F.col("mongo_id").isNotNull())
-    if bounds["lo"] is not None:
-        published = published.where(F.col("mongo_id").between(F.lit(bounds["lo"]), F.lit(bounds["hi"])))
+    if lo is not None:
+        published = published.where(F.col("mongo_id").between(F.lit(lo), F.lit(hi)))
     near = sized_broadcast(ids)
     already = published.join(near, "mongo_id", "left_semi")
     if near is not ids:
